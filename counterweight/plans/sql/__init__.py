@@ -10,11 +10,15 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from counterweight.plans.questionnaire import ANSWERS, CATEGORICAL, LAYOUT, NUMERIC
+from counterweight.functions.columns import numeric_columns
+from counterweight.plans.questionnaire import ANSWERS, CATEGORICAL, KEY, LAYOUT, NUMERIC, SCHEMA
 
 _FOLDER = Path(__file__).parent
+_NUMBERS = numeric_columns(SCHEMA, exclude=[KEY])
 _COLUMN_LISTS = {
     "answers": ANSWERS,
+    "numbers": _NUMBERS,
+    "texts": [name for name in ANSWERS if name not in _NUMBERS],
     "categorical": CATEGORICAL,
     "numeric": NUMERIC,
     "modelled": LAYOUT.modelled,
