@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from counterweight.functions.columns import array_of, constant, quoted
 from counterweight.functions.numerals import parse_sql
-from counterweight.sources.csv_files import DIALECT, as_text
+from counterweight.sources.csv_files import split_fields
 from counterweight.workspace import scratch_folder
 
 HEADER_LINE = 1
@@ -78,7 +78,7 @@ def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the line's text fields, their number, and the line without its closed quotations."""
     unquoted = F.regexp_replace("line_text", '"[^"]*"', "")
     n_commas = F.expr("octet_length(unquoted) - octet_length(replace(unquoted, ',', ''))")
-    fields = F.from_csv("line_text", as_text(schema).toDDL(), DIALECT)
+    fields = split_fields(F.col("line_text"), schema.names)
     return lines.withColumn("unquoted", unquoted).withColumns(
         {"n_fields": n_commas + 1, "fields": fields}
     )
