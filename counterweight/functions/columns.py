@@ -7,6 +7,7 @@ costs a call into the JVM each and, over forty columns, takes longer than many q
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
+# Most answers are Yes or No. Comparing those directly is much faster than searching a map.
+_DIRECT_COMPARISONS = 2
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
@@ -25,6 +29,21 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text_sql(text: str) -> str:
+    """Any text as an SQL literal. All but the plainest characters are written as escapes."""
+    return "'" + re.sub(r"[^A-Za-z0-9 ,.()+-]", lambda c: f"\\U{ord(c[0]):08x}", text) + "'"
+
+
+def compiled_apart(expression: str) -> str:
+    """The same SQL value, for which a projection generates a method of its own.
+
+    Whole-stage code generation puts a projection into one method, and the JVM runs a method of more
+    than 8,000 bytes in its interpreter, several times slower. Repeated expressions are the
+    exception: they are computed once, in a separate method.
+    """
+    return f"least({expression}, {expression})"
+
+
 def constant(value: Sequence[Any] | Mapping[str, Any], data_type: str) -> Column:
     """A nested Python value as an array, map or struct that Catalyst folds into one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
@@ -64,35 +83,26 @@ def is_complete(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
     return F.expr(" AND ".join(f"NOT {missing_sql(df, name)}" for name in names) or "true")
 
 
-def places_where(conditions: Iterable[str]) -> Column:
-    """The places, counted from 0, of those SQL conditions that are true."""
-    marks = (f"if({condition}, {place}, -1)" for place, condition in enumerate(conditions))
-    return F.array_remove(array_of(marks, "int"), -1)
-
-
 def names_where(conditions: Mapping[str, str]) -> Column:
-    """The names, in order, whose SQL condition is true."""
-    names = list(conditions)
-    return F.transform(places_where(conditions.values()), lambda place: text_at(names, place))
+    """An array of the names, in order, whose SQL condition is true."""
+    marks = (f"if({condition}, {text_sql(name)}, '')" for name, condition in conditions.items())
+    return F.array_remove(array_of(map(compiled_apart, marks), "string"), "")
 
 
-def look_up_each(
-    columns: Sequence[str], tables: Sequence[Mapping[str, float]], defaults: Sequence[float]
-) -> Column:
-    """An array with each text column's number in its own table, or else that column's default.
+def look_up_sql(name: str, table: Mapping[str, float], default: float) -> str:
+    """SQL for a text column's number in a table, or the default if it is null or not listed.
 
-    One loop over the columns replaces an expression per column, whose generated code would be too
-    long for the JVM to compile. Tables are searched from the front: list frequent texts first.
+    The table is searched from the front, so list frequent texts first.
     """
-    lookups = [
-        {"known": dict(table), "other": default}
-        for table, default in zip(tables, defaults, strict=True)
-    ]
-    return F.zip_with(
-        array_of(map(quoted, columns), "string"),
-        constant(lookups, "array<struct<known: map<string, double>, other: double>>"),
-        lambda text, lookup: F.coalesce(lookup["known"][text], lookup["other"]),
-    )
+    entries = [(text_sql(text), double_sql(number)) for text, number in table.items()]
+    first, others = entries[:_DIRECT_COMPARISONS], entries[_DIRECT_COMPARISONS:]
+    found = double_sql(default)
+    if others:
+        found = f"coalesce(map({', '.join(map(', '.join, others))})[{quoted(name)}], {found})"
+    if first:
+        cases = " ".join(f"WHEN {text} THEN {number}" for text, number in first)
+        found = f"CASE {quoted(name)} {cases} ELSE {found} END"
+    return compiled_apart(found)
 
 
 def min_max_sql(name: str, low: float, high: float) -> str:

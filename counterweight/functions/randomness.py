@@ -44,6 +44,6 @@ def poisson(mean: float, draw: Column) -> Column:
     """The Poisson count with the given mean that a uniform draw stands for."""
     first, cumulative = poisson_distribution(mean)
     steps = constant(cumulative.tolist(), "array<double>")
-    # The one-element array binds the draw, which would otherwise be hashed anew for every step.
-    passed = F.transform(F.array(draw), lambda u: F.size(F.filter(steps, lambda step: step <= u)))
-    return passed[0] + first
+    # The count is the number of steps below the draw, which is its place once sorted among them.
+    place = F.array_position(F.sort_array(F.concat(steps, F.array(draw))), draw)
+    return (place + (first - 1)).cast("int")

@@ -156,12 +156,12 @@ def split_copies(
     Gives one row per input row and ``part`` that it reaches, with the number of copies that
     landed there as ``weight``.
     """
-    runs = _runs_of_copies(df.withColumn("_row", F.xxhash64(*identity)), usual_copies)
-    dealt = runs.withColumn("_parts", F.transform("_run", lambda copy: split.part("_row", copy)))
+    parts = F.transform("_run", lambda copy_no: split.part(*identity, copy_no))
+    dealt = _runs_of_copies(df, usual_copies).withColumn("_parts", parts)
     # The outer form keeps the optimizer from dealing the copies a second time in a filter.
     reached = dealt.withColumn("part", F.explode_outer(F.array_distinct("_parts")))
     weight = F.expr("double(size(_parts) - size(array_remove(_parts, part)))")
-    return reached.withColumn("weight", weight).drop("_row", "_run", "_parts", N_COPIES)
+    return reached.withColumn("weight", weight).drop("_run", "_parts", N_COPIES)
 
 
 def _runs_of_copies(df: DataFrame, usual_copies: int) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import array_of, constant, look_up_each, min_max_sql, quoted
+from counterweight.functions.columns import array_of, constant, look_up_sql, min_max_sql, quoted
 from counterweight.layout import Layout
 from counterweight.operators.frequencies import answer_counts
 from counterweight.operators.ordering import row_numbers
@@ -83,20 +83,19 @@ class Vocabularies:
             inline[feature] = {answer: index for index, answer in sorted(head)}
         return cls(table, sizes, inline)
 
-    def with_indexes(self, df: DataFrame, key: str, output: str) -> DataFrame:
-        """Add an array with each feature's index. A null or unseen answer gets the feature's size."""
-        columns = list(self.sizes)
-        indexes = look_up_each(columns, list(self.inline.values()), list(self.sizes.values()))
-        long_tailed = [name for name in columns if len(self.inline[name]) < self.sizes[name]]
-        if not long_tailed:
-            return df.withColumn(output, indexes)
-
-        joined = df
-        for name in long_tailed:
-            joined = self._join_rare_answers(joined, name, key)
-        rare = (quoted(f"_rare_{name}") if name in long_tailed else "NULL" for name in columns)
-        merged = F.zip_with(array_of(rare, "double"), indexes, lambda a, b: F.coalesce(a, b))
-        return joined.select(*df.columns, merged.alias(output))
+    def look_up(self, df: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+        """The rows, joined to rare answers if there are any, and SQL for each feature's index.
+
+        A null or unseen answer gets the size of its vocabulary.
+        """
+        indexes = []
+        for name, size in self.sizes.items():
+            index = look_up_sql(name, self.inline[name], size)
+            if len(self.inline[name]) < size:
+                df = self._join_rare_answers(df, name, key)
+                index = f"coalesce({quoted(f'_rare_{name}')}, {index})"
+            indexes.append(index)
+        return df, indexes
 
     def count_unseen(self, indexes: Column) -> Column:
         """How many entries of an index array stand for a null or unseen answer."""
@@ -175,13 +174,13 @@ class FeatureEncoder:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``label`` and ``features``. The rows must have all their numeric features."""
         layout = self.layout
+        joined, indexes = self.vocabularies.look_up(df, layout.key)
         if self.ranges is None:
-            features = F.concat("_indexes", array_of(map(quoted, layout.numeric), "double"))
+            features = [*indexes, *map(quoted, layout.numeric)]
         else:
-            scaled = (min_max_sql(name, *self.ranges[name]) for name in layout.numeric)
-            features = F.concat(array_of(scaled, "double"), "_indexes")
-        indexed = self.vocabularies.with_indexes(df, layout.key, "_indexes")
-        return indexed.withColumns({"label": layout.label(), "features": features}).drop("_indexes")
+            features = [*(min_max_sql(name, *self.ranges[name]) for name in layout.numeric), *indexes]
+        encoded = joined.withColumns({"label": layout.label(), "features": array_of(features, "double")})
+        return encoded.drop(*set(joined.columns).difference(df.columns))
 
     def count_unseen(self) -> Column:
         """Over transformed rows: the number of null or unseen answers."""

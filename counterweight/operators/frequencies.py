@@ -60,11 +60,12 @@ def prevalence(df: DataFrame, layout: Layout) -> DataFrame:
 
 def answer_drift(main: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each answer's count and share in two waves, and whether only the later one knows it."""
-    waves = main.select(*columns, F.lit(True).alias("_main")).union(
-        later.select(*columns, F.lit(False))
-    )
-    counts = answer_counts(
-        waves, columns, n_main=F.count_if("_main"), n_feed=F.count_if(~F.col("_main"))
+    n, none = F.count("*"), F.lit(0)
+    counts = (
+        answer_counts(main, columns, n_main=n, n_feed=none)
+        .union(answer_counts(later, columns, n_main=none, n_feed=n))
+        .groupBy("feature", "answer")
+        .agg(F.sum("n_main").alias("n_main"), F.sum("n_feed").alias("n_feed"))
     )
     return _with_feature_totals(counts, "n_main", "n_feed").selectExpr(
         *counts.columns,

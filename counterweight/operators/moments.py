@@ -72,12 +72,12 @@ class Moments:
         scatter = np.where(np.outer(self.varies, self.varies), self.scatter, 0.0)
         return scatter / max(self.weight - 1, 1)
 
-    @property
-    def correlation(self) -> np.ndarray:
-        """Pearson's r between the variables, NaN where one of them is constant."""
-        covariance = self.covariance
-        deviation = np.where(self.varies, np.sqrt(np.diag(covariance)), np.nan)
-        return np.clip(covariance / np.outer(deviation, deviation), -1, 1)
+    def correlation(self, a: int, b: int) -> float | None:
+        """Pearson's r between the variables at two places, or None if either is constant."""
+        if not self.varies[[a, b]].all():
+            return None
+        spread = math.sqrt(self.scatter[a, a]) * math.sqrt(self.scatter[b, b])
+        return 1.0 if a == b else float(np.clip(self.scatter[a, b] / spread, -1, 1))
 
 
 def moments_by_part(rows: DataFrame) -> dict[int, Moments]:

@@ -1,81 +1,101 @@
 """Running totals and row numbers over groups that are too large for one task.
 
 A window ordered within a group sends the whole group to one task. Here the rows are cut into
-ranges of the sort order instead, each range is handled on its own, and only one summary row per
-group and range is needed to carry the totals from range to range. The ranges are stored before
-they are used, so a retried task cannot see other boundaries than the first attempt did.
+ranges of the sort order instead, and each task counts through its own range. One summary row per
+*slice*, a group's share of a range, then carries the totals from range to range. The ranges are
+stored before they are used, so a retried task cannot see other boundaries than its first attempt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from counterweight.functions.columns import quoted
 from counterweight.workspace import materialize
 
-# One group's share of one range. As a struct it also joins groups whose value is null.
-SLICE = "_slice"
-RANGE = "_range"
+# A table that is counted to have no more rows than this is left to a plain window.
+ROWS_PER_WINDOW = 200_000
 
 
 def running_totals(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``.
+    """Add ``<count>_through``, the group's sum up to and including the row, and ``<count>_total``.
 
-    ``order`` must tell all rows of a group apart: aggregate ties first.
+    The counts are whole numbers, neither null nor negative. ``order`` must tell all rows of a group
+    apart: aggregate ties first.
     """
-    sliced = materialize(df.repartitionByRange(*groups, *order).withColumn(SLICE, _slice(groups)))
-    in_slice = Window.partitionBy(SLICE).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = []
-    if _is_one_range(sliced):
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        for name in amounts:
-            totals.append(F.sum(name).over(so_far).alias(f"{name}_through"))
-            totals.append(F.sum(name).over(whole).alias(f"{name}_total"))
-        return sliced.select(*df.columns, *totals)
-
-    subtotals = sliced.groupBy(SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = subtotals.select(SLICE, *_carried(groups, amounts))
-    for name in amounts:
-        through = F.col(f"{name}_before") + F.sum(name).over(so_far)
-        totals += [through.alias(f"{name}_through"), F.col(f"{name}_total")]
-    return sliced.join(carried, SLICE).select(*df.columns, *totals)
+    stored = materialize(df)
+    if stored.count() <= ROWS_PER_WINDOW:
+        return _totals_by_window(stored, groups, order, counts)
+
+    def count_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = dict.fromkeys(counts, 0)
+        for batch in filter(len, batches):
+            for name in counts:
+                running = pc.cumulative_sum(batch[name].cast(pa.int64()), start=reached[name])
+                reached[name] = running[-1].as_py()
+                batch = batch.append_column(f"{name}_in_range", running)
+            yield batch
+
+    added = [StructField(f"{name}_in_range", LongType()) for name in counts]
+    ranges = _in_ranges(stored, groups, order)
+    counted = ranges.mapInArrow(count_through, StructType([*stored.schema, *added]))
+    totals = [f"{name}_{end}" for name in counts for end in ("through", "total")]
+    carried = _carry_over(counted, groups, {name: name for name in counts})
+    return carried.select(*df.columns, *totals)
 
 
 def row_numbers(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], output: str
 ) -> DataFrame:
     """Number the rows of each group from 1. ``order`` must tell all rows of a group apart."""
-    ranged = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    sliced = materialize(
-        ranged.withColumns({SLICE: _slice(groups), "_id": F.monotonically_increasing_id()})
-    )
-    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_n"), F.min("_id").alias("_first_id"))
-    carried = sizes.select(SLICE, "_first_id", *_carried(groups, ["_n"]))
-    number = F.expr("_n_before + _id - _first_id + 1")
-    return sliced.join(carried, SLICE).select(*df.columns, number.alias(output))
-
-
-def _slice(groups: Sequence[str]) -> Column:
-    return F.struct(*groups, F.spark_partition_id().alias(RANGE))
+    ranges = _in_ranges(df, groups, order)
+    counted = ranges.withColumn("_rows_in_range", F.monotonically_increasing_id())
+    carried = _carry_over(counted, groups, {"_rows": "1"})
+    return carried.select(*df.columns, F.col("_rows_through").alias(output))
 
 
-def _is_one_range(sliced: DataFrame) -> bool:
-    """Whether adaptive execution found the rows small enough for a single range."""
-    return len(sliced.inputFiles()) <= 1
+def _totals_by_window(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    frames = {
+        "through": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return df.withColumns(
+        {f"{name}_{end}": F.sum(name).over(frames[end]) for name in counts for end in frames}
+    )
 
 
-def _carried(groups: Sequence[str], amounts: Sequence[str]) -> list[Column]:
-    """Over one row per slice: each amount in the group's earlier slices, and in all of them."""
-    slices = Window.partitionBy(*[F.col(SLICE)[name] for name in groups])
-    so_far = slices.orderBy(F.col(SLICE)[RANGE])
-    columns = []
-    for name in amounts:
-        earlier = F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-        columns.append(F.coalesce(earlier, F.lit(0)).alias(f"{name}_before"))
-        columns.append(F.sum(name).over(slices).alias(f"{name}_total"))
-    return columns
+def _in_ranges(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+
+
+def _carry_over(counted: DataFrame, groups: Sequence[str], steps: Mapping[str, str]) -> DataFrame:
+    """Turn ``<name>_in_range``, which rises by the SQL ``step`` per row, into totals per group."""
+    stored = materialize(counted.withColumn("_range", F.spark_partition_id()))
+    # As a struct, the slice also joins groups whose value is null.
+    rows = stored.withColumn("_slice", F.struct("_range", *groups))
+
+    whole_group = Window.partitionBy(*[f"_slice.{quoted(name)}" for name in groups])
+    so_far = whole_group.orderBy("_slice._range")
+    summary, carried = [], []
+    for name, step in steps.items():
+        summary.append(F.expr(f"sum({step}) AS {name}_sum"))
+        summary.append(F.expr(f"max({name}_in_range) AS {name}_end"))
+        shift = F.sum(f"{name}_sum").over(so_far) - F.col(f"{name}_end")
+        carried.append(shift.alias(f"{name}_shift"))
+        carried.append(F.sum(f"{name}_sum").over(whole_group).alias(f"{name}_total"))
+    # Stored too, so that the planner sees how few slices there are and need not shuffle the rows.
+    slices = materialize(rows.groupBy("_slice").agg(*summary).select("_slice", *carried))
+    return rows.join(slices, "_slice").withColumns(
+        {f"{name}_through": F.expr(f"{name}_in_range + {name}_shift") for name in steps}
+    )

@@ -17,7 +17,7 @@ from counterweight.functions.columns import (
     constant,
     double_sql,
     is_complete,
-    look_up_each,
+    look_up_sql,
     min_max_sql,
     text_at,
 )
@@ -50,28 +50,26 @@ class SavedModel:
         named = ((name, term.coefficient) for name, term in self.terms.items())
         return [(INTERCEPT, self.intercept), *named]
 
-    def contributions(self) -> Column:
-        """An array with what each of the layout's features adds to the log odds.
+    def contributions(self) -> list[str]:
+        """SQL for what each term adds to the log odds.
 
         An answer counts with its place in the term's list, or with the list's length if it is null
         or not listed. Numbers are scaled without clipping.
         """
-        listed = [self.terms[name] for name in self.layout.categorical]
-        of_answers = look_up_each(
-            self.layout.categorical,
-            [{a: term.coefficient * n for n, a in enumerate(term.answers)} for term in listed],
-            [term.coefficient * len(term.answers) for term in listed],
-        )
-        of_numbers = (
-            f"{double_sql(term.coefficient)} * {min_max_sql(name, term.scale_min, term.scale_max)}"
-            for name, term in ((name, self.terms[name]) for name in self.layout.numeric)
-        )
-        return F.concat(of_answers, array_of(of_numbers, "double"))
-
-    def probability(self, contributions: Column | None = None) -> Column:
-        """The probability of the positive class, for rows that have all numeric features."""
-        addends = self.contributions() if contributions is None else contributions
-        return sigmoid(F.aggregate(addends, F.lit(self.intercept), lambda z, added: z + added))
+        added = []
+        for name, term in self.terms.items():
+            if name in self.layout.categorical:
+                places = {answer: place for place, answer in enumerate(term.answers)}
+                value = look_up_sql(name, places, default=len(places))
+            else:
+                value = min_max_sql(name, term.scale_min, term.scale_max)
+            added.append(f"{double_sql(term.coefficient)} * {value}")
+        return added
+
+    def probability(self) -> Column:
+        """The probability of the positive class, or null for a row that lacks a numeric feature."""
+        log_odds = F.expr(" + ".join([double_sql(self.intercept), *self.contributions()]))
+        return F.nanvl(sigmoid(log_odds), F.lit(None))
 
 
 def models_from_table(terms: DataFrame, layout: Layout) -> dict[str, SavedModel]:
@@ -88,11 +86,13 @@ def score(df: DataFrame, layout: Layout, models: Sequence[SavedModel]) -> DataFr
     Rows that lack a numeric feature cannot be scored and are left out.
     """
     probabilities = F.array(*[model.probability() for model in models]).cast("array<double>")
-    scored = df.where(is_complete(df, layout.numeric)).select(
-        "*", F.posexplode(probabilities).alias("_model", "probability")
+    usable = df.where(is_complete(df, layout.numeric) & F.lit(bool(models)))
+    # The outer form keeps the optimizer from computing the scores a second time in a filter.
+    scored = usable.withColumn("_scores", probabilities).select(
+        "*", F.posexplode_outer("_scores").alias("_model", "probability")
     )
-    model_name = text_at([model.name for model in models], F.col("_model"))
-    return scored.select("*", model_name.alias("model_name"), prediction()).drop("_model")
+    model_name = text_at([model.name for model in models], F.col("_model")).alias("model_name")
+    return scored.select("*", model_name, prediction()).drop("_scores", "_model")
 
 
 def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> DataFrame:
@@ -100,25 +100,20 @@ def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> Da
 
     Returns ``(key, rank, feature, contribution, probability)``. Ties go to the earlier term.
     """
-    layout, in_term_order = model.layout, list(model.terms)
-    term_places = constant([in_term_order.index(name) for name in layout.features], "array<int>")
-    explained = (
-        df.where(is_complete(df, layout.numeric))
-        .select(layout.key, model.contributions().alias("added"))
-        .withColumn("probability", model.probability(F.col("added")))
-    )
-    entries = F.zip_with(
-        "added",
-        term_places,
-        lambda added, term: F.struct((-added).alias("negated"), term.alias("term")),
+    layout = model.layout
+    explained = df.where(is_complete(df, layout.numeric)).select(
+        layout.key,
+        model.probability().alias("probability"),
+        array_of((f"-({added})" for added in model.contributions()), "double").alias("negated"),
+        constant(list(range(len(model.terms))), "array<int>").alias("term"),
     )
+    in_order = F.sort_array(F.arrays_zip("negated", "term"))
     # Other rows get no array and so no output; a filter would compute every score a second time.
-    leading = F.when(prediction() == 1, F.slice(F.sort_array(entries), 1, how_many))
-    ranked = explained.select("*", F.posexplode(leading).alias("place", "entry"))
-    return ranked.select(
+    leading = F.when(prediction() == 1, F.slice(in_order, 1, how_many))
+    return explained.select("*", F.posexplode(leading).alias("place", "entry")).select(
         layout.key,
         (F.col("place") + 1).alias("rank"),
-        text_at(in_term_order, F.col("entry.term")).alias("feature"),
+        text_at(list(model.terms), F.col("entry.term")).alias("feature"),
         (0.0 - F.col("entry.negated")).alias("contribution"),
         "probability",
     )

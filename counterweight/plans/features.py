@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,11 +63,9 @@ def encoded_messages(tables: Tables, encoder: FeatureEncoder) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every feature with every other one and with the label."""
     names = [*LAYOUT.features, "label"]
-    matrix = moments_of(feature_vectors(spark, data_dir), len(LAYOUT.features)).correlation
-    pairs = [
-        (names[a], names[b], None if math.isnan(matrix[a, b]) else matrix[a, b])
-        for a, b in combinations(range(len(names)), 2)
-    ]
+    moments = moments_of(feature_vectors(spark, data_dir), len(LAYOUT.features))
+    places = combinations(range(len(names)), 2)
+    pairs = [(names[a], names[b], moments.correlation(a, b)) for a, b in places]
     return small_table(spark, pairs, "variable_a string, variable_b string, pearson_r double")
 
 

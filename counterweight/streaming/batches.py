@@ -109,7 +109,8 @@ def replay(table: DataFrame, n_batches: int) -> DataFrame:
     """A stream that delivers the rows of a table in about ``n_batches`` micro-batches."""
     spark = table.sparkSession
     inbox = (scratch_folder(spark) / "inbox").uri
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(inbox)
+    rows_per_file = math.ceil(table.count() / n_batches)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     per_batch = files_per_batch(spark.read.schema(table.schema).parquet(inbox), n_batches)
     return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch).parquet(inbox)
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import is_complete
 from counterweight.layout import Layout
 from counterweight.operators.evaluation import CELLS, confusion_counts
 from counterweight.operators.logistic import prediction
@@ -82,8 +81,7 @@ def track_latest_risk(messages: DataFrame, model: SavedModel, folder: Folder) ->
     risk is null rather than stale.
     """
     key = model.layout.key
-    probability = F.when(is_complete(messages, model.layout.numeric), model.probability())
-    scored = messages.select(key, MESSAGE_ID, ANSWERED_AT, probability.alias("probability"))
+    scored = messages.select(key, MESSAGE_ID, ANSWERED_AT, model.probability().alias("probability"))
     latest = latest_per_key(scored, key).select(key, MESSAGE_ID, "probability", prediction())
     risks = KeyedTable(folder / "risks", key)
     drain(latest, folder, lambda batch, _: risks.upsert(batch))

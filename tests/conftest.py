@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from counterweight.operators import ordering
 from tests import samples
 
 
@@ -29,8 +30,9 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_ranges(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles spread over several partitions, as large ones are."""
+def many_ranges(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Have small tables ranked across several partitions, as large ones are."""
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 0)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield

@@ -113,8 +113,9 @@ def test_joint_filter_writes_exactly_the_responses_it_does_not_list(spark, awkwa
 
 def test_validation_sends_each_response_to_exactly_one_table(spark, awkward_dir, tmp_path):
     summary = jobs.codebook_validation(spark, awkward_dir, str(tmp_path)).toPandas()
-    both = ids_in(spark, tmp_path / "accepted") + ids_in(spark, tmp_path / "quarantine")
+    accepted, quarantined = sorted((tmp_path / "responses").glob("verdict=*"))
+    both = ids_in(spark, accepted) + ids_in(spark, quarantined)
     assert sorted(both) == ids_in(spark, f"{awkward_dir}/survey_responses.parquet")
-    offences = spark.read.parquet(str(tmp_path / "quarantine")).toPandas().invalid_columns.map(len)
+    offences = spark.read.parquet(str(quarantined)).toPandas().invalid_columns.map(len)
     assert offences.min() >= 1
     assert offences.sum() == summary.n_invalid.sum()
