@@ -7,6 +7,7 @@ costs a call into the JVM each and, over forty columns, takes longer than many q
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
@@ -26,7 +27,7 @@ def quoted(name: str) -> str:
 
 def double_sql(value: float) -> str:
     """A number as SQL text that reads back as exactly the same double."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def text_sql(text: str) -> str:

@@ -83,7 +83,7 @@ class Vocabularies:
             inline[feature] = {answer: index for index, answer in sorted(head)}
         return cls(table, sizes, inline)
 
-    def look_up(self, df: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+    def look_up(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, joined to rare answers if there are any, and SQL for each feature's index.
 
         A null or unseen answer gets the size of its vocabulary.
@@ -92,7 +92,7 @@ class Vocabularies:
         for name, size in self.sizes.items():
             index = look_up_sql(name, self.inline[name], size)
             if len(self.inline[name]) < size:
-                df = self._join_rare_answers(df, name, key)
+                df = self._join_rare_answers(df, name)
                 index = f"coalesce({quoted(f'_rare_{name}')}, {index})"
             indexes.append(index)
         return df, indexes
@@ -102,13 +102,14 @@ class Vocabularies:
         sizes = constant(list(self.sizes.values()), "array<double>")
         return F.size(F.filter(indexes, lambda index, place: index == sizes[place]))
 
-    def _join_rare_answers(self, df: DataFrame, name: str, key: str) -> DataFrame:
+    def _join_rare_answers(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``_rare_<name>``. Rows that need no lookup are salted, so no answer is a hot key."""
         answer = F.col(name)
         settled = answer.isNull() | F.array_contains(
             constant(list(self.inline[name]), "array<string>"), answer
         )
-        probe = F.struct(answer.alias("answer"), F.when(settled, F.xxhash64(key)).alias("salt"))
+        salt = F.when(settled, F.xxhash64(*df.columns))
+        probe = F.struct(answer.alias("answer"), salt.alias("salt"))
         rare = self.table.where(F.col("feature") == name).select(
             F.expr("struct(answer, bigint(NULL) AS salt) AS _probe"),
             F.col("answer_index").alias(f"_rare_{name}"),
@@ -174,7 +175,7 @@ class FeatureEncoder:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``label`` and ``features``. The rows must have all their numeric features."""
         layout = self.layout
-        joined, indexes = self.vocabularies.look_up(df, layout.key)
+        joined, indexes = self.vocabularies.look_up(df)
         if self.ranges is None:
             features = [*indexes, *map(quoted, layout.numeric)]
         else:

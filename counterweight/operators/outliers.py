@@ -91,12 +91,28 @@ def sequential_fences(
 ) -> list[Fence]:
     """Fences taken column by column, each over the rows that the earlier ones admit.
 
-    This reads ``df`` once per column, so pass a stored table. An empty one gives no fences.
+    A scan settles at least one column. It also measures the later ones behind the fences that the
+    scan before found, and those results stand as far as these guesses prove right. Quartiles of
+    discrete answers rarely move, so two scans usually do. An empty table gives no fences.
     """
-    fences: list[Fence] = []
-    for name in columns:
-        fences += joint_fences(df.where(inside(fences)), [name], rank_error)
-    return fences
+    settled: list[Fence] = []
+    guesses: dict[str, Fence] = {}
+    pending = list(columns)
+    while pending:
+        admitted = []
+        for place, name in enumerate(pending):
+            earlier = [guesses[other] for other in pending[:place] if other in guesses]
+            admitted.append(F.when(inside(earlier), F.col(name)).alias(name))
+        fences = joint_fences(df.where(inside(settled)).select(*admitted), pending, rank_error)
+        found = {fence.feature: fence for fence in fences}
+        while pending:
+            name = pending.pop(0)
+            if name in found:
+                settled.append(found[name])
+            if found.get(name) != guesses.get(name):
+                break
+        guesses = found
+    return settled
 
 
 def fence_trace(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:

@@ -67,9 +67,8 @@ class SavedModel:
         return added
 
     def probability(self) -> Column:
-        """The probability of the positive class, or null for a row that lacks a numeric feature."""
-        log_odds = F.expr(" + ".join([double_sql(self.intercept), *self.contributions()]))
-        return F.nanvl(sigmoid(log_odds), F.lit(None))
+        """The probability of the positive class, for rows that have all numeric features."""
+        return sigmoid(F.expr(" + ".join([double_sql(self.intercept), *self.contributions()])))
 
 
 def models_from_table(terms: DataFrame, layout: Layout) -> dict[str, SavedModel]:

@@ -79,6 +79,29 @@ SCHEMA = StructType(
     [StructField(name, _NUMBER_TYPES.get(name, StringType())) for name in (KEY, *ANSWERS)]
 )
 
+# The columns of the other tables. Declaring them spares each job a look at the files, and keeps the
+# feed's times free of a zone whatever the session would infer.
+_ANSWER_COLUMNS = ", ".join(f"{name} {SCHEMA[name].dataType.simpleString()}" for name in ANSWERS)
+_DECLARED_COLUMNS = {
+    "survey_feed": (
+        "message_id bigint, response_id bigint, answered_at timestamp_ntz, "
+        f"received_at timestamp_ntz, {_ANSWER_COLUMNS}"
+    ),
+    "survey_csv_lines": "line_id bigint, file_id bigint, line_no bigint, line_text string",
+    "scored_cases": (
+        "case_id bigint, model_name string, data_split string, state_name string, sex string, "
+        "age_category string, label double, prediction double, probability array<double>"
+    ),
+    "recode_rules": "rule_id bigint, column_name string, old_value string, new_value string",
+    "survey_codebook": (
+        "column_name string, answers array<string>, min_value double, max_value double"
+    ),
+    "saved_model_terms": (
+        "term_id bigint, model_name string, term string, coefficient double, "
+        "answers array<string>, scale_min double, scale_max double"
+    ),
+}
+
 # The saved model that is in use; the others compete with it.
 CHAMPION = "champion"
 
@@ -92,7 +115,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table of this name."""
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, _DECLARED_COLUMNS.get(name))
 
     @cached_property
     def responses(self) -> DataFrame:

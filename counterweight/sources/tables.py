@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, columns: str | None = None
+) -> DataFrame:
+    """The table stored as ``<data_dir>/<name>.parquet``, with its own or the given DDL columns."""
+    reader = spark.read.schema(columns) if columns else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -122,10 +122,15 @@ def files_per_batch(files: DataFrame, n_batches: int) -> int:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Apply the settings that the session leaves open while a query starts and copies them.
+
+    Adaptive execution does not resize state partitions, so by default there is one per core.
+    """
+    one_per_core = str(spark.sparkContext.defaultParallelism)
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": one_per_core}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -14,10 +14,11 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, so that results must not depend on it."""
+    """A local session that refuses cartesian products and whose time zone is far from UTC."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")

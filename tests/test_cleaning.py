@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from counterweight import Layout
@@ -71,6 +72,16 @@ def test_only_sequential_fences_depend_on_the_column_order(spark):
     assert rows.where(inside(joint_fences(rows, ["x", "y"]))).count() == 4
 
 
+def test_sequential_fences_stay_exact_when_every_guess_is_wrong(spark):
+    draw = np.random.default_rng(0)
+    left = pd.DataFrame(draw.standard_cauchy((300, 4)).cumsum(axis=1), columns=list("abcd"))
+    fences = sequential_fences(spark.createDataFrame(left), list("abcd"))
+    for name, fence in zip("abcd", fences, strict=True):
+        q1, q3 = np.quantile(left[name], [0.25, 0.75], method="inverted_cdf")
+        assert fence == Fence(name, q1, q3)
+        left = left[left[name].between(*outliers.tukey_fences(q1, q3))]
+
+
 @pytest.mark.usefixtures("many_ranges")
 def test_quartiles_stay_exact_when_the_values_are_too_many_to_collect(spark):
     n = outliers.MAX_COLLECTED_VALUES + 2
