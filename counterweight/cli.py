@@ -25,7 +25,7 @@ DERIVED_KEY = "row_hash"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name. The session's settings come from ``spark-submit``."""
+    """Run the command that the arguments name. Session settings come from ``spark-submit``."""
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 

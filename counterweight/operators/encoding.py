@@ -30,7 +30,7 @@ from counterweight.workspace import (
 INLINE_ANSWERS = 128
 INLINE_LENGTH = 10_000
 
-_VOCABULARY_COLUMNS = "feature string, answer string, n_rows bigint, answer_index bigint"
+VOCABULARY_COLUMNS = "feature string, answer string, n_rows bigint, answer_index bigint"
 
 Ranges = Mapping[str, tuple[float, float]]
 
@@ -66,7 +66,7 @@ class Vocabularies:
             if sizes[feature] < INLINE_ANSWERS:
                 inline[feature][answer] = sizes[feature]
             sizes[feature] += 1
-        return cls(small_table(df.sparkSession, entries, _VOCABULARY_COLUMNS), sizes, inline)
+        return cls(small_table(df.sparkSession, entries, VOCABULARY_COLUMNS), sizes, inline)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabularies:
@@ -105,9 +105,9 @@ class Vocabularies:
     def _join_rare_answers(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``_rare_<name>``. Rows that need no lookup are salted, so no answer is a hot key."""
         answer = F.col(name)
-        settled = answer.isNull() | F.array_contains(
-            constant(list(self.inline[name]), "array<string>"), answer
-        )
+        inline = constant(list(self.inline[name]), "array<string>")
+        # A lambda ends the generated stage here, which would be too long to compile with the join.
+        settled = answer.isNull() | F.exists(inline, lambda frequent: frequent == answer)
         salt = F.when(settled, F.xxhash64(*df.columns))
         probe = F.struct(answer.alias("answer"), salt.alias("salt"))
         rare = self.table.where(F.col("feature") == name).select(
@@ -147,7 +147,7 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> FeatureEncoder:
         """The encoder that :meth:`save` left in a folder."""
-        table = spark.read.schema(_VOCABULARY_COLUMNS).parquet(f"{folder}/vocabularies")
+        table = spark.read.schema(VOCABULARY_COLUMNS).parquet(f"{folder}/vocabularies")
         stored = collect_settings(spark.read.parquet(f"{folder}/ranges"), "feature ranges")
         ranges = {feature: (low, high) for feature, low, high in stored}
         return cls(layout, Vocabularies.from_table(table, layout.categorical), ranges or None)
@@ -179,9 +179,10 @@ class FeatureEncoder:
         if self.ranges is None:
             features = [*indexes, *map(quoted, layout.numeric)]
         else:
-            features = [*(min_max_sql(name, *self.ranges[name]) for name in layout.numeric), *indexes]
-        encoded = joined.withColumns({"label": layout.label(), "features": array_of(features, "double")})
-        return encoded.drop(*set(joined.columns).difference(df.columns))
+            scaled = [min_max_sql(name, *self.ranges[name]) for name in layout.numeric]
+            features = [*scaled, *indexes]
+        added = {"label": layout.label(), "features": array_of(features, "double")}
+        return joined.withColumns(added).drop(*set(joined.columns).difference(df.columns))
 
     def count_unseen(self) -> Column:
         """Over transformed rows: the number of null or unseen answers."""

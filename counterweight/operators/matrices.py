@@ -34,7 +34,8 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Block:
         """View an Arrow batch of training rows as arrays."""
-        return cls(_matrix(batch["features"]), batch["label"].to_numpy(), batch["weight"].to_numpy())
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        return cls(_matrix(batch["features"]), labels, weights)
 
 
 def training_rows(

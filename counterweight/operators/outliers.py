@@ -78,6 +78,8 @@ def joint_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0)
 
     Quartiles are observed values: exact ones, or within ``rank_error`` of the exact rank.
     """
+    if not columns:
+        return []
     if rank_error:
         sketched = sketched_quartiles(df, columns, rank_error).where("n_values > 0")
         found = {row.feature: (row.q1, row.q3) for row in sketched.collect()}
@@ -91,28 +93,20 @@ def sequential_fences(
 ) -> list[Fence]:
     """Fences taken column by column, each over the rows that the earlier ones admit.
 
-    A scan settles at least one column. It also measures the later ones behind the fences that the
-    scan before found, and those results stand as far as these guesses prove right. Quartiles of
-    discrete answers rarely move, so two scans usually do. An empty table gives no fences.
+    Quartiles of discrete answers rarely move when outliers go. So the joint fences serve as a guess
+    behind which one more scan measures all columns, and a column needs a scan of its own only if
+    the guess for an earlier one proves wrong. Pass a stored table. An empty one gives no fences.
     """
-    settled: list[Fence] = []
-    guesses: dict[str, Fence] = {}
-    pending = list(columns)
-    while pending:
-        admitted = []
-        for place, name in enumerate(pending):
-            earlier = [guesses[other] for other in pending[:place] if other in guesses]
-            admitted.append(F.when(inside(earlier), F.col(name)).alias(name))
-        fences = joint_fences(df.where(inside(settled)).select(*admitted), pending, rank_error)
-        found = {fence.feature: fence for fence in fences}
-        while pending:
-            name = pending.pop(0)
-            if name in found:
-                settled.append(found[name])
-            if found.get(name) != guesses.get(name):
-                break
-        guesses = found
-    return settled
+    guesses = joint_fences(df, columns[:-1], rank_error)
+    admitted = [F.when(inside(guesses[:n]), df[name]).alias(name) for n, name in enumerate(columns)]
+    measured = joint_fences(df.select(*admitted), columns, rank_error)
+    fences: list[Fence] = []
+    for n, name in enumerate(columns):
+        if fences == guesses[:n]:
+            fences += [fence for fence in measured if fence.feature == name]
+        else:
+            fences += joint_fences(df.where(inside(fences)), [name], rank_error)
+    return fences
 
 
 def fence_trace(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:

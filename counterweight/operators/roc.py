@@ -82,15 +82,24 @@ def roc_curves(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     return _with_origin(points, groups)
 
 
+def corner_curves(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """:func:`roc_curves` without the points between two equal steps, which draw the same line."""
+    next_steps = ranked.selectExpr(
+        *groups, "points_through - 1 AS points_through", "positives", "negatives"
+    ).where("points_through > 1")
+    return roc_curves(ranked.join(next_steps, next_steps.columns, "left_anti"), groups)
+
+
 def with_auc(curves: DataFrame, ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Label every point of the curves with its group's exact AUC."""
     return curves.join(quality(ranked, groups).select(*groups, "auc"), list(groups))
 
 
 def thinned_curves(ranked: DataFrame, groups: Sequence[str], steps: int = 120) -> DataFrame:
-    """ROC curves of at most ``2 * steps + 2`` exact points, none left out ``1 / steps`` or more away.
+    """ROC curves of at most ``2 * steps + 2`` exact points.
 
-    ``fpr + tpr`` rises from 0 to 2 along a curve. The last point of each step of that sum is kept.
+    ``fpr + tpr`` rises from 0 to 2 along a curve. The last point of each step of that sum is kept,
+    so every other point lies within ``1 / steps`` of a kept one.
     """
     step = F.expr(f"floor(({_FPR} + {_TPR}) * {steps})").alias("step")
     kept = (

@@ -25,21 +25,31 @@ def state_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balancing.imbalance_by_group(Tables(spark, data_dir).responses, LAYOUT, [STATE])
 
 
+def oversampled_responses(tables: Tables) -> tuple[DataFrame, Imbalance]:
+    """The cleaned responses of either class with ``n_copies``, and the class sizes before."""
+    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
+    imbalance = Imbalance.of(cleaned, LAYOUT)
+    return balancing.oversample(cleaned, imbalance), imbalance
+
+
 def balance_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned responses, in random order, with the rare class copied up to the other's size.
 
     The table ``class_counts`` reports both classes before and after.
     """
     output = OutputFolder.of_job(spark, "balance_survey", data_dir, output_dir)
-    tables = Tables(spark, data_dir)
-    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
-    imbalance = Imbalance.of(cleaned, LAYOUT)
-    balanced = balancing.oversample(cleaned, imbalance)
+    balanced, imbalance = oversampled_responses(Tables(spark, data_dir))
     output.write_table("class_counts", balancing.class_counts_before_and_after(balanced, LAYOUT))
     copies = balancing.replicate(balanced, imbalance.factor)
     return shuffle_rows(copies.select(KEY, "copy_no", *LAYOUT.modelled), [KEY, "copy_no"])
 
 
+def balanced_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each class of the cleaned responses before and after balancing."""
+    balanced, _ = oversampled_responses(Tables(spark, data_dir))
+    return balancing.class_counts_before_and_after(balanced, LAYOUT)
+
+
 def minority_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each raw response of the rare class is drawn to top up its whole copies."""
     responses = Tables(spark, data_dir).responses.select(KEY, TARGET)
@@ -53,8 +63,10 @@ def shuffle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shuffle_no(Tables(spark, data_dir).responses.select(KEY, TARGET), [KEY])
 
 
-def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the responses 80/20 into the tables ``train`` and ``test``, and list each one's side."""
+def train_test_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split the responses 80/20 into the tables ``train`` and ``test``, and list their sides."""
     output = OutputFolder.of_job(spark, "train_test_split", data_dir, output_dir)
     responses, split = Tables(spark, data_dir).responses, Split()
     is_train = split.is_train(KEY)

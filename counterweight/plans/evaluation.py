@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged predictions."""
+"""Jobs that assess models by their logged predictions."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ SUBGROUPS = [STATE, "sex", "age_category"]
 DENSITY_CELLS_PER_BANDWIDTH = 256
 
 
+def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label, prediction and probability of the outcome of every logged row that has them."""
+    scored = evaluation.extract_scores(Tables(spark, data_dir).score_log)
+    return scored.select(MODEL, CASE, SPLIT, "label", "prediction", "score")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and exact AUC on training and test rows, ranked by test AUC."""
     scored = evaluation.extract_scores(_logged(spark, data_dir, TRAIN, TEST))
@@ -53,6 +59,11 @@ def roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.with_auc(roc.roc_curves(ranked, [MODEL]), ranked, [MODEL])
 
 
+def roc_corner_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's exact test ROC curve without the points that add nothing to a drawing of it."""
+    return roc.corner_curves(roc.rank_scores(_test_scores(spark, data_dir), [MODEL]), [MODEL])
+
+
 def thinned_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test ROC curve with few enough points to plot."""
     return roc.thinned_curves(roc.rank_scores(_test_scores(spark, data_dir), [MODEL]), [MODEL])
@@ -120,9 +131,8 @@ def auc_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the test scores per model and class, which show how far classes overlap."""
-    scores = _test_scores(spark, data_dir).selectExpr(MODEL, "int(label) AS label", "score AS value")
     return kernel_density(
-        scores,
+        _test_scores(spark, data_dir).selectExpr(MODEL, "int(label) AS label", "score AS value"),
         [MODEL, "label"],
         interval=(0.0, 1.0),
         cells_per_bandwidth=DENSITY_CELLS_PER_BANDWIDTH,
@@ -135,7 +145,7 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each model's test set it was trained on, as oversampling before a split causes."""
+    """How much of its test set each model was trained on: the cost of balancing before a split."""
     log = Tables(spark, data_dir).score_log
     train, test = (log.where(F.col(SPLIT) == side) for side in (TRAIN, TEST))
     return evaluation.leakage(train, test, MODEL, CASE)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterweight.functions.columns import text_at
-from counterweight.operators.balancing import N_COPIES, Imbalance, oversample
-from counterweight.operators.cleaning import clean, drop_incomplete, recode
+from counterweight.operators.balancing import N_COPIES
+from counterweight.operators.cleaning import drop_incomplete, recode
 from counterweight.operators.encoding import FeatureEncoder, Vocabularies
 from counterweight.operators.moments import moments_of
 from counterweight.operators.projection import PrincipalComponents, Projection
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.roc import quality, rank_scores
 from counterweight.operators.tuning import PCA_WIDTHS
+from counterweight.plans.balancing import oversampled_responses
 from counterweight.plans.questionnaire import CATEGORICAL, KEY, LAYOUT, NUMERIC, Tables
 from counterweight.plans.reports import write_explained_variance
 from counterweight.sources.outputs import OutputFolder
@@ -89,9 +90,7 @@ def pca_variance_export(
 ) -> DataFrame:
     """The scree table of the balanced, unscaled features, also written as CSV."""
     output = OutputFolder.of_job(spark, "pca_variance_export", data_dir, output_dir)
-    tables = Tables(spark, data_dir)
-    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
-    balanced = oversample(cleaned, Imbalance.of(cleaned, LAYOUT))
+    balanced, _ = oversampled_responses(Tables(spark, data_dir))
     vectors = FeatureEncoder.fit(balanced, LAYOUT, weight=N_COPIES).transform(balanced)
     moments = moments_of(vectors, len(LAYOUT.features), weight=N_COPIES)
     return write_explained_variance(output, LAYOUT, moments)

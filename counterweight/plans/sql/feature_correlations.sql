@@ -6,6 +6,7 @@ pairs AS (
 ),
 vectors AS (SELECT list_append(features, label) AS xs FROM $feature_vectors)
 SELECT names[a] AS variable_a, names[b] AS variable_b,
-       if(min(xs[a]) < max(xs[a]) AND min(xs[b]) < max(xs[b]), corr(xs[a], xs[b]), NULL) AS pearson_r
+       if(min(xs[a]) < max(xs[a]) AND min(xs[b]) < max(xs[b]), corr(xs[a], xs[b]), NULL)
+           AS pearson_r
 FROM pairs LEFT JOIN vectors ON xs IS NOT NULL
 GROUP BY variable_a, variable_b

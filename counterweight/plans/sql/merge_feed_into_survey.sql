@@ -1,7 +1,8 @@
 -- The responses with each one's latest message in its place, and the new responses added.
 WITH latest AS $latest_messages
 SELECT response_id,
-       if(response_id IN (SELECT response_id FROM survey_responses), 'updated', 'inserted') AS origin,
+       if(response_id IN (SELECT response_id FROM survey_responses), 'updated', 'inserted')
+           AS origin,
        message_id, $answers
 FROM latest
 UNION ALL

@@ -9,10 +9,12 @@ shapes AS (
     GROUP BY feature
 ),
 placed AS (
-    SELECT feature, x, if(span = 0, 0, least(floor((x - low) * n_bins / span), n_bins - 1)) AS bin_no
+    SELECT feature, x,
+           if(span = 0, 0, least(floor((x - low) * n_bins / span), n_bins - 1)) AS bin_no
     FROM numbers JOIN shapes USING (feature)
 )
 SELECT feature, bin_no::INT AS bin_no, low + bin_no * span / n_bins AS bin_low,
        low + (bin_no + 1) * span / n_bins AS bin_high, count(x) AS n_rows
-FROM (SELECT *, unnest(range(n_bins)) AS bin_no FROM shapes) LEFT JOIN placed USING (feature, bin_no)
+FROM (SELECT *, unnest(range(n_bins)) AS bin_no FROM shapes)
+LEFT JOIN placed USING (feature, bin_no)
 GROUP BY ALL

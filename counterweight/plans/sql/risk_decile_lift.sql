@@ -11,7 +11,8 @@ deciles AS (
     GROUP BY ALL
 )
 SELECT *,
-       n_positive / n_cases / nullif(sum(n_positive) OVER model / sum(n_cases) OVER model, 0) AS lift,
+       n_positive / n_cases / nullif(sum(n_positive) OVER model / sum(n_cases) OVER model, 0)
+           AS lift,
        sum(n_positive) OVER (model ORDER BY decile) / nullif(sum(n_positive) OVER model, 0)
            AS captured_share
 FROM deciles

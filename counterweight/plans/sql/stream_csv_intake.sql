@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT file_id, fields[2] AS target,
            list_count(fields[:41]) = 41 AND bigints[1] IS NOT NULL AND ints[33] IS NOT NULL
-               AND len([n FOR n IN [31, 32, 34, 35, 37] IF NOT isnan(doubles[n])]) = 5 AS is_complete
+               AND len([n FOR n IN [31, 32, 34, 35, 37] IF NOT isnan(doubles[n])]) = 5
+               AS is_complete
     FROM $csv_cells
     WHERE NOT is_blank
 )

@@ -23,10 +23,18 @@ from counterweight.operators.logistic import (
 from counterweight.operators.matrices import training_rows
 from counterweight.operators.revisions import MESSAGE_ID
 from counterweight.operators.sampling import Split
-from counterweight.operators.tuning import GRID, PCA_VARIANTS, RAW, SCALED, Variant, tune
+from counterweight.operators.tuning import (
+    GRID,
+    PCA_VARIANTS,
+    RAW,
+    SCALED,
+    UNPENALISED,
+    Variant,
+    tune,
+)
 from counterweight.plans.features import encoded_messages
 from counterweight.plans.questionnaire import KEY, LAYOUT, STATE, TARGET, Tables
-from counterweight.plans.reports import search_table, write_experiment
+from counterweight.plans.reports import metrics_table, search_table, write_experiment
 from counterweight.sources.outputs import OutputFolder
 from counterweight.workspace import cached, run_together, small_table
 
@@ -34,7 +42,9 @@ from counterweight.workspace import cached, run_together, small_table
 STATE_PENALTY = Penalty(reg_param=0.01)
 
 
-def raw_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tune the model on the unscaled features of the balanced responses, and report it."""
     output = OutputFolder.of_job(spark, "raw_model_report", data_dir, output_dir)
     return _report_models(Tables(spark, data_dir), [RAW], output).drop("n_components")
@@ -56,6 +66,12 @@ def pca_model_reports(
     return _report_models(Tables(spark, data_dir), PCA_VARIANTS, output)
 
 
+def unpenalised_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five variants as plain fits on the balanced responses: the baseline for any tuning."""
+    tables = Tables(spark, data_dir)
+    return metrics_table(spark, _balanced_experiment(tables, Protocol(grid=UNPENALISED)))
+
+
 def leak_free_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -150,10 +166,14 @@ def state_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_per_group(vectors, STATE, LAYOUT.features, STATE_PENALTY)
 
 
+def _balanced_experiment(tables: Tables, protocol: Protocol) -> Experiment | None:
+    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
+    return balance_then_split(cleaned, Imbalance.of(cleaned, LAYOUT), protocol)
+
+
 def _report_models(tables: Tables, variants: Sequence[Variant], output: OutputFolder) -> DataFrame:
     """Clean, balance, tune and write the reports, and return the reports' items line by line."""
-    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
-    experiment = balance_then_split(cleaned, Imbalance.of(cleaned, LAYOUT), Protocol(variants))
+    experiment = _balanced_experiment(tables, Protocol(variants))
     write_experiment(output, experiment)
     lines = [
         (len(tuned.model.names), line_no, *item)

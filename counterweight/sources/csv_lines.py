@@ -47,7 +47,8 @@ def check_headers(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per file, its header and whether that names exactly the declared columns, in order."""
     headers = _with_fields(lines.where(F.col("line_no") == HEADER_LINE), schema)
     names = array_of((f"fields.{quoted(name)}" for name in schema.names), "string")
-    matches = (F.col("n_fields") == len(schema)) & (names == constant(schema.names, "array<string>"))
+    declared = constant(schema.names, "array<string>")
+    matches = (F.col("n_fields") == len(schema)) & (names == declared)
     return headers.select("file_id", F.col("line_text").alias("header"), matches.alias("matches"))
 
 

@@ -71,4 +71,6 @@ class OutputFolder:
 
 def _replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces the whole result, also partitions that this run does not fill."""
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # Fitted state that was never distributed makes one file instead of one per core.
+    rows = df.coalesce(1) if df.isLocal() else df
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -111,8 +111,8 @@ def replay(table: DataFrame, n_batches: int) -> DataFrame:
     inbox = (scratch_folder(spark) / "inbox").uri
     rows_per_file = math.ceil(table.count() / n_batches)
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    per_batch = files_per_batch(spark.read.schema(table.schema).parquet(inbox), n_batches)
-    return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=per_batch).parquet(inbox)
+    n_files = files_per_batch(spark.read.schema(table.schema).parquet(inbox), n_batches)
+    return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=n_files).parquet(inbox)
 
 
 def files_per_batch(files: DataFrame, n_batches: int) -> int:

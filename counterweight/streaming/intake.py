@@ -62,7 +62,7 @@ def clean_forms(
     is_fenced = {fence.feature for fence in fences} >= set(layout.numeric)
     usable = recode(drop_incomplete(forms), rules).where(inside(fences) & F.lit(is_fenced))
     # State compares rows by their bytes, and adding zero turns a negative zero into the usual one.
-    plain_zeros = {name: (F.col(name) + 0).cast(forms.schema[name].dataType) for name in layout.numeric}
+    plain_zeros = {name: F.col(name) + 0 for name in layout.numeric}
     answers = usable.select(*layout.modelled).withColumns(plain_zeros)
     clean = BatchTable(folder / "clean", answers.schema)
     drain(first_arrivals(answers), folder, clean.append)

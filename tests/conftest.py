@@ -48,7 +48,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """About twenty thousand responses: enough of the rare class to judge a model by."""
+    """About twenty thousand responses: enough of the rare class to assess a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

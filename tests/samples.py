@@ -39,7 +39,8 @@ _COLUMNS = {
     "scored_cases": {"case_id": _LONG}
     | dict.fromkeys(["model_name", "data_split", STATE, "sex", "age_category"], _TEXT)
     | {"label": _DOUBLE, "prediction": _DOUBLE, "probability": pa.list_(_DOUBLE)},
-    "recode_rules": {"rule_id": _LONG, "column_name": _TEXT, "old_value": _TEXT, "new_value": _TEXT},
+    "recode_rules": {"rule_id": _LONG}
+    | dict.fromkeys(["column_name", "old_value", "new_value"], _TEXT),
     "survey_codebook": {"column_name": _TEXT, "answers": pa.list_(_TEXT)}
     | {"min_value": _DOUBLE, "max_value": _DOUBLE},
     "saved_model_terms": {"term_id": _LONG, "model_name": _TEXT, "term": _TEXT}
@@ -189,17 +190,19 @@ def awkward_score_log() -> list[Record]:
         "～crowded": lambda score: 0.5 + score * 1e-5,
         "😀constant": lambda score: 0.5,
     }
+    unusable = [None, [], [1.0], [0, math.nan], [0, None], [0, 2]]
     rows = []
     for number in range(500):
         label = float(draw.random() < 0.3)
         person = {"case_id": draw.choice([0, number, number]), "label": label}
-        person |= {name: draw.choice(["a", "b", "", None]) for name in (STATE, "sex", "age_category")}
+        for name in (STATE, "sex", "age_category"):
+            person[name] = draw.choice(["a", "b", "", None])
         for model, distort in scores_of.items():
             score = distort(min(max(draw.gauss(0.35 + 0.3 * label, 0.25), 0.0), 1.0))
             row = person | {"model_name": model, "prediction": float(score > 0.5)}
             row["probability"] = [1 - score, score]
             if draw.random() < 0.08:
-                row["probability"] = draw.choice([None, [], [1.0], [0, math.nan], [0, None], [0, 2]])
+                row["probability"] = draw.choice(unusable)
             elif draw.random() < 0.08:
                 row[draw.choice(["label", "prediction"])] = draw.choice([None, 2.0, math.nan])
             for _ in range(4 if label else 1):
@@ -233,7 +236,8 @@ def saved_model_terms() -> list[Record]:
     for model in ("champion", "a rival/2"):
         names = ["intercept", *LAYOUT.features]
         for name in draw.sample(names, len(names)):
-            term = {"model_name": model, "term": name, "answers": [], "scale_min": 0, "scale_max": 1}
+            term = {"model_name": model, "term": name, "answers": []}
+            term |= {"scale_min": 0, "scale_max": 1}
             term["coefficient"] = -0.61 if name == "intercept" else draw.choice([-0.25, 0.0, 0.25])
             if name in NUMERIC:
                 term |= {"scale_min": 2, "scale_max": 2 if name == "sleep_hours" else 31}

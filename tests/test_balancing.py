@@ -29,7 +29,8 @@ def reordered_dir(spark, awkward_dir, tmp_path_factory):
     """The awkward responses in another order and in several files."""
     folder = tmp_path_factory.mktemp("reordered")
     for table in ("survey_responses.parquet", "recode_rules.parquet"):
-        spark.read.parquet(f"{awkward_dir}/{table}").repartition(5).write.parquet(str(folder / table))
+        rows = spark.read.parquet(f"{awkward_dir}/{table}")
+        rows.repartition(5).write.parquet(str(folder / table))
     return str(folder)
 
 
@@ -65,6 +66,7 @@ def test_balancing_copies_cleaned_rows_until_the_classes_match(spark, medium_dir
 
     reported = spark.read.parquet(str(tmp_path / "class_counts")).collect()
     assert sorted(reported) == [(name, before[name], after[name]) for name in ("No", "Yes")]
+    assert sorted(jobs.balanced_class_counts(spark, medium_dir).collect()) == sorted(reported)
     assert (balanced[KEY].diff() == 0).mean() < 0.01
     assert (balanced[TARGET] == balanced[TARGET].shift()).mean() == pytest.approx(0.5, abs=0.02)
 

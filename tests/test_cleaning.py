@@ -42,7 +42,8 @@ def test_recoding_is_exact_and_does_not_chain(spark):
 
 
 def test_rows_that_only_look_alike_when_joined_are_not_merged(spark):
-    pairs = [("a\x1fb", "c"), ("a", "b\x1fc"), ("a", None), (None, "a"), ("a\x1fb", None), ("a", "b")]
+    pairs = [("a\x1fb", "c"), ("a", "b\x1fc"), ("a", "b")]
+    pairs += [("a", None), (None, "a"), ("a\x1fb", None)]
     forms = [(number, "No", *pair) for number, pair in enumerate(pairs * 2)]
     rows = spark.createDataFrame(forms, "id long, y string, p string, q string")
     merged = merge_duplicates(rows, Layout("id", "y", ("p", "q"), ()))
@@ -86,7 +87,8 @@ def test_sequential_fences_stay_exact_when_every_guess_is_wrong(spark):
 def test_quartiles_stay_exact_when_the_values_are_too_many_to_collect(spark):
     n = outliers.MAX_COLLECTED_VALUES + 2
     rows = spark.range(1, n + 1).selectExpr("id AS x", "double(NULL) AS blank")
-    assert joint_fences(rows, ["x", "blank"]) == [Fence("x", math.ceil(n / 4), math.ceil(3 * n / 4))]
+    exact = Fence("x", math.ceil(n / 4), math.ceil(3 * n / 4))
+    assert joint_fences(rows, ["x", "blank"]) == [exact]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])

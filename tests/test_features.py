@@ -26,10 +26,11 @@ def features_of(encoder, rows):
 
 
 def test_unseen_and_null_answers_get_the_vocabulary_size(spark):
-    fitted = spark.createDataFrame([(1, "No", "Yes", "k", 1.0), (2, "Yes", "No", "k", 5.0)], COLUMNS)
+    first = spark.createDataFrame([(1, "No", "Yes", "k", 1.0), (2, "Yes", "No", "k", 5.0)], COLUMNS)
     later = spark.createDataFrame([(1, "?", "Yes", None, 9.0), (2, None, "zz", "k", 0.0)], COLUMNS)
-    assert features_of(FeatureEncoder.fit(fitted, LAYOUT), later) == [[1, 1, 9], [2, 0, 0]]
-    assert features_of(FeatureEncoder.fit_scaled(fitted, LAYOUT), later) == [[2, 1, 1], [-0.25, 2, 0]]
+    raw, scaled = FeatureEncoder.fit(first, LAYOUT), FeatureEncoder.fit_scaled(first, LAYOUT)
+    assert features_of(raw, later) == [[1, 1, 9], [2, 0, 0]]
+    assert features_of(scaled, later) == [[2, 1, 1], [-0.25, 2, 0]]
 
 
 def test_weights_count_like_copies_in_a_vocabulary(spark):
@@ -65,7 +66,8 @@ def test_free_text_beyond_the_inline_limits_is_indexed_like_mllib_does(
 
 def test_moments_of_parts_pool_to_those_of_the_copied_rows(spark):
     draw = np.random.default_rng(0)
-    values = np.column_stack([draw.normal(1e8, 1, 500), np.full(500, 0.1), draw.integers(0, 2, 500)])
+    labels = draw.integers(0, 2, 500)
+    values = np.column_stack([draw.normal(1e8, 1, 500), np.full(500, 0.1), labels])
     copies = draw.integers(1, 5, 500)
     frame = pd.DataFrame({"features": values[:, :2].tolist(), "label": values[:, 2], "n": copies})
     rows = training_rows(spark.createDataFrame(frame).repartition(40), F.col("n") % 3, F.col("n"))
@@ -100,7 +102,8 @@ def test_components_agree_with_a_singular_value_decomposition(spark, request, ta
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.scaled_pca_variance, jobs.pca_loadings, jobs.pca_projection, jobs.pca_variance_export]
+    "job",
+    [jobs.scaled_pca_variance, jobs.pca_loadings, jobs.pca_projection, jobs.pca_variance_export],
 )
 def test_there_are_no_components_when_nothing_varies(spark, tmp_path, job):
     forms = [samples.response(n, had_heart_attack=y) for n, y in enumerate(["Yes", "No", "No"])]

@@ -61,7 +61,8 @@ def solve_locally(block, penalty, max_steps=100):
 
 def test_one_binary_feature_gives_the_log_odds_ratio(spark):
     pairs = [(0, 1), (0, 0), (0, 0), (0, 0), (1, 1), (1, 1), (1, 1), (1, 0)]
-    vectors = spark.createDataFrame([([float(x), 7.0], float(y)) for x, y in pairs], ["features", "label"])
+    rows = [([float(x), 7.0], float(y)) for x, y in pairs]
+    vectors = spark.createDataFrame(rows, ["features", "label"])
     expected = [-math.log(3), math.log(9), 0.0]
     jointly = fit_penalties(training_rows(vectors), "xc", [NO_PENALTY])[NO_PENALTY]
     assert terms_of(jointly) == pytest.approx(expected, abs=1e-6)
@@ -92,7 +93,8 @@ def test_newton_steps_cope_with_separable_collinear_and_heavy_tailed_rows(
     labels = np.append([0.0, 1.0], (rare | (draw.random(n_rows) < 0.05))[2:])
     data = (features, labels, np.ones(n_rows), strength, l1_share)
     found = solve_locally(Block(*data[:3]), Penalty(strength, l1_share))
-    assert brute_force.objective(found, *data) <= brute_force.objective(brute_force.fit(*data), *data) + 1e-5
+    best = brute_force.objective(brute_force.fit(*data), *data)
+    assert brute_force.objective(found, *data) <= best + 1e-5
 
 
 def test_an_iteration_limit_stops_the_search_early(sample):

@@ -25,13 +25,13 @@ from tests.comparison import assert_same_rows, run_sql
 
 
 def test_quoted_fields_cut_anywhere_are_read_like_pythons_csv_module(spark, tmp_path):
-    texts = ["".join(letters) for n in range(4) for letters in itertools.product('a", \\', repeat=n)]
+    texts = ["".join(chars) for n in range(4) for chars in itertools.product('a", \\', repeat=n)]
     whole = ['"' + text.replace('"', '""') + '",z' for text in texts]
     cuts = sorted({line[:length] for line in whole for length in range(len(line) + 1)})
     lines = [f"{number},{cut}" for number, cut in enumerate(cuts)]
     (tmp_path / "cut.csv").write_text("\n".join(["n,a,b", *lines]))
     found = read_csv(spark, str(tmp_path), StructType.fromDDL("n int, a string, b string"))
-    expected = [([field or None for field in next(csv.reader([line]))] + [None])[1:3] for line in lines]
+    expected = [[text or None for text in [*next(csv.reader([line])), ""][1:3]] for line in lines]
     assert [[row.a, row.b] for row in found.orderBy("n").collect()] == expected
 
 
@@ -55,7 +55,8 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
 
 def test_long_exports_are_split_into_headered_files_without_losing_a_line(spark, awkward_dir):
     folder = restore_files(Tables(spark, awkward_dir).csv_lines, lines_per_file=50)
-    files = [path.read_text().split("\n")[:-1] for path in Path(urlparse(folder).path).rglob("*.txt")]
+    paths = Path(urlparse(folder).path).rglob("*.txt")
+    files = [path.read_text().split("\n")[:-1] for path in paths]
     assert {lines[0] for lines in files} == {samples.HEADER}
     assert max(map(len, files)) == 51
     expected = run_sql(sql.statement("survey_csv_load"), awkward_dir)
@@ -110,12 +111,13 @@ def test_an_oversized_settings_table_is_refused_rather_than_cut(spark):
 
 def test_upserts_survive_compaction_and_a_stopped_write(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id", max_changes=3)
+    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), 0) AS step")
     expected = {}
     for step in range(6):
         table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} AS step"))
         expected |= dict.fromkeys(range(step, step + 3), step)
         with pytest.raises(Exception, match="stopped"):
-            table.upsert(spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), 0) step"))
+            table.upsert(failing)
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 

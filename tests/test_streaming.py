@@ -84,7 +84,8 @@ def test_each_file_is_ingested_once_across_a_failure(spark, tmp_path):
 
     def land(number):
         forms = [samples.response(number), samples.response(-number, bmi=None)]
-        (inbox / f"{number}.csv").write_text("\n".join([samples.HEADER, *map(samples.csv_line, forms)]))
+        lines = [samples.HEADER, *map(samples.csv_line, forms)]
+        (inbox / f"{number}.csv").write_text("\n".join(lines))
 
     land(1)
     land(2)
@@ -106,7 +107,7 @@ def test_without_fences_no_form_is_kept(spark, awkward_dir, tmp_path):
 
 def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
     sums = []
-    stream = replay(spark.range(100, numPartitions=1), 3)
-    drain(stream, Folder(spark, str(tmp_path)), lambda b, _: sums.append(b.agg(F.sum("id")).first()[0]))
+    stream, folder = replay(spark.range(100, numPartitions=1), 3), Folder(spark, str(tmp_path))
+    drain(stream, folder, lambda batch, _: sums.append(batch.agg(F.sum("id")).first()[0]))
     assert (len(sums), sum(sums)) == (3, 4950)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)

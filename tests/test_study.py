@@ -24,6 +24,7 @@ TABLES = [
     "search",
     "confusion_matrices",
     "roc_curves",
+    "vocabularies",
 ]
 
 

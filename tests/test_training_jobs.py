@@ -150,6 +150,15 @@ def test_component_models_come_near_plain_fits_on_the_same_components(spark, med
         assert_near_plain_fit(items, brute_force.variant_inputs(f"pca_{width}", raw, raw), labels)
 
 
+def test_unpenalised_variants_come_near_plain_fits_and_ignore_scaling(spark, medium_dir, balanced):
+    raw, labels = balanced
+    table = jobs.unpenalised_model_comparison(spark, medium_dir).toPandas().set_index("model_name")
+    assert len(table) == 5
+    for name, figures in table.iterrows():
+        assert_near_plain_fit(figures, brute_force.variant_inputs(name, raw, raw), labels)
+    assert table.loc["raw"].tolist() == pytest.approx(table.loc["scaled"].tolist())
+
+
 def test_leak_free_models_hold_up_on_untouched_test_rows(spark, medium_dir, tmp_path):
     scores = jobs.leak_free_model_comparison(spark, medium_dir, str(tmp_path)).toPandas()
     sides = scores[[KEY, "label", "data_split"]].drop_duplicates()
@@ -170,8 +179,9 @@ def test_leak_free_models_hold_up_on_untouched_test_rows(spark, medium_dir, tmp_
         inputs = brute_force.variant_inputs(name, fitted, fitted)
         terms = brute_force.fit(inputs, train.label.to_numpy(), np.ones(len(train)), n_steps=150)
         plain = brute_force.probabilities(brute_force.variant_inputs(name, held_out, fitted), terms)
-        assert metrics.test_auc[name] == pytest.approx(brute_force.auc(rows.label, rows.probability))
-        assert metrics.test_auc[name] >= brute_force.auc(test.label, plain) - 0.04
+        reached = brute_force.auc(rows.label, rows.probability)
+        assert reached == pytest.approx(metrics.test_auc[name])
+        assert reached >= brute_force.auc(test.label, plain) - 0.04
 
 
 @pytest.mark.parametrize(
