@@ -107,7 +107,11 @@ def look_up_sql(name: str, table: Mapping[str, float], default: float) -> str:
 
 
 def min_max_sql(name: str, low: float, high: float) -> str:
-    """SQL that maps ``low`` to 0 and ``high`` to 1 without clipping, or gives 0.5 if they agree."""
+    """SQL that maps ``low`` to 0 and ``high`` to 1 without clipping, or all to 0.5 if they agree.
+
+    A null or NaN gives null.
+    """
+    value = f"nanvl(double({quoted(name)}), NULL)"
     if low == high:
-        return double_sql(0.5)
-    return f"(({quoted(name)} - {double_sql(low)}) / {double_sql(high - low)})"
+        return f"nvl2({value}, 0.5D, NULL)"
+    return f"(({value} - {double_sql(low)}) / {double_sql(high - low)})"

@@ -43,29 +43,34 @@ def recode(df: DataFrame, rules: RecodeRules) -> DataFrame:
     )
 
 
-def merge_duplicates(df: DataFrame, layout: Layout) -> DataFrame:
-    """One row per combination of target and features, with the lowest key and ``n_merged``.
+def pack_answers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace text columns by one joined text, which halves the cost of grouping by them all.
 
-    The categorical answers travel as one joined text, which about halves the cost of hashing and
-    shuffling them. A row that could not be split again, because it holds a null or the separator,
-    also carries its answers as an array, so the comparison stays exact.
+    A row that could not be split again, because it holds a null or the separator, also carries its
+    answers as an array. Packed rows are therefore equal exactly if the original ones are.
     """
-    answers = array_of(map(quoted, layout.categorical), "string")
-    splits_again = ~F.concat(F.lit(""), *layout.categorical).contains(UNIT_SEPARATOR)
-    merged = df.groupBy(
-        layout.target,
-        *layout.numeric,
-        F.concat_ws(UNIT_SEPARATOR, *layout.categorical).alias("_joined"),
-        F.when(splits_again, None).otherwise(answers).alias("_apart"),
-    ).agg(F.min(layout.key).alias(layout.key), F.count("*").alias("n_merged"))
-    unpacked = F.coalesce("_apart", F.split("_joined", UNIT_SEPARATOR))
-    return merged.withColumn("_answers", unpacked).selectExpr(
-        quoted(layout.key),
-        quoted(layout.target),
-        *[f"_answers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.categorical)],
-        *map(quoted, layout.numeric),
-        "n_merged",
-    )
+    splits_again = ~F.concat(F.lit(""), *columns).contains(UNIT_SEPARATOR)
+    packed = {
+        "_joined": F.concat_ws(UNIT_SEPARATOR, *columns),
+        "_apart": F.when(splits_again, None).otherwise(array_of(map(quoted, columns), "string")),
+    }
+    return df.withColumns(packed).drop(*columns)
+
+
+def unpack_answers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo :func:`pack_answers`. The columns come back at the end of the row."""
+    split = df.withColumn("_answers", F.coalesce("_apart", F.split("_joined", UNIT_SEPARATOR)))
+    restored = [f"_answers[{place}] AS {quoted(name)}" for place, name in enumerate(columns)]
+    return split.selectExpr("* EXCEPT (_joined, _apart, _answers)", *restored)
+
+
+def merge_duplicates(df: DataFrame, layout: Layout) -> DataFrame:
+    """One row per combination of target and features, with the lowest key and ``n_merged``."""
+    key = layout.key
+    packed = pack_answers(df.select(key, *layout.modelled), layout.categorical)
+    same = packed.groupBy(*[name for name in packed.columns if name != key])
+    merged = same.agg(F.min(key).alias(key), F.count("*").alias("n_merged"))
+    return unpack_answers(merged, layout.categorical).select(key, *layout.modelled, "n_merged")
 
 
 def distinct_rows(df: DataFrame, layout: Layout, rules: RecodeRules) -> DataFrame:

@@ -6,7 +6,7 @@ question, at the price of treating the rank as a magnitude.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +25,10 @@ from counterweight.workspace import (
     small_table,
 )
 
-# Per feature, this many answers of at most this length are compiled into the query. Free text can
+# Per feature, at most this many answers and characters are compiled into the query. Free text can
 # make a vocabulary as large as the table, so all further answers are looked up by a join.
 INLINE_ANSWERS = 128
-INLINE_LENGTH = 10_000
+INLINE_CHARACTERS = 20_000
 
 VOCABULARY_COLUMNS = "feature string, answer string, n_rows bigint, answer_index bigint"
 
@@ -51,36 +51,37 @@ class Vocabularies:
     def fit(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Vocabularies:
         """Index the answers of all columns in one scan. ``weight`` counts a row several times."""
         counts = answer_counts(df, columns, n_rows=F.sum(weight) if weight else F.count("*"))
-        short = F.when(F.length("answer") <= INLINE_LENGTH, F.col("answer"))
+        short = F.when(F.length("answer") <= INLINE_CHARACTERS, F.col("answer"))
         rows = collect_if_small(counts.withColumn("answer", short), INLINE_ANSWERS * len(columns))
         if rows is None or any(row.answer is None for row in rows):
             ranked = row_numbers(counts, ["feature"], [F.desc("n_rows"), "answer"], "rank")
             table = ranked.selectExpr(*counts.columns, "rank - 1 AS answer_index")
             return cls.from_table(materialize(table), columns)
 
-        sizes = dict.fromkeys(columns, 0)
-        inline: dict[str, dict[str, int]] = {name: {} for name in columns}
+        answers: dict[str, list[str]] = {name: [] for name in columns}
         entries = []
         for feature, answer, n_rows in sorted(rows, key=lambda row: (-row.n_rows, row.answer)):
-            entries.append((feature, answer, n_rows, sizes[feature]))
-            if sizes[feature] < INLINE_ANSWERS:
-                inline[feature][answer] = sizes[feature]
-            sizes[feature] += 1
-        return cls(small_table(df.sparkSession, entries, VOCABULARY_COLUMNS), sizes, inline)
+            entries.append((feature, answer, n_rows, len(answers[feature])))
+            answers[feature].append(answer)
+        return cls(
+            small_table(df.sparkSession, entries, VOCABULARY_COLUMNS),
+            sizes={name: len(known) for name, known in answers.items()},
+            inline={name: _inline(enumerate(known)) for name, known in answers.items()},
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> Vocabularies:
         """Vocabularies from their stored table, collecting only the sizes and frequent answers."""
-        is_inline = f"answer_index < {INLINE_ANSWERS} AND length(answer) <= {INLINE_LENGTH}"
+        may_fit = f"answer_index < {INLINE_ANSWERS} AND length(answer) <= {INLINE_CHARACTERS}"
         heads = table.groupBy("feature").agg(
             F.count("*"),
-            F.expr(f"collect_list(struct(answer_index, answer)) FILTER (WHERE {is_inline})"),
+            F.expr(f"collect_list(struct(answer_index, answer)) FILTER (WHERE {may_fit})"),
         )
         sizes = dict.fromkeys(columns, 0)
         inline: dict[str, dict[str, int]] = {name: {} for name in columns}
         for feature, size, head in heads.where(F.col("feature").isin(*columns)).collect():
             sizes[feature] = size
-            inline[feature] = {answer: index for index, answer in sorted(head)}
+            inline[feature] = _inline(sorted(head))
         return cls(table, sizes, inline)
 
     def look_up(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -191,6 +192,16 @@ class FeatureEncoder:
         return self.vocabularies.count_unseen(indexes)
 
 
+def _inline(indexed: Iterable[tuple[int, str]]) -> dict[str, int]:
+    """The leading answers of one feature, as far as they fit the inline limits."""
+    inline, room = {}, INLINE_CHARACTERS
+    for index, answer in indexed:
+        if index < INLINE_ANSWERS and len(answer) <= room:
+            inline[answer] = index
+            room -= len(answer)
+    return inline
+
+
 def _fit_ranges(df: DataFrame, columns: Sequence[str]) -> Ranges:
     """Each column's minimum and maximum. One without values counts as constant."""
     values = [f"nanvl(double({quoted(name)}), NULL)" for name in columns]

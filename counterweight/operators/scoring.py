@@ -16,7 +16,6 @@ from counterweight.functions.columns import (
     array_of,
     constant,
     double_sql,
-    is_complete,
     look_up_sql,
     min_max_sql,
     text_at,
@@ -67,7 +66,7 @@ class SavedModel:
         return added
 
     def probability(self) -> Column:
-        """The probability of the positive class, for rows that have all numeric features."""
+        """The probability of the positive class, or null for a row that lacks a numeric feature."""
         return sigmoid(F.expr(" + ".join([double_sql(self.intercept), *self.contributions()])))
 
 
@@ -79,19 +78,27 @@ def models_from_table(terms: DataFrame, layout: Layout) -> dict[str, SavedModel]
     return {name: _model_of_rows(name, rows, layout) for name, rows in by_model.items()}
 
 
-def score(df: DataFrame, layout: Layout, models: Sequence[SavedModel]) -> DataFrame:
-    """One row per model and row, with ``model_name``, ``probability`` and ``prediction`` added.
+def probabilities(models: Sequence[SavedModel]) -> Column:
+    """The array ``probabilities``, with each model's probability for the row."""
+    each = F.array(*[model.probability() for model in models])
+    return each.cast("array<double>").alias("probabilities")
 
-    Rows that lack a numeric feature cannot be scored and are left out.
+
+def per_model(df: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
+    """Turn ``probabilities`` into a row per model: ``model_name``, ``probability``, ``prediction``.
+
+    Rows that could not be scored are left out.
     """
-    probabilities = F.array(*[model.probability() for model in models]).cast("array<double>")
-    usable = df.where(is_complete(df, layout.numeric) & F.lit(bool(models)))
     # The outer form keeps the optimizer from computing the scores a second time in a filter.
-    scored = usable.withColumn("_scores", probabilities).select(
-        "*", F.posexplode_outer("_scores").alias("_model", "probability")
-    )
+    cells = df.select("*", F.posexplode_outer("probabilities").alias("_model", "probability"))
     model_name = text_at([model.name for model in models], F.col("_model")).alias("model_name")
-    return scored.select("*", model_name, prediction()).drop("_scores", "_model")
+    scored = cells.where("probability IS NOT NULL").select("*", model_name, prediction())
+    return scored.drop("probabilities", "_model")
+
+
+def score(df: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
+    """One row per model and row that has all numeric features, as :func:`per_model` gives it."""
+    return per_model(df.select("*", probabilities(models)), models)
 
 
 def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> DataFrame:
@@ -100,7 +107,7 @@ def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> Da
     Returns ``(key, rank, feature, contribution, probability)``. Ties go to the earlier term.
     """
     layout = model.layout
-    explained = df.where(is_complete(df, layout.numeric)).select(
+    explained = df.select(
         layout.key,
         model.probability().alias("probability"),
         array_of((f"-({added})" for added in model.contributions()), "double").alias("negated"),

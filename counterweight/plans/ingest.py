@@ -9,10 +9,9 @@ from counterweight.operators.revisions import MESSAGE_ID, ORIGIN, merge_messages
 from counterweight.plans.questionnaire import ANSWERS, KEY, SCHEMA, Tables
 from counterweight.sources.csv_files import column_types, read_csv, read_csv_text
 from counterweight.sources.csv_lines import check_headers, check_lines
-from counterweight.sources.folders import Folder
 from counterweight.sources.keyed_table import KeyedTable
-from counterweight.sources.outputs import OutputFolder
-from counterweight.workspace import run_together, scratch_folder
+from counterweight.sources.outputs import OutputFolder, resumable_folder
+from counterweight.workspace import run_together
 
 
 def survey_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,8 +56,7 @@ def merge_feed_into_survey(
     what it holds, so repeating a run, finished or stopped, changes nothing.
     """
     tables = Tables(spark, data_dir)
-    folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark)
-    stored = KeyedTable(folder / "responses", KEY)
+    stored = KeyedTable(resumable_folder(spark, output_dir) / "responses", KEY)
     if not stored.exists():
         store_first_wave(stored, tables.responses)
     merge_messages(stored, tables.feed)

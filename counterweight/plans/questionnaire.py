@@ -13,6 +13,7 @@ from counterweight.operators.cleaning import RecodeRules, drop_incomplete, recod
 from counterweight.operators.scoring import SavedModel, models_from_table
 from counterweight.sources.csv_lines import restore_files
 from counterweight.sources.tables import read_table
+from counterweight.workspace import scratch_folder
 
 KEY = "response_id"
 TARGET = "had_heart_attack"
@@ -135,7 +136,9 @@ class Tables:
     @cached_property
     def csv_folder(self) -> str:
         """A shared folder with the raw exports as CSV files."""
-        return restore_files(self.csv_lines)
+        path = (scratch_folder(self.spark) / "exports").uri
+        restore_files(self.csv_lines, path)
+        return path
 
     @cached_property
     def score_log(self) -> DataFrame:

@@ -9,7 +9,7 @@ from counterweight.operators.cleaning import recode
 from counterweight.operators.evaluation import CELLS
 from counterweight.operators.revisions import ANSWERED_AT, MESSAGE_ID, latest_per_key
 from counterweight.operators.roc import quality, rank_scores
-from counterweight.operators.scoring import largest_contributions, score
+from counterweight.operators.scoring import largest_contributions, per_model, probabilities, score
 from counterweight.plans.questionnaire import CHAMPION, KEY, LAYOUT, STATE, Tables
 from counterweight.plans.reports import report_lines
 from counterweight.sources.outputs import OutputFolder
@@ -26,7 +26,7 @@ def score_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder.of_job(spark, "score_responses", data_dir, output_dir)
     tables = Tables(spark, data_dir)
     models = list(tables.saved_models.values())
-    scored = score(recode(tables.responses, tables.rules), LAYOUT, models)
+    scored = score(recode(tables.responses, tables.rules), models)
     return output.write_table(
         "scores", scored.select("model_name", KEY, "probability", "prediction")
     )
@@ -36,7 +36,7 @@ def top_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's 100 highest-risk respondents without the outcome, for preventive care."""
     tables = Tables(spark, data_dir)
     spared = tables.responses.where(LAYOUT.is_negative() & F.col(STATE).isNotNull())
-    scored = score(recode(spared, tables.rules), LAYOUT, [tables.saved_models[CHAMPION]])
+    scored = score(recode(spared, tables.rules), [tables.saved_models[CHAMPION]])
     # Spark applies a limit on the rank in every task before the shuffle, so no state is hot.
     by_risk = Window.partitionBy(STATE).orderBy(F.round("probability", DECIMALS).desc(), KEY)
     rank = F.row_number().over(by_risk).alias("risk_rank")
@@ -59,13 +59,14 @@ def saved_model_revalidation(
     output = OutputFolder.of_job(spark, "saved_model_revalidation", data_dir, output_dir)
     tables = Tables(spark, data_dir)
     models = list(tables.saved_models.values())
-    messages = tables.feed.select(KEY, MESSAGE_ID, ANSWERED_AT, *LAYOUT.modelled)
-    final = recode(latest_per_key(messages, KEY).where(LAYOUT.has_class()), tables.rules)
-    scored = score(final, LAYOUT, models).withColumns(
-        {"label": LAYOUT.label(), "score": F.round("probability", DECIMALS)}
+    # Scoring comes first, so that only a few numbers per message are shuffled to find the latest.
+    messages = recode(tables.feed, tables.rules).select(
+        KEY, MESSAGE_ID, ANSWERED_AT, LAYOUT.label().alias("label"), probabilities(models)
     )
-    judged = quality(rank_scores(scored, ["model_name"]), ["model_name"])
-    found = {row.model_name: row.asDict() for row in judged.collect()}
+    final = latest_per_key(messages, KEY).where("label IS NOT NULL")
+    scored = per_model(final, models).withColumn("score", F.round("probability", DECIMALS))
+    assessed = quality(rank_scores(scored, ["model_name"]), ["model_name"])
+    found = {row.model_name: row.asDict() for row in assessed.collect()}
 
     counts, rates = ["n_rows", *CELLS], ["accuracy", "auc"]
     reports, rows = {}, []

@@ -1,7 +1,8 @@
 """The streaming jobs run as backfills: stored exports and messages are replayed as streams.
 
-Each run starts in a new folder. To follow a live source, call the functions of
-:mod:`counterweight.streaming` with that stream and a folder that stays the same between runs.
+With ``output_dir``, a run that was stopped resumes there with the first batch it did not finish;
+without it, each run starts afresh. To follow a live source, hand that stream to the functions of
+:mod:`counterweight.streaming` instead.
 """
 
 from __future__ import annotations
@@ -22,56 +23,69 @@ from counterweight.plans.questionnaire import (
     Tables,
 )
 from counterweight.sources.csv_files import SOURCE_FILE, read_csv, stream_csv
-from counterweight.sources.csv_lines import file_id_of
-from counterweight.streaming.batches import add_up, files_per_batch, replay
+from counterweight.sources.csv_lines import file_id_of, restore_files
+from counterweight.sources.folders import Folder
+from counterweight.sources.outputs import resumable_folder
+from counterweight.streaming.batches import add_up, files_per_batch, land_once, replay
 from counterweight.streaming.intake import clean_forms, ingest_files
 from counterweight.streaming.monitoring import count_daily, monitor_models, track_latest_risk
-from counterweight.workspace import run_together, scratch_folder
+from counterweight.workspace import run_together
 
 N_BATCHES = 3
 
 
-def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest the CSV exports as they land, keep the complete rows, and count them per export."""
-    inbox = Tables(spark, data_dir).csv_folder
-    per_batch = files_per_batch(read_csv(spark, inbox, SCHEMA), N_BATCHES)
-    rows = stream_csv(spark, inbox, SCHEMA, per_batch)
-    per_file = ingest_files(rows, LAYOUT, scratch_folder(spark))
+    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
+    inbox = land_once(folder, lambda path: restore_files(tables.csv_lines, path))
+    n_files = files_per_batch(read_csv(spark, inbox, SCHEMA), N_BATCHES)
+    per_file = ingest_files(stream_csv(spark, inbox, SCHEMA, n_files), LAYOUT, folder)
     per_export = per_file.withColumn("file_id", file_id_of(F.col(SOURCE_FILE))).drop(SOURCE_FILE)
     return add_up(per_export, ["file_id"])
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean arriving forms with the outlier fences that the main wave gave."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
     cleaning, forms = run_together(
         spark,
         lambda: clean(tables.responses, LAYOUT, tables.rules, keep=[]),
-        lambda: replay(tables.feed.select(*ANSWERS), N_BATCHES),
+        lambda: replay(tables.feed.select(*ANSWERS), N_BATCHES, folder),
     )
-    return clean_forms(forms, LAYOUT, tables.rules, cleaning.fences, scratch_folder(spark))
+    return clean_forms(forms, LAYOUT, tables.rules, cleaning.fences, folder)
 
 
-def stream_daily_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_class_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track arrivals, class balance and lateness per day and state as forms come in."""
-    feed = Tables(spark, data_dir).feed.select(MESSAGE_ID, ANSWERED_AT, RECEIVED_AT, TARGET, STATE)
-    return count_daily(replay(feed, N_BATCHES), LAYOUT, STATE, scratch_folder(spark))
+    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
+    messages = tables.feed.select(MESSAGE_ID, ANSWERED_AT, RECEIVED_AT, TARGET, STATE)
+    return count_daily(replay(messages, N_BATCHES, folder), LAYOUT, STATE, folder)
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score forms as they arrive and keep each respondent's current risk up to date."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
     champion = tables.saved_models[CHAMPION]
-    return track_latest_risk(_recoded_messages(tables), champion, scratch_folder(spark))
+    return track_latest_risk(_recoded_messages(tables, folder), champion, folder)
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch the saved models week by week on arriving forms."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
     models = list(tables.saved_models.values())
-    return monitor_models(_recoded_messages(tables), LAYOUT, models, scratch_folder(spark))
+    return monitor_models(_recoded_messages(tables, folder), LAYOUT, models, folder)
 
 
-def _recoded_messages(tables: Tables) -> DataFrame:
+def _recoded_messages(tables: Tables, folder: Folder) -> DataFrame:
     messages = tables.feed.select(MESSAGE_ID, KEY, ANSWERED_AT, *LAYOUT.modelled)
-    return recode(replay(messages, N_BATCHES), tables.rules)
+    return recode(replay(messages, N_BATCHES, folder), tables.rules)

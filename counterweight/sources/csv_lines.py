@@ -9,14 +9,13 @@ from pyspark.sql.types import NumericType, StructField, StructType
 from counterweight.functions.columns import array_of, constant, quoted
 from counterweight.functions.numerals import parse_sql
 from counterweight.sources.csv_files import split_fields
-from counterweight.workspace import scratch_folder
 
 HEADER_LINE = 1
 LINES_PER_FILE = 100_000
 
 
-def restore_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Write the archived lines out as headered CSV files and return their folder.
+def restore_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write the archived lines out as headered CSV files below a new folder.
 
     An export longer than ``lines_per_file`` becomes several files that each repeat its header,
     so that no task has to write a huge export alone.
@@ -25,7 +24,6 @@ def restore_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str
     placed = lines.select("file_id", piece, "line_no", "line_text")
     headers = placed.where(F.col("line_no") == HEADER_LINE).drop("piece")
     later_pieces = placed.where(F.col("piece") > 0).select("file_id", "piece").distinct()
-    folder = (scratch_folder(lines.sparkSession) / "exports").uri
     (
         placed.unionByName(later_pieces.join(headers, "file_id"))
         .repartition("file_id", "piece")
@@ -33,9 +31,8 @@ def restore_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_id", "piece")
-        .text(folder)
+        .text(path)
     )
-    return folder
 
 
 def file_id_of(path: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from counterweight.sources.folders import Folder
-from counterweight.workspace import run_together, shared_folder, small_table
+from counterweight.workspace import run_together, scratch_folder, shared_folder, small_table
 
 MARKER = "_COUNTERWEIGHT"
 
@@ -69,6 +69,11 @@ class OutputFolder:
         _replacing(table).partitionBy("model_name").text(self.path(name))
 
 
+def resumable_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """Where a job keeps its progress: ``output_dir`` to carry on there, else a new folder."""
+    return OutputFolder(spark, output_dir).folder if output_dir else scratch_folder(spark)
+
+
 def _replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces the whole result, also partitions that this run does not fill."""
     # Fitted state that was never distributed makes one file instead of one per core.

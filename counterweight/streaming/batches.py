@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from counterweight.sources.folders import Folder
-from counterweight.workspace import scratch_folder, small_table
+from counterweight.workspace import small_table
+
+LANDED = "_LANDED"
 
 # Forms may arrive weeks late and none may be dropped, so state has no watermark to expire it. It
 # is kept on disk rather than on the heap, and only its changes are checkpointed.
@@ -105,12 +108,28 @@ def add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return subtotals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
 
 
-def replay(table: DataFrame, n_batches: int) -> DataFrame:
+def land_once(folder: Folder, write_files: Callable[[str], None]) -> str:
+    """The inbox of a backfill, which ``write_files`` fills unless an earlier run has done so.
+
+    Each attempt writes a folder of its own, so a stopped one leaves nothing in the stream's way.
+    """
+    attempts = folder / "inbox"
+    for name in attempts.names():
+        if (attempts / name).holds(LANDED):
+            return (attempts / name).uri
+    inbox = attempts / uuid.uuid4().hex
+    write_files(inbox.uri)
+    inbox.mark(LANDED)
+    return inbox.uri
+
+
+def replay(table: DataFrame, n_batches: int, folder: Folder) -> DataFrame:
     """A stream that delivers the rows of a table in about ``n_batches`` micro-batches."""
-    spark = table.sparkSession
-    inbox = (scratch_folder(spark) / "inbox").uri
-    rows_per_file = math.ceil(table.count() / n_batches)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+
+    def write_files(path: str) -> None:
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+
+    spark, inbox = table.sparkSession, land_once(folder, write_files)
     n_files = files_per_batch(spark.read.schema(table.schema).parquet(inbox), n_batches)
     return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=n_files).parquet(inbox)
 

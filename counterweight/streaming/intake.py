@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import is_complete
 from counterweight.layout import Layout
-from counterweight.operators.cleaning import RecodeRules, drop_incomplete, recode
+from counterweight.operators.cleaning import (
+    RecodeRules,
+    drop_incomplete,
+    pack_answers,
+    recode,
+    unpack_answers,
+)
 from counterweight.operators.outliers import Fence, inside
 from counterweight.sources.csv_files import SOURCE_FILE
 from counterweight.sources.folders import Folder
@@ -65,5 +71,6 @@ def clean_forms(
     plain_zeros = {name: F.col(name) + 0 for name in layout.numeric}
     answers = usable.select(*layout.modelled).withColumns(plain_zeros)
     clean = BatchTable(folder / "clean", answers.schema)
-    drain(first_arrivals(answers), folder, clean.append)
+    new = first_arrivals(pack_answers(answers, layout.categorical))
+    drain(unpack_answers(new, layout.categorical).select(*layout.modelled), folder, clean.append)
     return clean.read()

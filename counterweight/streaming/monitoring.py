@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import is_complete
 from counterweight.layout import Layout
 from counterweight.operators.evaluation import CELLS, confusion_counts
 from counterweight.operators.logistic import prediction
@@ -52,8 +51,8 @@ def monitor_models(
 ) -> DataFrame:
     """Per model and week from Monday: confusion counts, accuracy and mean probability."""
     keys = ["model_name", "week_start"]
-    judged = messages.where(F.col(ANSWERED_AT).isNotNull() & layout.has_class())
-    scored = score(judged, layout, models).select(
+    labelled = messages.where(F.col(ANSWERED_AT).isNotNull() & layout.has_class())
+    scored = score(labelled, models).select(
         MESSAGE_ID,
         "model_name",
         F.trunc(F.col(ANSWERED_AT).cast("date"), "week").alias("week_start"),
@@ -82,18 +81,8 @@ def track_latest_risk(messages: DataFrame, model: SavedModel, folder: Folder) ->
     risk is null rather than stale.
     """
     key = model.layout.key
-    scored = messages.select(
-        key,
-        MESSAGE_ID,
-        ANSWERED_AT,
-        model.probability().alias("score"),
-        is_complete(messages, model.layout.numeric).alias("is_usable"),
-    )
-    latest = (
-        latest_per_key(scored, key)
-        .withColumn("probability", F.when(F.col("is_usable"), F.col("score")))
-        .select(key, MESSAGE_ID, "probability", prediction())
-    )
+    scored = messages.select(key, MESSAGE_ID, ANSWERED_AT, model.probability().alias("probability"))
+    latest = latest_per_key(scored, key).select(key, MESSAGE_ID, "probability", prediction())
     risks = KeyedTable(folder / "risks", key)
     drain(latest, folder, lambda batch, _: risks.upsert(batch))
     return risks.read() if risks.exists() else small_table(folder.spark, [], latest.schema.toDDL())

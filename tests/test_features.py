@@ -7,7 +7,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from counterweight import Layout
-from counterweight.operators.encoding import INLINE_ANSWERS, INLINE_LENGTH, FeatureEncoder
+from counterweight.operators.encoding import INLINE_ANSWERS, INLINE_CHARACTERS, FeatureEncoder
 from counterweight.operators.matrices import training_rows
 from counterweight.operators.moments import Moments, moments_by_part, pooled
 from counterweight.operators.projection import PrincipalComponents, Projection
@@ -40,7 +40,7 @@ def test_weights_count_like_copies_in_a_vocabulary(spark):
 
 
 @pytest.mark.parametrize(
-    ("n_answers", "padding"), [(INLINE_ANSWERS + 20, 0), (2000, 0), (5, INLINE_LENGTH)]
+    ("n_answers", "padding"), [(INLINE_ANSWERS + 20, 0), (2000, 0), (5, INLINE_CHARACTERS)]
 )
 @pytest.mark.usefixtures("many_ranges")
 def test_free_text_beyond_the_inline_limits_is_indexed_like_mllib_does(

@@ -7,10 +7,16 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import PCA, MinMaxScaler, VectorAssembler
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from counterweight import Layout
 from counterweight.operators import joint_fits
+from counterweight.operators.evaluation import extract_scores
 from counterweight.operators.joint_fits import Problem, fit_penalties, fit_per_group
 from counterweight.operators.logistic import NO_PENALTY, Penalty, fit_logistic
 from counterweight.operators.matrices import Block, training_rows
@@ -120,6 +126,34 @@ def test_fold_accuracies_are_those_of_models_that_never_saw_the_fold(spark, samp
     assert tuned.best == tuned.fold_accuracies.mean(axis=1).argmax()
 
 
+def test_the_search_agrees_with_mllibs_cross_validator_on_physical_copies(spark, sample):
+    training = sample[sample.part < 3]
+    grid = parameter_grid([0.1], [0.0, 1.0], [100])
+    tuning = tune(as_rows(spark, training), LAYOUT, [Variant.pca(2)], 3, grid)
+
+    copies = spark.createDataFrame(training.loc[training.index.repeat(training.weight)]).coalesce(1)
+    copies = copies.selectExpr("*", "features[0] AS a", "features[1] AS x", "features[2] AS z")
+    model = LogisticRegression(featuresCol="components", regParam=0.1)
+    stages = [
+        VectorAssembler(inputCols=["x", "z"], outputCol="numbers"),
+        MinMaxScaler(inputCol="numbers", outputCol="scaled"),
+        VectorAssembler(inputCols=["scaled", "a"], outputCol="all"),
+        PCA(k=2, inputCol="all", outputCol="components"),
+        model,
+    ]
+    validated = CrossValidator(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=ParamGridBuilder().addGrid(model.elasticNetParam, [0.0, 1.0]).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        foldCol="part",
+        parallelism=2,
+    ).fit(copies)
+    assert tuning.models[0].mean_accuracies == pytest.approx(validated.avgMetrics, abs=1e-3)
+    expected = extract_scores(validated.transform(copies)).select("score").toPandas().score
+    found = tuning.score(copies).toPandas().score
+    assert sorted(found) == pytest.approx(sorted(expected), abs=1e-4)
+
+
 def test_held_out_rows_influence_neither_scaling_nor_components_nor_models(spark, sample):
     tampered = sample.copy()
     is_test = tampered.part == 3

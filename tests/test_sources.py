@@ -3,7 +3,6 @@
 import csv
 import itertools
 import math
-from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -18,7 +17,7 @@ from counterweight.sources.csv_files import read_csv
 from counterweight.sources.csv_lines import check_headers, restore_files
 from counterweight.sources.folders import Folder
 from counterweight.sources.keyed_table import KeyedTable
-from counterweight.sources.outputs import OutputFolder
+from counterweight.sources.outputs import OutputFolder, resumable_folder
 from counterweight.workspace import collect_settings, materialize, shared_folder
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
@@ -53,9 +52,10 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
-def test_long_exports_are_split_into_headered_files_without_losing_a_line(spark, awkward_dir):
-    folder = restore_files(Tables(spark, awkward_dir).csv_lines, lines_per_file=50)
-    paths = Path(urlparse(folder).path).rglob("*.txt")
+def test_long_exports_are_split_into_headered_files_and_lose_no_line(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "exports")
+    restore_files(Tables(spark, awkward_dir).csv_lines, folder, lines_per_file=50)
+    paths = tmp_path.rglob("*.txt")
     files = [path.read_text().split("\n")[:-1] for path in paths]
     assert {lines[0] for lines in files} == {samples.HEADER}
     assert max(map(len, files)) == 51
@@ -125,7 +125,7 @@ def test_upserts_survive_compaction_and_a_stopped_write(spark, tmp_path):
 def test_merging_in_any_batches_and_again_gives_the_same_table(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     expected = run_sql(sql.statement("merge_feed_into_survey"), awkward_dir)
-    stored = KeyedTable(Folder(spark, str(tmp_path / "responses")), KEY)
+    stored = KeyedTable(resumable_folder(spark, str(tmp_path)) / "responses", KEY)
     store_first_wave(stored, tables.responses)
     for batch in ("message_id >= 250", "message_id < 100", "message_id BETWEEN 50 AND 300"):
         merge_messages(stored, tables.feed.where(batch))

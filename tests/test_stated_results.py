@@ -1,5 +1,7 @@
 """Every job that has SQL returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from counterweight.plans import sql
@@ -26,10 +28,20 @@ def assert_as_stated(spark, job, data_dir):
     assert_same_rows(result.toArrow(), run_sql(sql.statement(job), data_dir))
 
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected jobs' comparisons on one data folder, run side by side as each uses one core."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = " ".join(item.name for item in request.session.items)
+    names = [job for job in STATED if f"[{request.param}-{job}]" in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(assert_as_stated, spark, job, data_dir) for job in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_job_agrees_with_its_sql(spark, request, job, tables):
-    assert_as_stated(spark, job, request.getfixturevalue(tables))
+def test_job_agrees_with_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize("job", RANKING)

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from counterweight.operators.cleaning import clean, recode
-from counterweight.plans import sql
+from counterweight.plans import sql, streams
 from counterweight.plans.questionnaire import ANSWERS, CHAMPION, LAYOUT, SCHEMA, STATE, Tables
 from counterweight.sources.csv_files import stream_csv
 from counterweight.sources.folders import Folder
@@ -100,14 +100,26 @@ def test_each_file_is_ingested_once_across_a_failure(spark, tmp_path):
     assert sorted(pd.read_parquet(tmp_path / "state" / "responses").response_id) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("job", [streams.stream_csv_intake, streams.stream_daily_class_counts])
+def test_a_stopped_backfill_resumes_from_the_files_it_landed(spark, awkward_dir, tmp_path, job):
+    with pytest.MonkeyPatch.context() as patch:
+        fail_after_second_write(patch)
+        with pytest.raises(StreamingQueryException):
+            job(spark, awkward_dir, str(tmp_path))
+    result = job(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(result.toArrow(), run_sql(sql.statement(job.__name__), awkward_dir))
+    assert len(list((tmp_path / "inbox").iterdir())) == 1
+
+
 def test_without_fences_no_form_is_kept(spark, awkward_dir, tmp_path):
-    forms = replay(Tables(spark, awkward_dir).feed.select(*ANSWERS), 1)
-    assert clean_forms(forms, LAYOUT, {}, [], Folder(spark, str(tmp_path))).isEmpty()
+    folder = Folder(spark, str(tmp_path))
+    forms = replay(Tables(spark, awkward_dir).feed.select(*ANSWERS), 1, folder)
+    assert clean_forms(forms, LAYOUT, {}, [], folder).isEmpty()
 
 
 def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
-    sums = []
-    stream, folder = replay(spark.range(100, numPartitions=1), 3), Folder(spark, str(tmp_path))
+    sums, folder = [], Folder(spark, str(tmp_path))
+    stream = replay(spark.range(100, numPartitions=1), 3, folder)
     drain(stream, folder, lambda batch, _: sums.append(batch.agg(F.sum("id")).first()[0]))
     assert (len(sums), sum(sums)) == (3, 4950)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
