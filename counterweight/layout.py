@@ -28,6 +28,13 @@ class Layout:
     positive: str = "Yes"
     negative: str = "No"
 
+    def __post_init__(self) -> None:
+        names = (self.key, *self.modelled)
+        if len(set(names)) < len(names):
+            raise ValueError("a column can play only one role")
+        if dotted := [name for name in names if "." in name or "`" in name]:
+            raise ValueError(f"rename the columns with dots or backticks: {', '.join(dotted)}")
+
     @classmethod
     def infer(
         cls,

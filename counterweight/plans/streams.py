@@ -22,7 +22,7 @@ from counterweight.plans.questionnaire import (
     TARGET,
     Tables,
 )
-from counterweight.sources.csv_files import SOURCE_FILE, read_csv, stream_csv
+from counterweight.sources.csv_files import SOURCE_FILE, stream_csv
 from counterweight.sources.csv_lines import file_id_of, restore_files
 from counterweight.sources.folders import Folder
 from counterweight.sources.outputs import resumable_folder
@@ -40,8 +40,8 @@ def stream_csv_intake(
     """Ingest the CSV exports as they land, keep the complete rows, and count them per export."""
     tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
     inbox = land_once(folder, lambda path: restore_files(tables.csv_lines, path))
-    n_files = files_per_batch(read_csv(spark, inbox, SCHEMA), N_BATCHES)
-    per_file = ingest_files(stream_csv(spark, inbox, SCHEMA, n_files), LAYOUT, folder)
+    rows = stream_csv(spark, inbox.uri, SCHEMA, files_per_batch(inbox, N_BATCHES))
+    per_file = ingest_files(rows, LAYOUT, folder)
     per_export = per_file.withColumn("file_id", file_id_of(F.col(SOURCE_FILE))).drop(SOURCE_FILE)
     return add_up(per_export, ["file_id"])
 

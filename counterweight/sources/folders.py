@@ -25,6 +25,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def count_files(self) -> int:
+        """How many files lie anywhere below the folder, its own marker files aside."""
+        files, path = self._open()
+        markers = files.globStatus((self / "_*")._open()[1])
+        return files.getContentSummary(path).getFileCount() - len(markers)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         files, path = (self / name)._open()

@@ -16,6 +16,7 @@ from counterweight.sources.folders import Folder
 from counterweight.workspace import small_table
 
 LANDED = "_LANDED"
+MAX_FILES_PER_BATCH = 10_000
 
 # Forms may arrive weeks late and none may be dropped, so state has no watermark to expire it. It
 # is kept on disk rather than on the heap, and only its changes are checkpointed.
@@ -108,7 +109,7 @@ def add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return subtotals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
 
 
-def land_once(folder: Folder, write_files: Callable[[str], None]) -> str:
+def land_once(folder: Folder, write_files: Callable[[str], None]) -> Folder:
     """The inbox of a backfill, which ``write_files`` fills unless an earlier run has done so.
 
     Each attempt writes a folder of its own, so a stopped one leaves nothing in the stream's way.
@@ -116,27 +117,27 @@ def land_once(folder: Folder, write_files: Callable[[str], None]) -> str:
     attempts = folder / "inbox"
     for name in attempts.names():
         if (attempts / name).holds(LANDED):
-            return (attempts / name).uri
+            return attempts / name
     inbox = attempts / uuid.uuid4().hex
     write_files(inbox.uri)
     inbox.mark(LANDED)
-    return inbox.uri
+    return inbox
 
 
 def replay(table: DataFrame, n_batches: int, folder: Folder) -> DataFrame:
-    """A stream that delivers the rows of a table in about ``n_batches`` micro-batches."""
+    """A stream of a table's rows in about ``n_batches`` micro-batches, or more for a huge table."""
 
     def write_files(path: str) -> None:
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
 
-    spark, inbox = table.sparkSession, land_once(folder, write_files)
-    n_files = files_per_batch(spark.read.schema(table.schema).parquet(inbox), n_batches)
-    return spark.readStream.schema(table.schema).options(maxFilesPerTrigger=n_files).parquet(inbox)
+    inbox = land_once(folder, write_files)
+    reader = table.sparkSession.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch(inbox, n_batches)).parquet(inbox.uri)
 
 
-def files_per_batch(files: DataFrame, n_batches: int) -> int:
-    """How many of a table's files a micro-batch must take for ``n_batches`` to cover them."""
-    return max(1, math.ceil(len(files.inputFiles()) / n_batches))
+def files_per_batch(inbox: Folder, n_batches: int) -> int:
+    """The inbox's files shared among the batches, but no more than a stop may cost to redo."""
+    return min(max(1, math.ceil(inbox.count_files() / n_batches)), MAX_FILES_PER_BATCH)
 
 
 @contextmanager
