@@ -70,6 +70,11 @@ def array_of(expressions: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
 
 
+def number_sql(name: str) -> str:
+    """SQL for a numeric column as a double, with null in place of NaN."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
 def missing_sql(df: DataFrame, name: str) -> str:
     """The SQL condition that a column is null or NaN. Empty text is not missing."""
     column = quoted(name)
@@ -111,7 +116,7 @@ def min_max_sql(name: str, low: float, high: float) -> str:
 
     A null or NaN gives null.
     """
-    value = f"nanvl(double({quoted(name)}), NULL)"
+    value = number_sql(name)
     if low == high:
         return f"nvl2({value}, 0.5D, NULL)"
     return f"(({value} - {double_sql(low)}) / {double_sql(high - low)})"

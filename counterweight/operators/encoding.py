@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import array_of, constant, look_up_sql, min_max_sql, quoted
+from counterweight.functions.columns import (
+    array_of,
+    constant,
+    look_up_sql,
+    min_max_sql,
+    number_sql,
+    quoted,
+)
 from counterweight.layout import Layout
 from counterweight.operators.frequencies import answer_counts
 from counterweight.operators.ordering import row_numbers
@@ -204,7 +211,7 @@ def _inline(indexed: Iterable[tuple[int, str]]) -> dict[str, int]:
 
 def _fit_ranges(df: DataFrame, columns: Sequence[str]) -> Ranges:
     """Each column's minimum and maximum. One without values counts as constant."""
-    values = [f"nanvl(double({quoted(name)}), NULL)" for name in columns]
+    values = [number_sql(name) for name in columns]
     lows, highs = df.agg(
         array_of((f"coalesce(min({value}), 0)" for value in values), "double"),
         array_of((f"coalesce(max({value}), 0)" for value in values), "double"),

@@ -13,7 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import array_of, constant, double_sql, names_where, quoted
+from counterweight.functions.columns import (
+    array_of,
+    constant,
+    double_sql,
+    names_where,
+    number_sql,
+    quoted,
+)
 from counterweight.operators.quantiles import observed_quantile, ranked_values, value_counts
 
 FENCE_REACH = 1.5
@@ -134,7 +141,7 @@ def sketched_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float)
     accuracy = math.ceil(SKETCH_MARGIN / rank_error)
     summaries = []
     for name in columns:
-        value = f"nanvl(double({quoted(name)}), NULL)"
+        value = number_sql(name)
         summaries.append(
             F.struct(
                 F.lit(name).alias("feature"),
