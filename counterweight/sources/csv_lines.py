@@ -18,11 +18,15 @@ def restore_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_F
     """Write the archived lines out as headered CSV files below a new folder.
 
     An export longer than ``lines_per_file`` becomes several files that each repeat its header,
-    so that no task has to write a huge export alone.
+    so that no task has to write a huge export alone. Headers lose the quotes that they do not need,
+    so that exports of the same columns all start with the same line.
     """
     piece = F.expr(f"line_no div {lines_per_file}").alias("piece")
-    placed = lines.select("file_id", piece, "line_no", "line_text")
-    headers = placed.where(F.col("line_no") == HEADER_LINE).drop("piece")
+    is_header = F.col("line_no") == HEADER_LINE
+    plain_header = F.regexp_replace("line_text", r'(^|,)"([^",]+)"(?=,|$)', "$1$2")
+    text = F.when(is_header, plain_header).otherwise(F.col("line_text")).alias("line_text")
+    placed = lines.select("file_id", piece, "line_no", text)
+    headers = placed.where(is_header).drop("piece")
     later_pieces = placed.where(F.col("piece") > 0).select("file_id", "piece").distinct()
     (
         placed.unionByName(later_pieces.join(headers, "file_id"))

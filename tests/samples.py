@@ -165,7 +165,7 @@ def csv_lines(files: Mapping[int, Sequence[str]]) -> list[Record]:
 
 
 def awkward_csv_lines() -> list[Record]:
-    """Exports with a line cut at every length, misspelt numbers, blanks, repeats and no data."""
+    """Exports with cut lines, misspelt numbers, blanks, repeats, no data and a quoted header."""
     sound = [csv_line(form) for form in awkward_responses(random.Random(3), [*range(300)] * 2)]
     quoted = csv_line(response(5, sex='a "b", c', had_stroke='"', tetanus_last10_tdap='x, "y"\\'))
     spellings = ["+7", "-0", "007", "7.", ".5", "7e0", " 7", "7 ", "7d", "0x7", "Inf", "nan", "NaN"]
@@ -178,7 +178,10 @@ def awkward_csv_lines() -> list[Record]:
     others = ["", "   ", ",", '""', '"', "#1,No", HEADER, sound[0] + ",,x", quoted + ',"open']
     others.append(csv_line(response(11)).replace("No", '""', 1).replace("11", '"11"'))
     cut = [quoted[:length] for length in range(1, len(quoted) + 1)]
-    return csv_lines({-4: sound + sound[:9], 2: cut, 3: [], 8: misspelt + others, 2**40: ["", " "]})
+    files = {-4: sound + sound[:9], 2: cut, 3: [], 8: misspelt + others, 2**40: ["", " "]}
+    lines = csv_lines(files)
+    lines[-1]["line_text"] = ",".join(f'"{name}"' for name in SCHEMA.names)
+    return lines
 
 
 def awkward_score_log() -> list[Record]:
