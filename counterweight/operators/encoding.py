@@ -114,12 +114,12 @@ class Vocabularies:
         """Add ``_rare_<name>``. Rows that need no lookup are salted, so no answer is a hot key."""
         answer = F.col(name)
         inline = constant(list(self.inline[name]), "array<string>")
-        # A lambda ends the generated stage here, which would be too long to compile with the join.
+        # A lambda ends the generated stage here, which could be too long to compile with the join.
         settled = answer.isNull() | F.exists(inline, lambda frequent: frequent == answer)
-        salt = F.when(settled, F.xxhash64(*df.columns))
+        salt = F.when(settled, F.spark_partition_id())
         probe = F.struct(answer.alias("answer"), salt.alias("salt"))
         rare = self.table.where(F.col("feature") == name).select(
-            F.expr("struct(answer, bigint(NULL) AS salt) AS _probe"),
+            F.expr("struct(answer, int(NULL) AS salt) AS _probe"),
             F.col("answer_index").alias(f"_rare_{name}"),
         )
         return df.withColumn("_probe", probe).join(rare, "_probe", "left").drop("_probe")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import double_sql
+from counterweight.functions.columns import compiled_apart, double_sql
 from counterweight.workspace import collect_settings, small_table
 
 INTERCEPT = "intercept"
@@ -58,7 +58,7 @@ class LogisticModel:
     def probability(self) -> Column:
         """The probability of label 1 for rows whose array ``features`` holds the inputs."""
         products = (f"features[{n}] * {double_sql(b)}" for n, b in enumerate(self.coefficients))
-        return sigmoid(F.expr(" + ".join([double_sql(self.intercept), *products])))
+        return sigmoid(F.expr(compiled_apart(" + ".join([double_sql(self.intercept), *products]))))
 
 
 def sigmoid(log_odds: Column) -> Column:

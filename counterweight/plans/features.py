@@ -49,16 +49,17 @@ def encode_new_wave(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     FeatureEncoder.fit_scaled(tables.labelled, LAYOUT).save(output)
     encoder = FeatureEncoder.load(spark, output.folder.uri, LAYOUT)
-    return encoded_messages(tables, encoder).select(
-        MESSAGE_ID, KEY, "label", "features", encoder.count_unseen().alias("n_unseen")
-    )
+    deliveries = encoded_deliveries(tables, encoder).select(MESSAGE_ID, KEY, "label", "features")
+    return each_message_once(deliveries).withColumn("n_unseen", encoder.count_unseen())
+
 
+def encoded_deliveries(tables: Tables, encoder: FeatureEncoder) -> DataFrame:
+    """The later wave's deliveries that have all their numbers, recoded and encoded.
 
-def encoded_messages(tables: Tables, encoder: FeatureEncoder) -> DataFrame:
-    """Each message of the later wave that has all its numbers, once, recoded and encoded."""
+    Redeliveries are still among them, as they are cheaper to drop once the answers are gone.
+    """
     usable = drop_incomplete(tables.feed, NUMERIC).where(F.lit(not encoder.knows_nothing))
-    messages = each_message_once(usable.select(MESSAGE_ID, KEY, *LAYOUT.modelled))
-    return encoder.transform(recode(messages, tables.rules))
+    return encoder.transform(recode(usable, tables.rules).select(MESSAGE_ID, KEY, *LAYOUT.modelled))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

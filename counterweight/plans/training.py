@@ -21,7 +21,7 @@ from counterweight.operators.logistic import (
     term_table,
 )
 from counterweight.operators.matrices import training_rows
-from counterweight.operators.revisions import MESSAGE_ID
+from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.sampling import Split
 from counterweight.operators.tuning import (
     GRID,
@@ -32,7 +32,7 @@ from counterweight.operators.tuning import (
     Variant,
     tune,
 )
-from counterweight.plans.features import encoded_messages
+from counterweight.plans.features import encoded_deliveries
 from counterweight.plans.questionnaire import KEY, LAYOUT, STATE, TARGET, Tables
 from counterweight.plans.reports import metrics_table, search_table, write_experiment
 from counterweight.sources.outputs import OutputFolder
@@ -123,9 +123,9 @@ def score_new_wave(tables: Tables, model_dir: str) -> DataFrame:
         lambda: LogisticModel.from_table(spark.read.parquet(f"{model_dir}/model")),
     )
     probability = model.probability() if model else F.lit(None).cast("double")
-    messages = encoded_messages(tables, encoder).where(F.lit(model is not None))
-    scored = messages.select(MESSAGE_ID, KEY, "label", probability.alias("probability"))
-    return scored.select("*", prediction())
+    deliveries = encoded_deliveries(tables, encoder).where(F.lit(model is not None))
+    scored = deliveries.select(MESSAGE_ID, KEY, "label", probability.alias("probability"))
+    return each_message_once(scored).select("*", prediction())
 
 
 def penalty_grid_fits(spark: SparkSession, data_dir: str) -> DataFrame:
