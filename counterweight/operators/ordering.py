@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from counterweight.functions.columns import quoted
-from counterweight.workspace import materialize
+from counterweight.workspace import join_summary, materialize
 
 # A table that is counted to have no more rows than this is left to a plain window.
 ROWS_PER_WINDOW = 200_000
@@ -85,6 +85,7 @@ def _carry_over(counted: DataFrame, groups: Sequence[str], steps: Mapping[str, s
     # As a struct, the slice also joins groups whose value is null.
     rows = stored.withColumn("_slice", F.struct("_range", *groups))
 
+    # These windows see one row per slice, so at most as many per group as there are ranges.
     whole_group = Window.partitionBy(*[f"_slice.{quoted(name)}" for name in groups])
     so_far = whole_group.orderBy("_slice._range")
     summary, carried = [], []
@@ -94,8 +95,7 @@ def _carry_over(counted: DataFrame, groups: Sequence[str], steps: Mapping[str, s
         shift = F.sum(f"{name}_sum").over(so_far) - F.col(f"{name}_end")
         carried.append(shift.alias(f"{name}_shift"))
         carried.append(F.sum(f"{name}_sum").over(whole_group).alias(f"{name}_total"))
-    # Stored too, so that the planner sees how few slices there are and need not shuffle the rows.
-    slices = materialize(rows.groupBy("_slice").agg(*summary).select("_slice", *carried))
-    return rows.join(slices, "_slice").withColumns(
+    slices = rows.groupBy("_slice").agg(*summary).select("_slice", *carried)
+    return join_summary(rows, slices, ["_slice"]).withColumns(
         {f"{name}_through": F.expr(f"{name}_in_range + {name}_shift") for name in steps}
     )

@@ -22,6 +22,7 @@ from counterweight.functions.columns import (
     quoted,
 )
 from counterweight.operators.quantiles import observed_quantile, ranked_values, value_counts
+from counterweight.workspace import join_summary
 
 FENCE_REACH = 1.5
 QUARTILES = (0.25, 0.75)
@@ -160,7 +161,7 @@ def group_fences(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame
     is_outside = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     figures = ["q1", "q3", "lower_fence", "upper_fence"]
     return (
-        ranked.join(fences, "series")
+        join_summary(ranked, fences, ["series"])
         .groupBy(group, "feature", F.col("n_total").alias("n_values"), *figures)
         .agg(F.sum(F.when(is_outside, F.col("n")).otherwise(0)).alias("n_outside"))
     )

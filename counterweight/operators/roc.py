@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from counterweight.operators.ordering import running_totals
 from counterweight.operators.sampling import TEST, TRAIN
-from counterweight.workspace import materialize
+from counterweight.workspace import join_summary, materialize
 
 # The two rates of a ranked score: the shares of each class that score at least as high.
 _FPR = "try_divide(negatives_through, negatives_total)"
@@ -92,7 +92,7 @@ def corner_curves(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def with_auc(curves: DataFrame, ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Label every point of the curves with its group's exact AUC."""
-    return curves.join(quality(ranked, groups).select(*groups, "auc"), list(groups))
+    return join_summary(curves, quality(ranked, groups).select(*groups, "auc"), groups)
 
 
 def thinned_curves(ranked: DataFrame, groups: Sequence[str], steps: int = 120) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterweight.operators import evaluation, roc
 from counterweight.operators.bootstrap import auc_intervals
-from counterweight.operators.distributions import kernel_density
+from counterweight.operators.density import kernel_density
 from counterweight.operators.sampling import TEST, TRAIN
 from counterweight.plans.questionnaire import STATE, Tables
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from counterweight.functions.columns import numeric_columns
 from counterweight.operators import distributions, frequencies
 from counterweight.operators.cleaning import distinct_rows, drop_incomplete, recode
+from counterweight.operators.density import density_curves
 from counterweight.operators.quantiles import ranked_values
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.plans.questionnaire import CATEGORICAL, KEY, LAYOUT, NUMERIC, TARGET, Tables
@@ -26,7 +27,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of each numeric feature, outliers included."""
-    return distributions.density_curves(materialize(_distinct_numbers(spark, data_dir)), NUMERIC)
+    return density_curves(materialize(_distinct_numbers(spark, data_dir)), NUMERIC)
 
 
 def numeric_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

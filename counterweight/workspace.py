@@ -57,6 +57,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each row its group's line of a summary, without knowing how many groups there are.
+
+    The summary is stored first, so the planner checks its true size. A small one is broadcast and
+    the rows are not shuffled at all; beyond that, adaptive execution splits hot groups of the join.
+    """
+    return rows.join(materialize(summary), list(on))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in executor memory, spilling to disk, for as long as passes over it last.
