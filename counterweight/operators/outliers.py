@@ -2,37 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import (
-    array_of,
-    constant,
-    double_sql,
-    names_where,
-    number_sql,
-    quoted,
+from counterweight.functions.columns import array_of, constant, double_sql, names_where, quoted
+from counterweight.operators.quantiles import (
+    exact_quantiles,
+    observed_quantile,
+    ranked_values,
+    sketched_quantiles,
 )
-from counterweight.operators.quantiles import observed_quantile, ranked_values, value_counts
 from counterweight.workspace import join_summary
 
 FENCE_REACH = 1.5
 QUARTILES = (0.25, 0.75)
 
-# Up to this many distinct values, quartiles are read off the collected value counts in one job.
-MAX_COLLECTED_VALUES = 100_000
-
-# Sketches are merged many times over, so they are kept finer than the error that is promised.
-SKETCH_MARGIN = 5
-
 Number = TypeVar("Number", float, Column)
 
 
@@ -92,7 +80,7 @@ def joint_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0)
         sketched = sketched_quartiles(df, columns, rank_error).where("n_values > 0")
         found = {row.feature: (row.q1, row.q3) for row in sketched.collect()}
     else:
-        found = _exact_quartiles(df, columns)
+        found = exact_quantiles(df, columns, QUARTILES)
     return [Fence(name, *found[name]) for name in columns if name in found]
 
 
@@ -138,26 +126,16 @@ def fence_trace(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
 
 
 def sketched_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    """``(feature, n_values, q1, q3)`` for every column, from one scan with fixed-size sketches."""
-    accuracy = math.ceil(SKETCH_MARGIN / rank_error)
-    summaries = []
-    for name in columns:
-        value = number_sql(name)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.expr(f"count({value}) AS n_values"),
-                F.expr(f"percentile_approx({value}, array{QUARTILES}, {accuracy}) AS quartiles"),
-            )
-        )
-    sketched = df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-    return sketched.selectExpr("feature", "n_values", "quartiles[0] AS q1", "quartiles[1] AS q3")
+    """``(feature, n_values, q1, q3)`` for every column, within ``rank_error`` of their ranks."""
+    sketched = sketched_quantiles(df, columns, QUARTILES, rank_error)
+    return sketched.selectExpr("feature", "n_values", "quantiles[0] AS q1", "quantiles[1] AS q3")
 
 
 def group_fences(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Exact quartiles and fences per group and feature, and how many values lie outside them."""
     ranked = ranked_values(df, columns, [group]).withColumn("series", F.struct(group, "feature"))
-    fences = with_fences(ranked.groupBy("series").agg(*_observed_quartiles()))
+    q1, q3 = map(observed_quantile, QUARTILES)
+    fences = with_fences(ranked.groupBy("series").agg(q1.alias("q1"), q3.alias("q3")))
     is_outside = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     figures = ["q1", "q3", "lower_fence", "upper_fence"]
     return (
@@ -169,27 +147,3 @@ def group_fences(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame
 
 def _inside_sql(fences: Sequence[Fence]) -> str:
     return " AND ".join(fence.inside_sql() for fence in fences) or "true"
-
-
-def _observed_quartiles() -> list[Column]:
-    lower, upper = QUARTILES
-    return [observed_quantile(lower).alias("q1"), observed_quantile(upper).alias("q3")]
-
-
-def _exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    counts = value_counts(df, columns).limit(MAX_COLLECTED_VALUES + 1).toArrow()
-    if counts.num_rows > MAX_COLLECTED_VALUES:
-        quartiles = ranked_values(df, columns).groupBy("feature").agg(*_observed_quartiles())
-        return {row.feature: (row.q1, row.q3) for row in quartiles.collect()}
-    return {
-        name: _quartiles_of_counts(counts.filter(pc.equal(counts["feature"], name)))
-        for name in counts["feature"].unique().to_pylist()
-    }
-
-
-def _quartiles_of_counts(counts: pa.Table) -> tuple[float, float]:
-    ordered = counts.sort_by("value")
-    through = np.cumsum(ordered["n"].to_numpy())
-    places = np.searchsorted(through, np.ceil(np.multiply(QUARTILES, through[-1])))
-    q1, q3 = ordered["value"].take(places).to_pylist()
-    return q1, q3

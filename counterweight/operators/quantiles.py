@@ -1,4 +1,4 @@
-"""Exact quantiles of numeric columns, whole or per group.
+"""Quantiles of numeric columns, whole or per group, exact or sketched.
 
 Spark's exact ``percentile`` keeps all distinct values of a group in one buffer. Here equal values
 are counted first, which also disposes of heaps and hot values, and the counts are ranked across
@@ -7,14 +7,27 @@ tasks. A quantile is then an ordinary aggregate over the ranked counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import array_of, quoted, text_at
+from counterweight.functions.columns import array_of, double_sql, number_sql, quoted, text_at
 from counterweight.operators.ordering import running_totals
 
+# Up to this many distinct values, quantiles are read off the collected value counts in one job.
+MAX_COLLECTED_VALUES = 100_000
+
+# With more, only the values within about this share of the rows around a quantile are told apart.
+BRACKET = 0.0005
+
+# Sketches are merged many times over, so they are kept finer than the error that is promised.
+SKETCH_MARGIN = 5
+
+Quantiles = dict[str, list[float]]
+
 
 def numeric_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """One row ``(*groups, feature, value)`` for every cell that is neither null nor NaN."""
@@ -45,6 +58,72 @@ def interpolated_quantile(share: float) -> Column:
     return below + (above - below) * F.max(place - F.floor(place))
 
 
+def sketched_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """``(feature, n_values, quantiles)`` per column, from one scan with sketches of bounded size.
+
+    Each quantile is an observed value whose rank is off by at most ``rank_error`` of the values.
+    """
+    wanted, accuracy = ", ".join(map(double_sql, shares)), math.ceil(SKETCH_MARGIN / rank_error)
+    summaries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.expr(f"count({value}) AS n_values"),
+            F.expr(f"percentile_approx({value}, array({wanted}), {accuracy}) AS quantiles"),
+        )
+        for name, value in zip(columns, map(number_sql, columns), strict=True)
+    ]
+    return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> Quantiles:
+    """The :func:`observed_quantile` at each of the rising shares, per column that has values.
+
+    Discrete answers take one scan. Continuous ones are narrowed down with a sketch, and only if too
+    many values are still left are those ranked across tasks.
+    """
+    found = _from_collected_counts(df, columns, shares)
+    if found is None:
+        df = _narrowed(df, columns, shares)
+        found = _from_collected_counts(df, columns, shares)
+    if found is None:
+        quantiles = F.array(*map(observed_quantile, shares))
+        found = dict(ranked_values(df, columns).groupBy("feature").agg(quantiles).collect())
+    return found
+
+
+def _from_collected_counts(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> Quantiles | None:
+    counts = value_counts(df, columns).limit(MAX_COLLECTED_VALUES + 1).toArrow()
+    if counts.num_rows > MAX_COLLECTED_VALUES:
+        return None
+    found = {}
+    for name, ordered in counts.sort_by("value").to_pandas().groupby("feature"):
+        through = ordered["n"].cumsum().to_numpy()
+        places = through.searchsorted(np.ceil(np.multiply(shares, through[-1])))
+        found[name] = ordered["value"].iloc[places].tolist()
+    return found
+
+
+def _narrowed(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """The columns with every value moved into a narrow bracket around one of the quantiles.
+
+    Values inside a bracket stay and none overtakes another, so the quantiles remain the same.
+    """
+    ends = np.add.outer(shares, [-BRACKET, BRACKET]).clip(0, 1).ravel()
+    narrowed = []
+    for name, _, edges in sketched_quantiles(df, columns, ends, BRACKET).collect():
+        value = moved = number_sql(name)
+        for place, (low, high) in enumerate(np.reshape(edges or [], (-1, 2))):
+            low, high = double_sql(low), double_sql(high)
+            below = moved if place else low
+            moved = f"if({value} < {low}, {below}, if({value} > {high}, {high}, {value}))"
+        narrowed.append(f"{moved} AS {quoted(name)}")
+    return df.selectExpr(*narrowed)
+
+
 def _value_of_rank(rank: Column) -> Column:
     return F.min(F.when(F.col("n_through") >= rank, F.col("value")))
 

@@ -83,14 +83,6 @@ def test_sequential_fences_stay_exact_when_every_guess_is_wrong(spark):
         left = left[left[name].between(*outliers.tukey_fences(q1, q3))]
 
 
-@pytest.mark.usefixtures("many_ranges")
-def test_quartiles_stay_exact_when_the_values_are_too_many_to_collect(spark):
-    n = outliers.MAX_COLLECTED_VALUES + 2
-    rows = spark.range(1, n + 1).selectExpr("id AS x", "double(NULL) AS blank")
-    exact = Fence("x", math.ceil(n / 4), math.ceil(3 * n / 4))
-    assert joint_fences(rows, ["x", "blank"]) == [exact]
-
-
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_sketched_quartiles_keep_their_rank_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

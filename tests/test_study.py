@@ -1,5 +1,7 @@
 """The whole study, from the library and from the command line."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -94,3 +96,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys
         (report,) = (tmp_path / "reports" / f"model_name={row.model_name}").glob("*.txt")
         lines = report.read_text().splitlines()
         assert (len(lines), lines[-2:]) == (36, [f"Accuracy: {row.accuracy}", f"AUC: {row.auc}"])
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in jobs() if f"| `{name}` |" not in text] == []
