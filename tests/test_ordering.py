@@ -43,6 +43,7 @@ def test_row_numbers_equal_a_window(skewed):
 @pytest.mark.usefixtures("many_ranges")
 def test_a_hot_group_is_shared_between_tasks(spark, skewed):
     stored = running_totals(skewed, ["team"], ["at"], ["n"]).inputFiles()
-    sizes = [spark.read.parquet(path).count() for path in stored]
-    assert sum(sizes) >= 4000
+    files = [spark.read.parquet(path) for path in stored]
+    sizes = [rows.count() for rows in files if "at" in rows.columns]
+    assert sum(sizes) == 4000
     assert max(sizes) < 1000
