@@ -23,10 +23,11 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, uri)
-        if not self.folder.holds(MARKER):
-            if self.folder.names():
-                raise FileExistsError(f"{uri} holds other files; name a new or empty folder")
+        entries = self.folder.names()
+        if not entries:
             self.folder.mark(MARKER)
+        elif MARKER not in entries:
+            raise FileExistsError(f"{uri} holds other files; name a new or empty folder")
 
     @classmethod
     def of_job(
