@@ -34,6 +34,13 @@ def running_totals(
     stored = materialize(df)
     if stored.count() <= ROWS_PER_WINDOW:
         return _totals_by_window(stored, groups, order, counts)
+    return totals_across_ranges(stored, groups, order, counts)
+
+
+def totals_across_ranges(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """The same as ``running_totals``, for a table that is expected to be large."""
 
     def count_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = dict.fromkeys(counts, 0)
@@ -45,8 +52,8 @@ def running_totals(
             yield batch
 
     added = [StructField(f"{name}_in_range", LongType()) for name in counts]
-    ranges = _in_ranges(stored, groups, order)
-    counted = ranges.mapInArrow(count_through, StructType([*stored.schema, *added]))
+    ranges = _in_ranges(df, groups, order)
+    counted = ranges.mapInArrow(count_through, StructType([*df.schema, *added]))
     totals = [f"{name}_{end}" for name in counts for end in ("through", "total")]
     carried = _carry_over(counted, groups, {name: name for name in counts})
     return carried.select(*df.columns, *totals)
