@@ -1,12 +1,95 @@
-"""The corpus operators as jobs over a data folder, each with its production settings."""
+"""The corpus operators as jobs over a data folder, each with its production settings.
+
+The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+toxic) and ``pages`` (page_id, url, html).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterweight.llm.exact_dedup import find_exact_copies, normalised
+from counterweight.llm.html_extraction import extract_main_text
+from counterweight.llm.language_id import LanguageIdentifier
+from counterweight.llm.licences import scan_licences
+from counterweight.llm.mixing import Level, Mixture, word_count
+from counterweight.llm.packing import pack_pieces
 from counterweight.llm.repeated_spans import remove_repeated_spans
+from counterweight.llm.simhash import find_near_duplicates
+from counterweight.llm.spot_matching import find_similar_documents
+from counterweight.llm.tokenization import tokenize_into_pieces
+from counterweight.llm.toxicity import REJECT_FROM, ToxicityModel
 from counterweight.sources.tables import read_table
+from counterweight.workspace import materialize
+
+SEQUENCE_LENGTH = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+# The training mixture: the domain that each source is filed under, and the target weights.
+DOMAIN_SOURCES = {
+    "web": [f"src{number}" for number in range(0, 12)],
+    "books": [f"src{number}" for number in range(12, 17)],
+    "manuals": [f"src{number}" for number in range(17, 20)],
+}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.27, "manuals": 0.18}
+LANGUAGE_WEIGHTS = {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.18}
+UNLISTED_WEIGHT = 0.05
+CORPUS_SHARE = 0.9
+MAX_EPOCHS = 2
+
+
+def held_out() -> Column:
+    """Marks the quarter of the documents that no model may learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels give for these documents, without the held-out ones."""
+    return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def domain() -> Column:
+    """The domain of a document's source; null if that is not listed."""
+    cases = [F.when(F.col("source").isin(of), name) for name, of in DOMAIN_SOURCES.items()]
+    return F.coalesce(*cases)
+
+
+def training_mixture() -> Mixture:
+    """Weights by domain, then by language, and equal ones for the sources below those."""
+    levels = [
+        Level(domain(), DOMAIN_WEIGHTS, UNLISTED_WEIGHT),
+        Level("lang", LANGUAGE_WEIGHTS, UNLISTED_WEIGHT),
+        Level("source"),
+    ]
+    return Mixture(levels, corpus_share=CORPUS_SHARE, max_epochs=MAX_EPOCHS)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_into_pieces(docs, file, SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that has not seen the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = LanguageIdentifier.fit(docs.where(~held_out())).identify(docs)
+    return found.select("doc_id", held_out(), F.col("language").alias("lang_pred"), "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, its number of characters, and the path where it was found."""
+    found = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return found.select("page_id", "url", "text", n_chars, "path")
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +102,48 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: which of its copies stays, their number, and a digest of their text."""
+    digest = F.sha2(normalised("text"), 256).alias("text_sha256")
+    return find_exact_copies(read_table(spark, data_dir, "documents"), digest)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenized and packed into sequences of 2,048 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether a filter would reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score().alias("score")
+    predicted = (F.col("score") >= REJECT_FROM).cast("int")
+    return docs.select("doc_id", held_out(), score).withColumn("predicted", predicted)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mixture: a row for each document and epoch in which it is drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "lang", "source", word_count().alias("n_tokens")))
+    drawn = replace(training_mixture(), tokens=F.col("n_tokens")).draw(sized, "epoch")
+    return drawn.select("doc_id", domain().alias("domain"), "lang", "source", "epoch", "n_tokens")
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence that its whole text is, and those that its lines name."""
+    found = scan_licences(read_table(spark, data_dir, "documents"))
+    return found.withColumn("notices", F.array_join("notices", ","))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash of 4-word shingles, and its group at a distance of 4 bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = find_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of documents whose spot signatures are at least 80% alike."""
+    return find_similar_documents(read_table(spark, data_dir, "documents"), threshold=0.8)
