@@ -41,6 +41,15 @@ UNLISTED_WEIGHT = 0.05
 CORPUS_SHARE = 0.9
 MAX_EPOCHS = 2
 
+# What `exact_copies` returns, stated in DuckDB's SQL so that tests can compare the two.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(plain) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS plain
+      FROM documents)
+WINDOW copies AS (PARTITION BY plain)
+"""
+
 
 def held_out() -> Column:
     """Marks the quarter of the documents that no model may learn from."""
