@@ -11,7 +11,8 @@ from counterweight.llm.texts import unused_name
 from counterweight.workspace import materialize
 
 SALTS = 1024
-MAX_BROADCAST_BYTES = 8 << 20
+# The most that a table may hold, written out as JSON, to be sent to every executor.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def _salt(spread_by: Column | str) -> Column:
@@ -47,6 +48,15 @@ def salted_join(
     return salted.join(per_salt, [*keys, salt], how).drop(salt)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, stored, and marked for broadcast if it is measured to be small.
+
+    Joining texts to it by a unique key then leaves them where they are. A larger one shuffles them.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
 def look_up(
     rows: DataFrame, key: Column, table: DataFrame, output: str, spread_by: Column | str
 ) -> DataFrame:
@@ -57,7 +67,11 @@ def look_up(
     """
     name = unused_name(rows, "_key")
     keyed, stored = rows.withColumn(name, key), materialize(table.toDF(name, output))
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if _is_small(stored):
         return keyed.join(F.broadcast(stored), name, "left").drop(name)
     return salted_join(keyed, stored, [name], spread_by, "left").drop(name)
+
+
+def _is_small(stored: DataFrame) -> bool:
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
