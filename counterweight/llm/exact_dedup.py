@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.randomness import DEFAULT_SEED
 from counterweight.llm.arrays import byte_strings, enumerate_parts, flat_bytes, slices_of_size
-from counterweight.llm.hot_keys import with_group_values
+from counterweight.llm.hot_keys import broadcast_if_small, with_group_values
 from counterweight.llm.texts import WHITE_SPACE, text_bytes, text_or_empty, unused_name
 from counterweight.workspace import materialize
 
@@ -92,7 +92,7 @@ def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     groups = _groups(docs, chunk_bytes)
     keeps, repeated = F.struct(*_ROW) == F.col("keeper"), F.col("n_rows") > 1
-    single = joined(materialize(groups.where(~keeps | repeated).select(*_ROW)), "left_anti")
+    single = joined(broadcast_if_small(groups.where(~keeps | repeated).select(*_ROW)), "left_anti")
     repeated_keepers = groups.where(keeps & repeated).select(*_ROW)
     if repeated_keepers.isEmpty():
         return single

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from counterweight.functions.columns import constant
 from counterweight.llm.arrays import enumerate_parts
 from counterweight.llm.components import LINK_COLUMNS, contracted, spanning_stars, with_components
-from counterweight.llm.hot_keys import with_group_values
+from counterweight.llm.hot_keys import broadcast_if_small, with_group_values
 from counterweight.llm.texts import text_bytes
 from counterweight.workspace import materialize
 
@@ -114,7 +114,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that have their group's smallest id, or no id."""
     groups = find_near_duplicates(docs, shingle_words, max_distance)
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id"))
+    dropped = broadcast_if_small(groups.where("doc_id <> component_id").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
