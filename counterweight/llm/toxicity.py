@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,29 @@ MIN_EVIDENCE = 10
 STEM_BYTES = (4, 5, 6, 7)
 
 
+class Curve(NamedTuple):
+    """A logistic curve, and the share of ordinary documents' windows that are hits by chance."""
+
+    weights: np.ndarray
+    chance_rate: float
+
+    def features(self, hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+        """A constant and, if there is a hit, how many there are and how many chance would give."""
+        sizes = [np.log2(np.maximum(hits, 1)), (hits > 0) * np.log2(1 + self.chance_rate * n_windows)]
+        return np.stack([np.ones(len(hits)), hits > 0, *sizes], axis=1)
+
+    def probability(self, hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+        """The probability that texts with so many hits among so many windows are toxic."""
+        return np.exp(-np.logaddexp(0, -(self.features(hits, n_windows) @ self.weights)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, a pair of ``THRESHOLDS`` for a hit, and the weights of the calibration."""
+    """Two dictionaries, a pair of ``THRESHOLDS`` for a hit, and the curve from hits to scores."""
 
     dictionaries: tuple[bytes, bytes] | None
     thresholds: tuple[int, int] = THRESHOLDS[0]
-    weights: tuple[float, ...] = ()
+    curve: Curve | None = None
 
     @classmethod
     def fit(
@@ -84,14 +101,15 @@ class ToxicityModel:
         """The probability that a text is toxic. Null and empty texts score as any without a hit."""
         if self.dictionaries is None:
             return F.lit(0.0)
+        dictionaries, chosen, curve = self.dictionaries, THRESHOLDS.index(self.thresholds), self.curve
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            counter, chosen = HitCounter(*self.dictionaries), THRESHOLDS.index(self.thresholds)
+            counter = HitCounter(*dictionaries)
             for texts in batches:
                 counted = (counter.count(each.as_py()) for each in texts)
                 sizes = np.array([(hits[chosen], n) for hits, n in counted]).reshape(-1, 2)
-                yield pa.array(_probability(_features(*_steps(sizes).T), np.array(self.weights)))
+                yield pa.array(curve.probability(*sizes.T))
 
         return toxicity(text_bytes(text))
 
@@ -162,7 +180,7 @@ def _toxic_windows(counts: DataFrame) -> list[Row]:
 
 
 def _hit_table(labelled: DataFrame, dictionaries: Sequence[tuple[bytes, bytes]]) -> np.ndarray:
-    """Documents per pair of thresholds, step of hits, step of windows and class: a bounded table."""
+    """Documents per pair of thresholds, rounded hits and windows, and class: a bounded table."""
     names = ["thresholds", "hits", "windows", "toxic"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +191,8 @@ def _hit_table(labelled: DataFrame, dictionaries: Sequence[tuple[bytes, bytes]])
             for row, (text, fold, toxic) in enumerate(zip(*batch.columns, strict=True)):
                 cells[1, row], cells[2, row] = counters[fold.as_py()].count(text.as_py())
                 cells[3, row] = toxic.as_py()
-            cells[1:3] = _steps(cells[1:3])
+            # Counts keep eight steps per doubling.
+            cells[1:3] = np.rint(2 ** (np.rint(8 * np.log2(1 + cells[1:3])) / 8)) - 1
             yield pa.record_batch(list(cells.reshape(4, -1)), names)
 
     columns = ", ".join(f"{name} long" for name in names)
@@ -181,36 +200,24 @@ def _hit_table(labelled: DataFrame, dictionaries: Sequence[tuple[bytes, bytes]])
     return np.array(sorted(judged.groupBy(*names).count().collect()))
 
 
-def _calibrate(table: np.ndarray) -> tuple[tuple[int, int], tuple[float, ...]]:
-    """Fit a logistic curve per pair of thresholds, and choose the pair with the lowest loss."""
-    fits = []
-    for number, thresholds in enumerate(THRESHOLDS):
-        _, hits, n_windows, toxic, counts = table[table[:, 0] == number].T
-        features = _features(hits, n_windows)
-        # A slight penalty keeps the weights finite when the hits separate the classes perfectly.
-        weights, penalty = np.zeros(features.shape[1]), 0.1 * np.eye(features.shape[1])
-        for _ in range(40):
-            fitted = _probability(features, weights)
-            slope = features.T @ (counts * (fitted - toxic)) + penalty @ weights
-            curvature = features.T * (counts * fitted * (1 - fitted)) @ features + penalty
-            step = np.linalg.solve(curvature, slope)
-            weights -= step / max(1, np.abs(step).max())
-        loss = counts @ np.logaddexp(0, (1 - 2 * toxic) * (features @ weights))
-        fits.append((loss, thresholds, tuple(weights.tolist())))
-    return min(fits)[1:]
-
-
-def _steps(counts: np.ndarray) -> np.ndarray:
-    """Counts on a scale with four steps per doubling: 0 for none, 4 for one."""
-    return np.rint(4 * np.log2(1 + counts))
-
-
-def _features(hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    """From steps: a constant, and if there is a hit, how many and among how many windows."""
-    any_hit = hits > 0
-    doublings = [any_hit * (hits - 4) / 4, any_hit * (n_windows - _steps(np.array(256))) / 16]
-    return np.stack([np.ones(len(hits)), any_hit, *doublings], axis=1)
-
-
-def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(features @ weights)))
+def _calibrate(table: np.ndarray) -> tuple[tuple[int, int], Curve]:
+    """Fit a curve per pair of thresholds, and choose the first pair with the lowest loss."""
+    fits = [_fit_curve(*table[table[:, 0] == number, 1:].T) for number in range(len(THRESHOLDS))]
+    best = int(np.argmin([loss for loss, _ in fits]))
+    return THRESHOLDS[best], fits[best][1]
+
+
+def _fit_curve(
+    hits: np.ndarray, n_windows: np.ndarray, toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, Curve]:
+    ordinary = counts * (1.0 - toxic)
+    curve = Curve(np.zeros(4), float(ordinary @ hits / max(ordinary @ n_windows, 1)))
+    # A slight penalty keeps the weights finite when the hits separate the classes perfectly.
+    features, penalty = curve.features(hits, n_windows), 0.1 * np.eye(4)
+    for _ in range(40):
+        fitted = curve.probability(hits, n_windows)
+        slope = features.T @ (counts * (fitted - toxic)) + penalty @ curve.weights
+        curvature = features.T * (counts * fitted * (1 - fitted)) @ features + penalty
+        step = np.linalg.solve(curvature, slope)
+        curve = curve._replace(weights=curve.weights - step / max(1, np.abs(step).max()))
+    return counts @ np.logaddexp(0, (1 - 2 * toxic) * (features @ curve.weights)), curve
