@@ -25,6 +25,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the table's own."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def double_sql(value: float) -> str:
     """A number as SQL text that reads back as exactly the same double."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
@@ -111,6 +119,12 @@ def look_up_sql(name: str, table: Mapping[str, float], default: float) -> str:
     return compiled_apart(found)
 
 
+def unlisted_sql(name: str, texts: Iterable[str]) -> str:
+    """The SQL condition that a column holds a text that is not among the given ones."""
+    listed = ", ".join(map(text_sql, texts))
+    return f"({quoted(name)} NOT IN ({listed}))" if listed else f"({quoted(name)} IS NOT NULL)"
+
+
 def min_max_sql(name: str, low: float, high: float) -> str:
     """SQL that maps ``low`` to 0 and ``high`` to 1 without clipping, or all to 0.5 if they agree.
 

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import array_of, constant, is_complete, quoted
 from counterweight.layout import Layout
+from counterweight.operators.lookups import FOUND, look_up_answers
 from counterweight.operators.outliers import Fence, inside, sequential_fences
 from counterweight.workspace import collect_settings, materialize
 
-# Per column, the new text that each old one is replaced by.
-RecodeRules = Mapping[str, Mapping[str, str]]
+# Per column, the new text that each old one is replaced by; or a table of column, old and new text.
+RecodeRules = Mapping[str, Mapping[str, str]] | DataFrame
+
+# Rules up to this number and size are compiled into the query. Others are applied by a join.
+INLINE_RULES = 1_000
+INLINE_RULE_BYTES = 10_000
 
 UNIT_SEPARATOR = "\x1f"
 
@@ -26,21 +31,45 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 def rules_from_table(rules: DataFrame) -> RecodeRules:
     """Recode rules from a table with columns ``column_name``, ``old_value`` and ``new_value``."""
-    by_column: dict[str, dict[str, str]] = {}
     listed = rules.select("column_name", "old_value", "new_value")
-    for column, old, new in sorted(collect_settings(listed, "recode rules")):
+    rows = collect_settings(listed, INLINE_RULES, INLINE_RULE_BYTES)
+    if rows is None:
+        return listed
+    by_column: dict[str, dict[str, str]] = {}
+    for column, old, new in sorted(rows):
         by_column.setdefault(column, {})[old] = new
     return by_column
 
 
+def ruled_columns(df: DataFrame, rules: RecodeRules) -> list[str]:
+    """The table's text columns for which there is a rule."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    if isinstance(rules, DataFrame):
+        named = rules.select("column_name").where(F.col("column_name").isin(texts)).distinct()
+        rules = {name: {} for (name,) in named.collect()}
+    return [name for name in texts if name in rules]
+
+
 def recode(df: DataFrame, rules: RecodeRules) -> DataFrame:
     """Replace texts that a rule names exactly. Each is replaced once, so rules never chain."""
-    return df.withColumns(
-        {
-            name: F.coalesce(constant(dict(replacements), "map<string, string>")[df[name]], name)
-            for name, replacements in rules.items()
-        }
-    )
+    columns = ruled_columns(df, rules)
+    if not isinstance(rules, DataFrame) or not columns:
+        new = {name: constant(dict(rules[name]), "map<string, string>") for name in columns}
+        return df.withColumns({name: F.coalesce(new[name][df[name]], name) for name in columns})
+    if df.isStreaming:
+        return _recode_stream(df, rules, columns)
+    found = look_up_answers(df, {name: f"{quoted(name)} IS NOT NULL" for name in columns}, rules)
+    recoded = found.withColumns({name: F.coalesce(found[FOUND][name], name) for name in columns})
+    return recoded.drop(FOUND)
+
+
+def _recode_stream(stream: DataFrame, rules: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stream cannot regroup cells without keeping state, so each column has its own join."""
+    for name in columns:
+        own = rules.where(F.col("column_name") == name).drop("column_name").toDF("_old", "_new")
+        joined = stream.join(own, F.col(name) == F.col("_old"), "left")
+        stream = joined.withColumn(name, F.coalesce("_new", name)).drop("_old", "_new")
+    return stream
 
 
 def pack_answers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,13 +93,22 @@ def unpack_answers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split.selectExpr("* EXCEPT (_joined, _apart, _answers)", *restored)
 
 
-def merge_duplicates(df: DataFrame, layout: Layout) -> DataFrame:
-    """One row per combination of target and features, with the lowest key and ``n_merged``."""
-    key = layout.key
-    packed = pack_answers(df.select(key, *layout.modelled), layout.categorical)
+def merge_duplicates(df: DataFrame, layout: Layout, usable: Column | None = None) -> DataFrame:
+    """One row per combination of target and features, with the lowest key and ``n_merged``.
+
+    With ``usable``, the other rows are only counted: they merge into one blank row per class, and
+    ``_usable`` tells the two kinds apart.
+    """
+    key, flags = layout.key, [] if usable is None else [usable.alias("_usable")]
+    rows = df.select(key, *layout.modelled, *flags)
+    packed = pack_answers(rows, layout.categorical)
+    if flags:
+        kept = dict.fromkeys([*layout.numeric, "_joined", "_apart"], F.col("_usable"))
+        kept[layout.target] = F.col("_usable") | layout.has_class()
+        packed = packed.withColumns({name: F.when(kept[name], packed[name]) for name in kept})
     same = packed.groupBy(*[name for name in packed.columns if name != key])
     merged = same.agg(F.min(key).alias(key), F.count("*").alias("n_merged"))
-    return unpack_answers(merged, layout.categorical).select(key, *layout.modelled, "n_merged")
+    return unpack_answers(merged, layout.categorical).select(*rows.columns, "n_merged")
 
 
 def distinct_rows(df: DataFrame, layout: Layout, rules: RecodeRules) -> DataFrame:
@@ -83,10 +121,14 @@ def distinct_rows(df: DataFrame, layout: Layout, rules: RecodeRules) -> DataFram
 
 @dataclass(frozen=True)
 class Cleaning:
-    """A cleaned table with what led to it: the source, its stored distinct rows and the fences."""
+    """A cleaned table with what led to it: the source, its stored distinct rows and the fences.
+
+    ``tally`` holds the source's target, whether a row is ``_usable``, and its count ``n_merged``.
+    """
 
     layout: Layout
     source: DataFrame
+    tally: DataFrame
     distinct: DataFrame
     fences: Sequence[Fence]
 
@@ -98,17 +140,17 @@ class Cleaning:
     def stage_counts(self) -> DataFrame:
         """Rows, columns besides the key, and class members after each of the four stages."""
         n_read, n_kept = len(self.source.columns) - 1, len(self.layout.modelled)
+        n_merged, one = F.col("n_merged"), F.lit(1)
         early = F.array(
-            self._stage(1, "read", n_read, F.lit(True)),
-            self._stage(2, "complete", n_read, F.col("_passes")),
+            self._stage(1, "read", n_read, n_merged),
+            self._stage(2, "complete", n_read, F.when(F.col("_usable"), n_merged)),
         )
         late = F.array(
-            self._stage(3, "distinct", n_kept, F.lit(True)),
-            self._stage(4, "inliers", n_kept, F.col("_passes")),
+            self._stage(3, "distinct", n_kept, one),
+            self._stage(4, "inliers", n_kept, F.when(F.col("_passes"), one)),
         )
-        source = self.source.withColumn("_passes", is_complete(self.source))
         distinct = self.distinct.withColumn("_passes", inside(self.fences))
-        stages = source.agg(early.alias("stages")).union(distinct.agg(late.alias("stages")))
+        stages = self.tally.agg(early.alias("stages")).union(distinct.agg(late.alias("stages")))
         return stages.select(F.inline("stages"))
 
     def losses(self, groups: Mapping[str, Column]) -> DataFrame:
@@ -132,14 +174,17 @@ class Cleaning:
             )
         )
 
-    def _stage(self, number: int, name: str, n_columns: int, passes: Column) -> Column:
+    def _stage(self, number: int, name: str, n_columns: int, n_rows: Column) -> Column:
+        def total(counted: Column) -> Column:
+            return F.coalesce(F.sum(F.when(counted, n_rows)), F.lit(0))
+
         return F.struct(
             F.lit(number).alias("stage_no"),
             F.lit(name).alias("stage"),
-            F.count_if(passes).alias("n_rows"),
+            total(F.lit(True)).alias("n_rows"),
             F.lit(n_columns).alias("n_columns"),
-            F.count_if(passes & self.layout.is_positive()).alias("n_yes"),
-            F.count_if(passes & self.layout.is_negative()).alias("n_no"),
+            total(self.layout.is_positive()).alias("n_yes"),
+            total(self.layout.is_negative()).alias("n_no"),
         )
 
 
@@ -150,14 +195,24 @@ def clean(
     *,
     keep: Sequence[str] | None = None,
     rank_error: float = 0.0,
+    tally: bool = False,
 ) -> Cleaning:
     """Store the distinct rows once and fit the outlier fences on them, column by column.
 
     ``keep`` names the columns that the caller needs besides the numeric features; by default
-    these are the key, the target and the categorical features.
+    these are the key, the target and the categorical features. With ``tally``, the same pass also
+    counts the incomplete rows, so that the stage counts need not read the source again.
     """
     if keep is None:
         keep = (layout.key, layout.target, *layout.categorical)
-    distinct = materialize(distinct_rows(df, layout, rules).select(*keep, *layout.numeric))
+    columns = [*keep, *layout.numeric]
+    if tally:
+        merged = merge_duplicates(recode(df, rules), layout, usable=is_complete(df))
+        needed = dict.fromkeys([*columns, layout.target, "_usable", "n_merged"])
+        counted = materialize(merged.select(*needed))
+        distinct = counted.where("_usable").select(*columns)
+    else:
+        counted = df.withColumns({"_usable": is_complete(df), "n_merged": F.lit(1)})
+        distinct = materialize(distinct_rows(df, layout, rules).select(*columns))
     fences = sequential_fences(distinct.select(*layout.numeric), layout.numeric, rank_error)
-    return Cleaning(layout, df, distinct, fences)
+    return Cleaning(layout, df, counted, distinct, fences)

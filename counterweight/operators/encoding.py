@@ -14,26 +14,24 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import (
     array_of,
+    compiled_apart,
     constant,
     look_up_sql,
     min_max_sql,
     number_sql,
     quoted,
+    text_sql,
+    unlisted_sql,
 )
 from counterweight.layout import Layout
 from counterweight.operators.frequencies import answer_counts
+from counterweight.operators.lookups import FOUND, look_up_answers
 from counterweight.operators.ordering import row_numbers
 from counterweight.sources.outputs import OutputFolder
-from counterweight.workspace import (
-    collect_if_small,
-    collect_settings,
-    materialize,
-    run_together,
-    small_table,
-)
+from counterweight.workspace import collect_if_small, materialize, run_together, small_table
 
 # Per feature, at most this many answers and characters are compiled into the query. Free text can
-# make a vocabulary as large as the table, so all further answers are looked up by a join.
+# make a vocabulary as large as the table, so all further answers are looked up by one join.
 INLINE_ANSWERS = 128
 INLINE_CHARACTERS = 20_000
 
@@ -96,34 +94,27 @@ class Vocabularies:
 
         A null or unseen answer gets the size of its vocabulary.
         """
-        indexes = []
+        indexes, rare = [], {}
         for name, size in self.sizes.items():
             index = look_up_sql(name, self.inline[name], size)
             if len(self.inline[name]) < size:
-                df = self._join_rare_answers(df, name)
-                index = f"coalesce({quoted(f'_rare_{name}')}, {index})"
+                rare[name] = unlisted_sql(name, self.inline[name])
+                index = f"coalesce({compiled_apart(f'{FOUND}[{text_sql(name)}]')}, {index})"
             indexes.append(index)
+        if rare:
+            df = look_up_answers(df, rare, self.table.select("feature", "answer", "answer_index"))
         return df, indexes
 
+    def answer_lists(self) -> DataFrame:
+        """Per ``feature``, all its ``answers`` in the order of their indexes."""
+        ordered = F.sort_array(F.collect_list(F.struct("answer_index", "answer")))
+        return self.table.groupBy("feature").agg(ordered["answer"].alias("answers"))
+
     def count_unseen(self, indexes: Column) -> Column:
         """How many entries of an index array stand for a null or unseen answer."""
         sizes = constant(list(self.sizes.values()), "array<double>")
         return F.size(F.filter(indexes, lambda index, place: index == sizes[place]))
 
-    def _join_rare_answers(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``_rare_<name>``. Rows that need no lookup are salted, so no answer is a hot key."""
-        answer = F.col(name)
-        inline = constant(list(self.inline[name]), "array<string>")
-        # A lambda ends the generated stage here, which could be too long to compile with the join.
-        settled = answer.isNull() | F.exists(inline, lambda frequent: frequent == answer)
-        salt = F.when(settled, F.spark_partition_id())
-        probe = F.struct(answer.alias("answer"), salt.alias("salt"))
-        rare = self.table.where(F.col("feature") == name).select(
-            F.expr("struct(answer, int(NULL) AS salt) AS _probe"),
-            F.col("answer_index").alias(f"_rare_{name}"),
-        )
-        return df.withColumn("_probe", probe).join(rare, "_probe", "left").drop("_probe")
-
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -156,7 +147,7 @@ class FeatureEncoder:
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> FeatureEncoder:
         """The encoder that :meth:`save` left in a folder."""
         table = spark.read.schema(VOCABULARY_COLUMNS).parquet(f"{folder}/vocabularies")
-        stored = collect_settings(spark.read.parquet(f"{folder}/ranges"), "feature ranges")
+        stored = spark.read.parquet(f"{folder}/ranges").head(len(layout.numeric))
         ranges = {feature: (low, high) for feature, low, high in stored}
         return cls(layout, Vocabularies.from_table(table, layout.categorical), ranges or None)
 

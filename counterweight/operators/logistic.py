@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,12 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.columns import compiled_apart, double_sql
-from counterweight.workspace import collect_settings, small_table
+from counterweight.workspace import small_table
 
 INTERCEPT = "intercept"
 DECISION_THRESHOLD = 0.5
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit that should reach its optimum stopped at its limit of steps instead."""
+
+
+def report_unconverged(what: str) -> None:
+    """Warn that the coefficients of the named fits may not be the optimum."""
+    warnings.warn(f"{what} did not converge within the limit", ConvergenceWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class Penalty:
     """An elastic-net penalty on standardized coefficients, named as in MLlib.
@@ -43,7 +53,7 @@ class LogisticModel:
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel | None:
         """The model that :func:`term_table` laid out, or None if the table is empty."""
-        rows = collect_settings(table, "model terms")
+        rows = table.collect()
         if not rows:
             return None
         first, *rest = sorted(rows, key=lambda row: row.term_no)
@@ -84,7 +94,7 @@ def fit_logistic(
     penalty: Penalty = NO_PENALTY,
     max_iter: int = 200,
 ) -> LogisticModel:
-    """Fit one model on labelled vectors. Both classes must occur."""
+    """Fit one model on labelled vectors of both classes. Warns if ``max_iter`` is too few."""
     estimator = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -99,4 +109,6 @@ def fit_logistic(
             (F.lit(1.0) if weight is None else weight).alias("weight"),
         )
     )
+    if fitted.summary.totalIterations >= max_iter:
+        report_unconverged("the logistic fit")
     return LogisticModel(tuple(names), fitted.coefficients.toArray(), fitted.intercept)

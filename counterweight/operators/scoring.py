@@ -1,13 +1,15 @@
 """Scoring with stored logistic models whose terms carry their own vocabularies and scaling.
 
 A stored model becomes a column expression, so scoring needs no join, no shuffle and no Python
-worker, and works the same on a table and on a stream.
+worker, and works the same on a table and on a stream. Models that are too many or too long to
+compile stay in their table and are joined to the rows' answers, with the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,13 +18,21 @@ from counterweight.functions.columns import (
     array_of,
     constant,
     double_sql,
+    is_complete,
     look_up_sql,
     min_max_sql,
+    number_sql,
+    quoted,
     text_at,
 )
 from counterweight.layout import Layout
 from counterweight.operators.logistic import INTERCEPT, prediction, sigmoid
-from counterweight.workspace import collect_settings
+from counterweight.operators.lookups import salted_join
+from counterweight.workspace import collect_settings, join_summary, materialize
+
+# Up to this many terms in all, of this size each, are compiled into the query.
+INLINE_TERMS = 500
+INLINE_TERM_BYTES = 20_000
 
 
 @dataclass(frozen=True)
@@ -49,33 +59,73 @@ class SavedModel:
         named = ((name, term.coefficient) for name, term in self.terms.items())
         return [(INTERCEPT, self.intercept), *named]
 
-    def contributions(self) -> list[str]:
-        """SQL for what each term adds to the log odds.
+    def values(self) -> list[str]:
+        """SQL for the value that each term's coefficient multiplies.
 
         An answer counts with its place in the term's list, or with the list's length if it is null
         or not listed. Numbers are scaled without clipping.
         """
-        added = []
+        values = []
         for name, term in self.terms.items():
             if name in self.layout.categorical:
                 places = {answer: place for place, answer in enumerate(term.answers)}
-                value = look_up_sql(name, places, default=len(places))
+                values.append(look_up_sql(name, places, default=len(places)))
             else:
-                value = min_max_sql(name, term.scale_min, term.scale_max)
-            added.append(f"{double_sql(term.coefficient)} * {value}")
-        return added
+                values.append(min_max_sql(name, term.scale_min, term.scale_max))
+        return values
+
+    def contributions(self) -> list[str]:
+        """SQL for what each term adds to the log odds."""
+        pairs = zip(self.terms.values(), self.values(), strict=True)
+        return [f"{double_sql(term.coefficient)} * {value}" for term, value in pairs]
 
     def probability(self) -> Column:
         """The probability of the positive class, or null for a row that lacks a numeric feature."""
         return sigmoid(F.expr(" + ".join([double_sql(self.intercept), *self.contributions()])))
 
 
-def models_from_table(terms: DataFrame, layout: Layout) -> dict[str, SavedModel]:
-    """The models of a table with one row per model and term, by name."""
-    by_model: dict[str, dict[str, Row]] = {}
-    for row in sorted(collect_settings(terms, "model terms"), key=lambda row: row.term_id):
-        by_model.setdefault(row.model_name, {})[row.term] = row
-    return {name: _model_of_rows(name, rows, layout) for name, rows in by_model.items()}
+@dataclass(frozen=True)
+class ModelTable:
+    """Models that stay in their table of terms. Iterating fetches them one after another."""
+
+    terms: DataFrame
+    layout: Layout
+
+    def __iter__(self) -> Iterator[SavedModel]:
+        return _models_of_rows(self.terms.orderBy("model_name").toLocalIterator(), self.layout)
+
+    def term_values(self, df: DataFrame, identity: str) -> DataFrame:
+        """``(identity, model_name, term, coefficient, x)`` for every row and term."""
+        layout = self.layout
+        answers = array_of(map(quoted, layout.categorical), "string")
+        numbers = ["NULL"] * len(layout.categorical) + [*map(number_sql, layout.numeric), "1"]
+        cells = df.select(
+            identity,
+            constant([*layout.features, INTERCEPT], "array<string>").alias("term"),
+            answers.alias("answer"),
+            array_of(numbers, "double").alias("number"),
+        ).select(identity, F.inline(F.arrays_zip("term", "answer", "number")))
+        place = F.expr("coalesce(nullif(array_position(answers, answer), 0) - 1, size(answers))")
+        scaled = F.expr("coalesce(try_divide(number - scale_min, scale_max - scale_min), 0.5D)")
+        x = F.when(F.col("term") == INTERCEPT, 1.0).when(F.isnull("number"), place).otherwise(scaled)
+        joined = salted_join(cells, self.terms, ["term"], identity)
+        return joined.select(identity, "model_name", "term", "coefficient", x.alias("x"))
+
+
+Models = Sequence[SavedModel] | ModelTable
+
+
+def models_from_table(terms: DataFrame, layout: Layout) -> Models:
+    """The models of a table with one row per model and term, in the order of their names."""
+    rows = collect_settings(terms, INLINE_TERMS, INLINE_TERM_BYTES)
+    if rows is None:
+        return ModelTable(terms, layout)
+    return list(_models_of_rows(sorted(rows, key=lambda row: row.model_name), layout))
+
+
+def model_named(terms: DataFrame, layout: Layout, name: str) -> SavedModel:
+    """One model of such a table, however many others it holds."""
+    return _model_of_rows(name, terms.where(F.col("model_name") == name).collect(), layout)
 
 
 def probabilities(models: Sequence[SavedModel]) -> Column:
@@ -96,9 +146,49 @@ def per_model(df: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     return scored.drop("probabilities", "_model")
 
 
-def score(df: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
+def score(df: DataFrame, models: Models) -> DataFrame:
     """One row per model and row that has all numeric features, as :func:`per_model` gives it."""
-    return per_model(df.select("*", probabilities(models)), models)
+    if not isinstance(models, ModelTable):
+        return per_model(df.select("*", probabilities(models)), models)
+    usable = df.where(is_complete(df, models.layout.numeric))
+    # The numbers are stored with the rows, so a retried task cannot give out others.
+    rows = materialize(usable.withColumn("_row", F.monotonically_increasing_id()))
+    probability = sigmoid(F.expr("sum(coefficient * x)")).alias("probability")
+    scores = models.term_values(rows, "_row").groupBy("_row", "model_name").agg(probability)
+    return rows.join(scores, "_row").drop("_row").select("*", prediction())
+
+
+def attributions(df: DataFrame, models: Models, layout: Layout) -> DataFrame:
+    """Every feature's Shapley value, in log odds, for each model and row that has all numbers.
+
+    Features are taken to be independent, so the ``attribution`` is the coefficient times how far
+    the row's value lies from the feature's ``mean_value`` over all these rows.
+    """
+    rows, terms = df.where(is_complete(df, layout.numeric)), ["model_name", "term"]
+    if isinstance(models, ModelTable):
+        values = models.term_values(rows, layout.key).where(F.col("term") != INTERCEPT)
+    else:
+        named = [
+            {"model_name": model.name, "term": name, "coefficient": term.coefficient}
+            for model in models
+            for name, term in model.terms.items()
+        ]
+        kind = "array<struct<model_name: string, term: string, coefficient: double>>"
+        every = array_of((value for model in models for value in model.values()), "double")
+        cells = rows.select(layout.key, every.alias("values")).select(
+            layout.key, F.posexplode_outer("values").alias("place", "x")
+        )
+        values = cells.dropna(subset="place").withColumn("of", constant(named, kind)[cells.place])
+        values = values.select(layout.key, "of.*", "x")
+    # The mean of equal values is that value, not what their rounded sum gives.
+    mean = F.expr("if(min(x) = max(x), min(x), avg(x)) AS mean_value")
+    return join_summary(values, values.groupBy(*terms).agg(mean), terms).select(
+        "model_name",
+        layout.key,
+        F.col("term").alias("feature"),
+        "mean_value",
+        F.expr("coefficient * (x - mean_value) AS attribution"),
+    )
 
 
 def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> DataFrame:
@@ -125,7 +215,13 @@ def largest_contributions(df: DataFrame, model: SavedModel, how_many: int) -> Da
     )
 
 
-def _model_of_rows(name: str, rows: dict[str, Row], layout: Layout) -> SavedModel:
+def _models_of_rows(by_name: Iterable[Row], layout: Layout) -> Iterator[SavedModel]:
+    for name, terms in groupby(by_name, lambda row: row.model_name):
+        yield _model_of_rows(name, terms, layout)
+
+
+def _model_of_rows(name: str, listed: Iterable[Row], layout: Layout) -> SavedModel:
+    rows = {row.term: row for row in sorted(listed, key=lambda row: row.term_id)}
     mismatched = {INTERCEPT, *layout.features}.symmetric_difference(rows)
     if mismatched:
         raise ValueError(f"model {name} has missing or unknown terms: {sorted(mismatched)}")

@@ -11,9 +11,10 @@ from counterweight.sources.csv_files import column_types, read_csv, read_csv_tex
 from counterweight.sources.csv_lines import check_headers, check_lines
 from counterweight.sources.keyed_table import KeyedTable
 from counterweight.sources.outputs import OutputFolder, resumable_folder
-from counterweight.workspace import run_together
+from counterweight.workspace import frees_scratch, run_together
 
 
+@frees_scratch
 def survey_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw CSV exports into the typed table ``responses``, one row per non-blank line."""
     output = OutputFolder.of_job(spark, "survey_csv_load", data_dir, output_dir)
@@ -56,7 +57,8 @@ def merge_feed_into_survey(
     what it holds, so repeating a run, finished or stopped, changes nothing.
     """
     tables = Tables(spark, data_dir)
-    stored = KeyedTable(resumable_folder(spark, output_dir) / "responses", KEY)
+    folder = resumable_folder(spark, "merge_feed_into_survey", data_dir, output_dir)
+    stored = KeyedTable(folder / "responses", KEY)
     if not stored.exists():
         store_first_wave(stored, tables.responses)
     merge_messages(stored, tables.feed)

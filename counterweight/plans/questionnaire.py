@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from counterweight.layout import Layout
 from counterweight.operators.cleaning import RecodeRules, drop_incomplete, recode, rules_from_table
-from counterweight.operators.scoring import SavedModel, models_from_table
+from counterweight.operators.scoring import Models, SavedModel, model_named, models_from_table
 from counterweight.sources.csv_lines import restore_files
 from counterweight.sources.tables import read_table
 from counterweight.workspace import scratch_folder
@@ -151,10 +151,15 @@ class Tables:
         return rules_from_table(self.read("recode_rules"))
 
     @cached_property
-    def saved_models(self) -> dict[str, SavedModel]:
-        """The stored models by name. They expect recoded answers."""
+    def saved_models(self) -> Models:
+        """All stored models. They expect recoded answers."""
         return models_from_table(self.read("saved_model_terms"), LAYOUT)
 
+    @cached_property
+    def champion(self) -> SavedModel:
+        """The stored model that is in use."""
+        return model_named(self.read("saved_model_terms"), LAYOUT, CHAMPION)
+
     @cached_property
     def labelled(self) -> DataFrame:
         """The complete, recoded responses of either class, with duplicates and outliers."""

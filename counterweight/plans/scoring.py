@@ -9,11 +9,18 @@ from counterweight.operators.cleaning import recode
 from counterweight.operators.evaluation import CELLS
 from counterweight.operators.revisions import ANSWERED_AT, MESSAGE_ID, latest_per_key
 from counterweight.operators.roc import quality, rank_scores
-from counterweight.operators.scoring import largest_contributions, per_model, probabilities, score
-from counterweight.plans.questionnaire import CHAMPION, KEY, LAYOUT, STATE, Tables
+from counterweight.operators.scoring import (
+    ModelTable,
+    attributions,
+    largest_contributions,
+    per_model,
+    probabilities,
+    score,
+)
+from counterweight.plans.questionnaire import KEY, LAYOUT, STATE, Tables
 from counterweight.plans.reports import report_lines
 from counterweight.sources.outputs import OutputFolder
-from counterweight.workspace import small_table
+from counterweight.workspace import frees_scratch, small_table
 
 TOP_RISKS_PER_STATE = 100
 
@@ -25,8 +32,7 @@ def score_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score every response with each saved model, into the table ``scores``."""
     output = OutputFolder.of_job(spark, "score_responses", data_dir, output_dir)
     tables = Tables(spark, data_dir)
-    models = list(tables.saved_models.values())
-    scored = score(recode(tables.responses, tables.rules), models)
+    scored = score(recode(tables.responses, tables.rules), tables.saved_models)
     return output.write_table(
         "scores", scored.select("model_name", KEY, "probability", "prediction")
     )
@@ -36,7 +42,7 @@ def top_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's 100 highest-risk respondents without the outcome, for preventive care."""
     tables = Tables(spark, data_dir)
     spared = tables.responses.where(LAYOUT.is_negative() & F.col(STATE).isNotNull())
-    scored = score(recode(spared, tables.rules), [tables.saved_models[CHAMPION]])
+    scored = score(recode(spared, tables.rules), [tables.champion])
     # Spark applies a limit on the rank in every task before the shuffle, so no state is hot.
     by_risk = Window.partitionBy(STATE).orderBy(F.round("probability", DECIMALS).desc(), KEY)
     rank = F.row_number().over(by_risk).alias("risk_rank")
@@ -48,23 +54,47 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each high-risk prediction explained by the three features that add most to it."""
     tables = Tables(spark, data_dir)
     responses = recode(tables.responses, tables.rules)
-    explained = largest_contributions(responses, tables.saved_models[CHAMPION], how_many=3)
+    explained = largest_contributions(responses, tables.champion, how_many=3)
     return explained.withColumnRenamed("rank", "driver_no")
 
 
+@frees_scratch
+def shapley_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank each saved model's features by how far they move its log odds on average.
+
+    The table ``attributions`` explains every single response, feature by feature.
+    """
+    output = OutputFolder.of_job(spark, "shapley_feature_importance", data_dir, output_dir)
+    tables = Tables(spark, data_dir)
+    explained = attributions(recode(tables.responses, tables.rules), tables.saved_models, LAYOUT)
+    features = output.write_table("attributions", explained).groupBy("model_name", "feature")
+    importances = features.agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("min(mean_value) AS mean_value"),
+        F.expr("avg(abs(attribution)) AS importance"),
+    )
+    by_importance = Window.partitionBy("model_name").orderBy(F.round("importance", DECIMALS).desc())
+    return importances.withColumn("importance_rank", F.rank().over(by_importance))
+
+
+@frees_scratch
 def saved_model_revalidation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the saved models against the later wave's final answers, and write their reports."""
     output = OutputFolder.of_job(spark, "saved_model_revalidation", data_dir, output_dir)
     tables = Tables(spark, data_dir)
-    models = list(tables.saved_models.values())
-    # Scoring comes first, so that only a few numbers per message are shuffled to find the latest.
-    messages = recode(tables.feed, tables.rules).select(
-        KEY, MESSAGE_ID, ANSWERED_AT, LAYOUT.label().alias("label"), probabilities(models)
-    )
-    final = latest_per_key(messages, KEY).where("label IS NOT NULL")
-    scored = per_model(final, models).withColumn("score", F.round("probability", DECIMALS))
+    models = tables.saved_models
+    messages = recode(tables.feed, tables.rules).withColumn("label", LAYOUT.label())
+    if isinstance(models, ModelTable):
+        scored = score(latest_per_key(messages, KEY).where("label IS NOT NULL"), models)
+    else:
+        # Scoring comes first, so that only a few numbers per message are shuffled.
+        narrow = messages.select(KEY, MESSAGE_ID, ANSWERED_AT, "label", probabilities(models))
+        scored = per_model(latest_per_key(narrow, KEY).where("label IS NOT NULL"), models)
+    scored = scored.withColumn("score", F.round("probability", DECIMALS))
     assessed = quality(rank_scores(scored, ["model_name"]), ["model_name"])
     found = {row.model_name: row.asDict() for row in assessed.collect()}
 

@@ -16,5 +16,5 @@ inputs AS (
     FROM (SELECT form_id, 'intercept' AS term FROM usable)
     JOIN saved_model_terms USING (term)
 )
-SELECT model_name, form_id, term_id, term, coefficient * x AS contribution
+SELECT model_name, form_id, term_id, term, x, coefficient * x AS contribution
 FROM inputs JOIN saved_model_terms USING (term_id)

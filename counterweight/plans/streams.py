@@ -1,7 +1,8 @@
 """The streaming jobs run as backfills: stored exports and messages are replayed as streams.
 
 With ``output_dir``, a run that was stopped resumes there with the first batch it did not finish;
-without it, each run starts afresh. To follow a live source, hand that stream to the functions of
+without it or an output root, each run starts afresh. ``state_partitions`` defaults to what suits the
+number of stored messages. To follow a live source, hand that stream to the functions of
 :mod:`counterweight.streaming` instead.
 """
 
@@ -12,21 +13,19 @@ from pyspark.sql import functions as F
 
 from counterweight.operators.cleaning import clean, recode
 from counterweight.operators.revisions import ANSWERED_AT, MESSAGE_ID, RECEIVED_AT
-from counterweight.plans.questionnaire import (
-    ANSWERS,
-    CHAMPION,
-    KEY,
-    LAYOUT,
-    SCHEMA,
-    STATE,
-    TARGET,
-    Tables,
-)
+from counterweight.plans.questionnaire import ANSWERS, KEY, LAYOUT, SCHEMA, STATE, TARGET, Tables
 from counterweight.sources.csv_files import SOURCE_FILE, stream_csv
 from counterweight.sources.csv_lines import file_id_of, restore_files
 from counterweight.sources.folders import Folder
 from counterweight.sources.outputs import resumable_folder
-from counterweight.streaming.batches import add_up, files_per_batch, land_once, replay
+from counterweight.streaming.batches import (
+    add_up,
+    files_per_batch,
+    land_once,
+    replay,
+    state_partitions_for,
+    streaming_session,
+)
 from counterweight.streaming.intake import clean_forms, ingest_files
 from counterweight.streaming.monitoring import count_daily, monitor_models, track_latest_risk
 from counterweight.workspace import run_together
@@ -38,7 +37,8 @@ def stream_csv_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the CSV exports as they land, keep the complete rows, and count them per export."""
-    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    folder = resumable_folder(spark, "stream_csv_intake", data_dir, output_dir)
     inbox = land_once(folder, lambda path: restore_files(tables.csv_lines, path))
     rows = stream_csv(spark, inbox.uri, SCHEMA, files_per_batch(inbox, N_BATCHES))
     per_file = ingest_files(rows, LAYOUT, folder)
@@ -47,43 +47,64 @@ def stream_csv_intake(
 
 
 def stream_clean_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Clean arriving forms with the outlier fences that the main wave gave."""
-    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
+    tables = _stateful_tables(spark, data_dir, state_partitions)
+    folder = resumable_folder(spark, "stream_clean_feed", data_dir, output_dir)
+    main_wave = Tables(spark, data_dir)
     cleaning, forms = run_together(
         spark,
-        lambda: clean(tables.responses, LAYOUT, tables.rules, keep=[]),
+        lambda: clean(main_wave.responses, LAYOUT, main_wave.rules, keep=[]),
         lambda: replay(tables.feed.select(*ANSWERS), N_BATCHES, folder),
     )
     return clean_forms(forms, LAYOUT, tables.rules, cleaning.fences, folder)
 
 
 def stream_daily_class_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Track arrivals, class balance and lateness per day and state as forms come in."""
-    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
+    tables = _stateful_tables(spark, data_dir, state_partitions)
+    folder = resumable_folder(spark, "stream_daily_class_counts", data_dir, output_dir)
     messages = tables.feed.select(MESSAGE_ID, ANSWERED_AT, RECEIVED_AT, TARGET, STATE)
     return count_daily(replay(messages, N_BATCHES, folder), LAYOUT, STATE, folder)
 
 
 def stream_latest_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Score forms as they arrive and keep each respondent's current risk up to date."""
-    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
-    champion = tables.saved_models[CHAMPION]
-    return track_latest_risk(_recoded_messages(tables, folder), champion, folder)
+    tables = _stateful_tables(spark, data_dir, state_partitions)
+    folder = resumable_folder(spark, "stream_latest_risk", data_dir, output_dir)
+    return track_latest_risk(_recoded_messages(tables, folder), tables.champion, folder)
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch the saved models week by week on arriving forms."""
-    tables, folder = Tables(spark, data_dir), resumable_folder(spark, output_dir)
-    models = list(tables.saved_models.values())
-    return monitor_models(_recoded_messages(tables, folder), LAYOUT, models, folder)
+    tables = _stateful_tables(spark, data_dir, state_partitions)
+    folder = resumable_folder(spark, "stream_model_monitor", data_dir, output_dir)
+    return monitor_models(_recoded_messages(tables, folder), LAYOUT, tables.saved_models, folder)
+
+
+def _stateful_tables(spark: SparkSession, data_dir: str, state_partitions: int | None) -> Tables:
+    if state_partitions is None:
+        state_partitions = state_partitions_for(Tables(spark, data_dir).feed.count())
+    return Tables(streaming_session(spark, state_partitions), data_dir)
 
 
 def _recoded_messages(tables: Tables, folder: Folder) -> DataFrame:

@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the folder's path."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         files, path = self._open()
@@ -49,6 +54,12 @@ class Folder:
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+    def remove(self) -> None:
+        """Remove the folder and all in it. This is only for one that the caller itself has made."""
+        files, path = self._open()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
     def _open(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path, for which PySpark has no public handle."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

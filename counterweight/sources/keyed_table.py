@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,16 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, and every ``max_changes`` upserts are folded into a
     new snapshot. A folder counts once its marker exists, so a stopped write is simply ignored.
-    Nothing is overwritten or removed; there must be one writer at a time.
+    There must be one writer at a time.
+
+    With a new snapshot, the object removes the older folders that it wrote itself, so a scan from
+    :meth:`read` is valid until the next upsert. Folders of earlier runs are left to their owner.
     """
 
     folder: Folder
     key: str
     max_changes: int = 16
+    _written: list[Folder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -38,6 +42,8 @@ class KeyedTable:
         self._commit(rows, CHANGES if current else SNAPSHOT)
         if len(current) >= self.max_changes:
             self._commit(self.read(), SNAPSHOT)
+            while len(self._written) > 1:
+                self._written.pop(0).remove()
 
     def read(self) -> DataFrame:
         """The newest row of every key. Only the changed rows are grouped."""
@@ -76,3 +82,4 @@ class KeyedTable:
         target = self.folder / f"{number:010d}-{kind}"
         rows.write.parquet(target.uri)
         target.mark(COMMITTED)
+        self._written.append(target)

@@ -12,6 +12,10 @@ from counterweight.workspace import run_together, scratch_folder, shared_folder,
 
 MARKER = "_COUNTERWEIGHT"
 
+# The session setting that names a folder for the results and progress of all jobs. With it, a later
+# application replaces or resumes what an earlier one left, without naming a folder for each job.
+OUTPUT_ROOT = "spark.counterweight.outputRoot"
+
 
 class OutputFolder:
     """A folder of named results, each of which replaces an earlier run's result of that name.
@@ -33,10 +37,15 @@ class OutputFolder:
     def of_job(
         cls, spark: SparkSession, job: str, data_dir: str, output_dir: str | None
     ) -> OutputFolder:
-        """``output_dir`` if given, else a shared folder that is fixed per job and input."""
+        """``output_dir`` if given, else a folder that is fixed per job and input.
+
+        That lies below the output root if one is set, else in the application's shared folder.
+        """
         if output_dir is None:
+            root = spark.conf.get(OUTPUT_ROOT, None)
+            parent = Folder(spark, root) if root else shared_folder(spark) / "outputs"
             source = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
-            output_dir = (shared_folder(spark) / "outputs" / f"{job}-{source}").uri
+            output_dir = (parent / f"{job}-{source}").uri
         return cls(spark, output_dir)
 
     def path(self, name: str) -> str:
@@ -70,9 +79,13 @@ class OutputFolder:
         _replacing(table).partitionBy("model_name").text(self.path(name))
 
 
-def resumable_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    """Where a job keeps its progress: ``output_dir`` to carry on there, else a new folder."""
-    return OutputFolder(spark, output_dir).folder if output_dir else scratch_folder(spark)
+def resumable_folder(
+    spark: SparkSession, job: str, data_dir: str, output_dir: str | None
+) -> Folder:
+    """Where a job keeps its progress: a new folder, unless one is named or an output root set."""
+    if output_dir or spark.conf.get(OUTPUT_ROOT, None):
+        return OutputFolder.of_job(spark, job, data_dir, output_dir).folder
+    return scratch_folder(spark)
 
 
 def _replacing(df: DataFrame) -> DataFrameWriter:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,31 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The rows that one partition of state is meant to hold, and the fewest partitions to start with.
+ROWS_PER_STATE_PARTITION = 2_000_000
+MIN_STATE_PARTITIONS = 4
+
+
+def state_partitions_for(n_rows: int) -> int:
+    """How many partitions suit the state of a stream that will bring about so many rows in all."""
+    return max(math.ceil(n_rows / ROWS_PER_STATE_PARTITION), MIN_STATE_PARTITIONS)
+
+
+def streaming_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session for one stateful stream, with the given one's settings and room for the state.
+
+    A stream's checkpoint fixes the number of partitions for good when it first starts, and adaptive
+    execution does not resize them. The given session is left as it is.
+    """
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if value is not None}
+    changed = inherited.items() - session.conf.getAll.items()
+    defaults = {name: value for name, value in STATE_SETTINGS.items() if name not in inherited}
+    for name, value in [*changed, *defaults.items()]:
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -62,8 +86,7 @@ def drain(stream: DataFrame, folder: Folder, on_batch: Callable[[DataFrame, int]
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
     )
-    with _state_settings(stream.sparkSession):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -98,7 +121,8 @@ def accumulate(
 
     ``count`` must give the keys and otherwise only columns that add up.
     """
-    subtotals = BatchTable(folder / "subtotals", count(stream).schema)
+    no_rows = small_table(stream.sparkSession, [], stream.schema.toDDL())
+    subtotals = BatchTable(folder / "subtotals", count(no_rows).schema)
     drain(stream, folder, lambda batch, batch_no: subtotals.append(count(batch), batch_no))
     return add_up(subtotals.read(), keys)
 
@@ -138,21 +162,3 @@ def replay(table: DataFrame, n_batches: int, folder: Folder) -> DataFrame:
 def files_per_batch(inbox: Folder, n_batches: int) -> int:
     """The inbox's files shared among the batches, but no more than a stop may cost to redo."""
     return min(max(1, math.ceil(inbox.count_files() / n_batches)), MAX_FILES_PER_BATCH)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them.
-
-    Adaptive execution does not resize state partitions, so by default there is one per core.
-    """
-    one_per_core = str(spark.sparkContext.defaultParallelism)
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": one_per_core}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -6,8 +6,6 @@ Times are UTC and carry no zone, so days and weeks do not depend on the session'
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from counterweight.layout import Layout
 from counterweight.operators.evaluation import CELLS, confusion_counts
 from counterweight.operators.logistic import prediction
 from counterweight.operators.revisions import ANSWERED_AT, MESSAGE_ID, RECEIVED_AT, latest_per_key
-from counterweight.operators.scoring import SavedModel, score
+from counterweight.operators.scoring import Models, ModelTable, SavedModel, score
 from counterweight.sources.folders import Folder
 from counterweight.sources.keyed_table import KeyedTable
 from counterweight.streaming.batches import accumulate, drain, first_arrivals
@@ -47,25 +45,34 @@ def count_daily(messages: DataFrame, layout: Layout, group: str, folder: Folder)
 
 
 def monitor_models(
-    messages: DataFrame, layout: Layout, models: Sequence[SavedModel], folder: Folder
+    messages: DataFrame, layout: Layout, models: Models, folder: Folder
 ) -> DataFrame:
-    """Per model and week from Monday: confusion counts, accuracy and mean probability."""
-    keys = ["model_name", "week_start"]
+    """Per model and week from Monday: confusion counts, accuracy and mean probability.
+
+    Compiled models score messages on arrival, which keeps the state narrow. Those of a table score
+    each batch of new messages.
+    """
+    keys, by_join = ["model_name", "week_start"], isinstance(models, ModelTable)
     labelled = messages.where(F.col(ANSWERED_AT).isNotNull() & layout.has_class())
-    scored = score(labelled, models).select(
-        MESSAGE_ID,
-        "model_name",
-        F.trunc(F.col(ANSWERED_AT).cast("date"), "week").alias("week_start"),
-        layout.label().alias("label"),
-        "probability",
-    )
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return score(rows, models).select(
+            MESSAGE_ID,
+            "model_name",
+            F.trunc(F.col(ANSWERED_AT).cast("date"), "week").alias("week_start"),
+            layout.label().alias("label"),
+            "probability",
+        )
 
     def count(batch: DataFrame) -> DataFrame:
-        predicted = batch.select("*", prediction()).groupBy(*keys)
+        predicted = (scored(batch) if by_join else batch).select("*", prediction()).groupBy(*keys)
         return predicted.agg(*confusion_counts(), F.sum("probability").alias("probability"))
 
     n_messages = " + ".join(CELLS)
-    new = first_arrivals(scored, carried=["probability"])
+    if by_join:
+        new = first_arrivals(labelled.select(MESSAGE_ID, ANSWERED_AT, *layout.modelled))
+    else:
+        new = first_arrivals(scored(labelled), carried=["probability"])
     return accumulate(new, folder, keys, count).selectExpr(
         *keys,
         *CELLS,

@@ -12,16 +12,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from counterweight.sources.folders import Folder
 
+# The scratch folders that the innermost running function marked with `frees_scratch` has made.
+_made: ContextVar[list[Folder] | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder on the storage that all executors reach.
@@ -39,12 +45,42 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty shared folder that is removed again when the application ends."""
+    """A new, empty shared folder that is removed when the application ends, at the latest."""
     folder = shared_folder(spark) / "scratch" / uuid.uuid4().hex
     folder.create_until_exit()
+    _note([folder])
     return folder
 
 
+def frees_scratch(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function remove, as it returns, the scratch folders that it made and no longer needs.
+
+    Those that its result scans stay. The result must not read one in a subquery only.
+    """
+
+    @wraps(function)
+    def tidily(*arguments: Any, **options: Any) -> DataFrame:
+        made: list[Folder] = []
+        outer = _made.set(made)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _made.reset(outer)
+        scanned = {part for path in result.inputFiles() for part in path.split("/")}
+        for folder in made:
+            if folder.name not in scanned:
+                folder.remove()
+        _note([folder for folder in made if folder.name in scanned])
+        return result
+
+    return tidily
+
+
+def _note(folders: Sequence[Folder]) -> None:
+    if (made := _made.get()) is not None:
+        made.extend(folders)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return a scan of that table.
 
@@ -85,12 +121,17 @@ def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def collect_settings(df: DataFrame, what: str, max_rows: int = 10_000) -> list[Row]:
-    """All rows of a hand-maintained table, such as rules, that is compiled into expressions."""
-    rows = collect_if_small(df, max_rows)
-    if rows is None:
-        raise ValueError(f"expected at most {max_rows:,} rows of {what}")
-    return rows
+def collect_settings(df: DataFrame, max_rows: int, max_row_bytes: int) -> list[Row] | None:
+    """All rows of a table that is to be compiled into expressions, such as rules.
+
+    Gives None if they are too many or one is too long; the caller then joins the table instead.
+    """
+    row = F.struct(*df.columns)
+    found = collect_if_small(
+        df.select(F.when(F.octet_length(F.to_json(row)) <= max_row_bytes, row)), max_rows
+    )
+    rows = [each[0] for each in found or []]
+    return None if found is None or None in rows else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
@@ -103,5 +144,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

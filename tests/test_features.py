@@ -64,6 +64,35 @@ def test_free_text_beyond_the_inline_limits_is_indexed_like_mllib_does(
         assert features_of(each, later) == [list(row) for row in expected]
 
 
+def test_many_long_tailed_columns_share_one_even_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def encoded(n_columns):
+        names = tuple(f"q{n}" for n in range(n_columns))
+        answers = [
+            f"if(pmod(xxhash64(id, {n}), 25) = 0, string(id), string(id % 3 = 0)) AS {name}"
+            for n, name in enumerate(names)
+        ]
+        rows = session.range(6000, numPartitions=8).selectExpr("id", "'No' AS y", *answers)
+        encoder = FeatureEncoder.fit(rows, Layout("id", "y", names, ()))
+        assert all(size > INLINE_ANSWERS for size in encoder.vocabularies.sizes.values())
+        later = rows.withColumn("q0", F.expr("if(id % 3 = 0, 'hot and unseen', q0)"))
+        vectors = encoder.transform(later)
+        vectors.explain()
+        return names, rows, later, vectors, capsys.readouterr().out.count("Exchange")
+
+    names, rows, later, vectors, n_exchanges = encoded(28)
+    assert n_exchanges == encoded(2)[-1]
+    found = vectors.select("id", "features", F.spark_partition_id().alias("task")).toPandas()
+    assert found.task.value_counts().max() <= 2 * found.task.value_counts().mean()
+    indexes = [f"{name}_index" for name in names]
+    indexer = StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep").fit(rows)
+    expected = indexer.transform(later).orderBy("id").select(indexes).toPandas()
+    assert (np.stack(found.sort_values("id").features) == expected).all(axis=None)
+
+
 def test_moments_of_parts_pool_to_those_of_the_copied_rows(spark):
     draw = np.random.default_rng(0)
     labels = draw.integers(0, 2, 500)

@@ -3,6 +3,7 @@
 import csv
 import itertools
 import math
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -17,8 +18,8 @@ from counterweight.sources.csv_files import read_csv
 from counterweight.sources.csv_lines import check_headers, restore_files
 from counterweight.sources.folders import Folder
 from counterweight.sources.keyed_table import KeyedTable
-from counterweight.sources.outputs import OutputFolder, resumable_folder
-from counterweight.workspace import collect_settings, materialize, shared_folder
+from counterweight.sources.outputs import OUTPUT_ROOT, OutputFolder, resumable_folder
+from counterweight.workspace import frees_scratch, materialize, run_together, shared_folder
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 
@@ -52,6 +53,16 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
+def test_only_the_first_line_of_a_file_that_many_tasks_read_is_its_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for name, n_lines in [("long", 900), ("short", 7), ("bare", 1)]:
+        (tmp_path / f"{name}.csv").write_text("a,b\n" * n_lines)
+    assert read_csv(session, str(tmp_path)).collect() == [("a", "b")] * (899 + 6)
+
+
 def test_long_exports_are_split_into_headered_files_and_lose_no_line(spark, awkward_dir, tmp_path):
     folder = str(tmp_path / "exports")
     restore_files(Tables(spark, awkward_dir).csv_lines, folder, lines_per_file=50)
@@ -104,9 +115,37 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_oversized_settings_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most 5 rows of rules"):
-        collect_settings(spark.range(6), "rules", max_rows=5)
+def test_only_the_scratch_tables_that_a_result_reads_outlive_their_job(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    def stored(n):
+        return materialize(spark.range(n, numPartitions=1))
+
+    earlier, made = stored(1), []
+
+    @frees_scratch
+    def inner():
+        made.extend(run_together(spark, lambda: stored(2), lambda: stored(3)))
+        return made[1]
+
+    @frees_scratch
+    def outer():
+        made.append(materialize(inner().union(earlier)))
+        return made[2]
+
+    assert outer().count() == 4
+    assert [file_of(table).exists() for table in [earlier, *made]] == [True, False, False, True]
+
+
+def test_an_output_root_gives_jobs_the_same_folders_in_every_session(spark, tmp_path):
+    sessions = [spark.newSession(), spark.newSession()]
+    for session in sessions:
+        session.conf.set(OUTPUT_ROOT, str(tmp_path))
+    first, second = (resumable_folder(session, "job", "data", None).uri for session in sessions)
+    assert first == second == OutputFolder.of_job(sessions[0], "job", "data", None).folder.uri
+    assert first.startswith(str(tmp_path))
+    assert not resumable_folder(spark, "job", "data", None).uri.startswith(str(tmp_path))
 
 
 def test_upserts_survive_compaction_and_a_stopped_write(spark, tmp_path):
@@ -119,13 +158,22 @@ def test_upserts_survive_compaction_and_a_stopped_write(spark, tmp_path):
         with pytest.raises(Exception, match="stopped"):
             table.upsert(failing)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    committed = sorted(path.parent.name[11:] for path in tmp_path.glob("*/_COMMITTED"))
+    assert committed == ["changes", "changes", "snapshot"]
+
+
+def test_a_keyed_table_leaves_the_folders_of_earlier_runs_alone(spark, tmp_path):
+    KeyedTable(Folder(spark, str(tmp_path)), "id").upsert(spark.range(2))
+    later = KeyedTable(Folder(spark, str(tmp_path)), "id", max_changes=1)
+    later.upsert(spark.range(1, 3))
+    assert later.folder.names() == ["0000000001-snapshot", "0000000003-snapshot"]
+    assert later.read().count() == 3
 
 
 def test_merging_in_any_batches_and_again_gives_the_same_table(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     expected = run_sql(sql.statement("merge_feed_into_survey"), awkward_dir)
-    stored = KeyedTable(resumable_folder(spark, str(tmp_path)) / "responses", KEY)
+    stored = KeyedTable(OutputFolder(spark, str(tmp_path)).folder / "responses", KEY)
     store_first_wave(stored, tables.responses)
     for batch in ("message_id >= 250", "message_id < 100", "message_id BETWEEN 50 AND 300"):
         merge_messages(stored, tables.feed.where(batch))

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from counterweight.operators.cleaning import clean, recode
 from counterweight.plans import sql, streams
-from counterweight.plans.questionnaire import ANSWERS, CHAMPION, LAYOUT, SCHEMA, STATE, Tables
+from counterweight.plans.questionnaire import ANSWERS, LAYOUT, SCHEMA, STATE, Tables
 from counterweight.sources.csv_files import stream_csv
 from counterweight.sources.folders import Folder
 from counterweight.sources.keyed_table import KeyedTable
-from counterweight.streaming.batches import STATE_SETTINGS, BatchTable, drain, replay
+from counterweight.streaming.batches import (
+    STATE_SETTINGS,
+    BatchTable,
+    drain,
+    replay,
+    state_partitions_for,
+    streaming_session,
+)
 from counterweight.streaming.intake import clean_forms, ingest_files
 from counterweight.streaming.monitoring import count_daily, monitor_models, track_latest_risk
 from tests import samples
@@ -28,12 +35,11 @@ def follow_daily_counts(_, messages, folder):
 
 
 def follow_latest_risk(tables, messages, folder):
-    return track_latest_risk(recode(messages, tables.rules), tables.saved_models[CHAMPION], folder)
+    return track_latest_risk(recode(messages, tables.rules), tables.champion, folder)
 
 
 def follow_models(tables, messages, folder):
-    models = list(tables.saved_models.values())
-    return monitor_models(recode(messages, tables.rules), LAYOUT, models, folder)
+    return monitor_models(recode(messages, tables.rules), LAYOUT, tables.saved_models, folder)
 
 
 def fail_after_second_write(patch):
@@ -63,6 +69,7 @@ def fail_after_second_write(patch):
     ],
 )
 def test_a_failure_and_late_redeliveries_change_nothing(spark, awkward_dir, tmp_path, job, follow):
+    spark = streaming_session(spark, state_partitions=2)
     tables, inbox = Tables(spark, awkward_dir), str(tmp_path / "inbox")
     folder = Folder(spark, str(tmp_path / "state"))
     tables.feed.where("message_id >= 150").repartition(2).write.parquet(inbox)
@@ -123,3 +130,14 @@ def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(spark, tmp_p
     drain(stream, folder, lambda batch, _: sums.append(batch.agg(F.sum("id")).first()[0]))
     assert (len(sums), sum(sums)) == (3, 4950)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_state_is_sized_by_the_input_in_a_session_of_its_own(spark, awkward_dir, tmp_path):
+    assert [state_partitions_for(n) for n in (0, 10**7, 10**11)] == [4, 5, 50_000]
+    before = spark.conf.getAll
+    streams.stream_daily_class_counts(spark, awkward_dir, str(tmp_path), state_partitions=3)
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+    assert spark.conf.getAll == before
+    own = streaming_session(spark, 3).conf
+    assert own.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert all(own.get(name) == value for name, value in STATE_SETTINGS.items())
