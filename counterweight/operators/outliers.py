@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import array_of, constant, double_sql, names_where, quoted
 from counterweight.operators.quantiles import (
+    Quantiles,
     exact_quantiles,
     observed_quantile,
     ranked_values,
+    settle_quantiles,
+    sketch_columns,
     sketched_quantiles,
 )
 from counterweight.workspace import join_summary
@@ -74,13 +78,7 @@ def joint_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0)
 
     Quartiles are observed values: exact ones, or within ``rank_error`` of the exact rank.
     """
-    if not columns:
-        return []
-    if rank_error:
-        sketched = sketched_quartiles(df, columns, rank_error).where("n_values > 0")
-        found = {row.feature: (row.q1, row.q3) for row in sketched.collect()}
-    else:
-        found = exact_quantiles(df, columns, QUARTILES)
+    found = _quartiles(df, columns, rank_error) if columns else {}
     return [Fence(name, *found[name]) for name in columns if name in found]
 
 
@@ -89,19 +87,32 @@ def sequential_fences(
 ) -> list[Fence]:
     """Fences taken column by column, each over the rows that the earlier ones admit.
 
-    Quartiles of discrete answers rarely move when outliers go. So the joint fences serve as a guess
-    behind which one more scan measures all columns, and a column needs a scan of its own only if
-    the guess for an earlier one proves wrong. Pass a stored table. An empty one gives no fences.
+    One scan sketches all columns. Quartiles of discrete answers rarely move when outliers go, so
+    for the leading discrete columns the sketch serves as a guess behind which a second scan measures
+    them all. Any other column takes one scan of its own if it is discrete or a ``rank_error`` is
+    allowed, and two at most if not. Pass a stored table. An empty one gives no fences.
     """
-    guesses = joint_fences(df, columns[:-1], rank_error)
-    admitted = [F.when(inside(guesses[:n]), df[name]).alias(name) for n, name in enumerate(columns)]
-    measured = joint_fences(df.select(*admitted), columns, rank_error)
+    sketches = sketch_columns(df, columns, QUARTILES) if columns else {}
+    guessed = list(takewhile(lambda name: sketches[name].is_discrete, columns))
+    guesses = [
+        Fence(name, *sketches[name].brackets[:, 1].tolist())
+        for name in guessed
+        if sketches[name].n_values
+    ]
+    admitted = [F.when(inside(guesses[:n]), df[name]).alias(name) for n, name in enumerate(guessed)]
+    known = {name: sketches[name] for name in guessed}
+    measured = settle_quantiles(df.select(*admitted), known, QUARTILES) if guessed else {}
+
     fences: list[Fence] = []
     for n, name in enumerate(columns):
-        if fences == guesses[:n]:
-            fences += [fence for fence in measured if fence.feature == name]
+        left = df.where(inside(fences))
+        if name in guessed and fences == guesses[:n]:
+            found = measured
+        elif sketches[name].is_discrete or not (fences or rank_error):
+            found = settle_quantiles(left, {name: sketches[name]}, QUARTILES)
         else:
-            fences += joint_fences(df.where(inside(fences)), [name], rank_error)
+            found = _quartiles(left, [name], rank_error)
+        fences += [Fence(name, *found[name])] if name in found else []
     return fences
 
 
@@ -145,5 +156,12 @@ def group_fences(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame
     )
 
 
+def _quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> Quantiles:
+    if not rank_error:
+        return exact_quantiles(df, columns, QUARTILES)
+    sketched = sketched_quartiles(df, columns, rank_error).where("n_values > 0")
+    return {row.feature: [row.q1, row.q3] for row in sketched.collect()}
+
+
 def _inside_sql(fences: Sequence[Fence]) -> str:
     return " AND ".join(fence.inside_sql() for fence in fences) or "true"

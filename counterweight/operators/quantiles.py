@@ -8,7 +8,8 @@ tasks. A quantile is then an ordinary aggregate over the ranked counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from counterweight.operators.ordering import running_totals
 # Up to this many distinct values, quantiles are read off the collected value counts in one job.
 MAX_COLLECTED_VALUES = 100_000
 
-# With more, only the values within about this share of the rows around a quantile are told apart.
+# Of a column with many, only those within this share of the rows around a quantile are told apart.
 BRACKET = 0.0005
 
 # Sketches are merged many times over, so they are kept finer than the error that is promised.
@@ -29,6 +30,25 @@ SKETCH_MARGIN = 5
 Quantiles = dict[str, list[float]]
 
 
+class ColumnSketch(NamedTuple):
+    """What one scan tells of a column. Per share, ``brackets`` has a low end, estimate, high end."""
+
+    n_values: int
+    n_distinct: int
+    brackets: np.ndarray
+
+    @property
+    def is_discrete(self) -> bool:
+        """Whether the values are so few that all can be counted, for many columns at once."""
+        return self.n_distinct <= MAX_COLLECTED_VALUES // 10
+
+    @property
+    def n_to_count(self) -> float:
+        """About how many distinct values finding the exact quantiles has to count."""
+        in_brackets = len(self.brackets) * (3 * BRACKET * self.n_values + 2)
+        return self.n_distinct if self.is_discrete else min(self.n_distinct, in_brackets)
+
+
 def numeric_values(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """One row ``(*groups, feature, value)`` for every cell that is neither null nor NaN."""
     return _cells(df, columns, groups).select(*groups, _feature(columns), "value")
@@ -77,15 +97,38 @@ def sketched_quantiles(
     return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
+def sketch_columns(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, ColumnSketch]:
+    """Sketch the quantiles and the number of distinct values of all columns in one scan."""
+    ends = ", ".join(map(double_sql, np.add.outer(shares, [-BRACKET, 0, BRACKET]).clip(0, 1).flat))
+    figures = [
+        f"struct(count({x}), approx_count_distinct({x}, 0.1D), "
+        f"percentile_approx({x}, array({ends}), {math.ceil(SKETCH_MARGIN / BRACKET)}))"
+        for x in map(number_sql, columns)
+    ]
+    found = df.selectExpr(*figures).collect()[0]
+    return {
+        name: ColumnSketch(n_values, n_distinct, np.reshape(edges or [], (-1, 3)))
+        for name, (n_values, n_distinct, edges) in zip(columns, found, strict=True)
+    }
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> Quantiles:
-    """The :func:`observed_quantile` at each of the rising shares, per column that has values.
+    """The :func:`observed_quantile` at each of the rising shares, per column that has values."""
+    return settle_quantiles(df, sketch_columns(df, columns, shares), shares)
 
-    Discrete answers take one scan. Continuous ones are narrowed down with a sketch, and only if too
-    many values are still left are those ranked across tasks.
+
+def settle_quantiles(
+    df: DataFrame, sketches: Mapping[str, ColumnSketch], shares: Sequence[float]
+) -> Quantiles:
+    """The exact quantiles of sketched columns, from one more scan.
+
+    Continuous columns are narrowed to their brackets, so their sketches must be of these very rows.
+    The counts of what is left are collected if they are expected to be few, else ranked in tasks.
     """
-    found = _from_collected_counts(df, columns, shares)
-    if found is None:
-        df = _narrowed(df, columns, shares)
+    df, columns, found = _narrowed(df, sketches), list(sketches), None
+    if sum(sketch.n_to_count for sketch in sketches.values()) <= 0.7 * MAX_COLLECTED_VALUES:
         found = _from_collected_counts(df, columns, shares)
     if found is None:
         quantiles = F.array(*map(observed_quantile, shares))
@@ -107,16 +150,15 @@ def _from_collected_counts(
     return found
 
 
-def _narrowed(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """The columns with every value moved into a narrow bracket around one of the quantiles.
+def _narrowed(df: DataFrame, sketches: Mapping[str, ColumnSketch]) -> DataFrame:
+    """The columns, with every continuous value moved into the bracket of one of the quantiles.
 
     Values inside a bracket stay and none overtakes another, so the quantiles remain the same.
     """
-    ends = np.add.outer(shares, [-BRACKET, BRACKET]).clip(0, 1).ravel()
     narrowed = []
-    for name, _, edges in sketched_quantiles(df, columns, ends, BRACKET).collect():
+    for name, sketch in sketches.items():
         value = moved = number_sql(name)
-        for place, (low, high) in enumerate(np.reshape(edges or [], (-1, 2))):
+        for place, (low, _, high) in enumerate([] if sketch.is_discrete else sketch.brackets):
             low, high = double_sql(low), double_sql(high)
             below = moved if place else low
             moved = f"if({value} < {low}, {below}, if({value} > {high}, {high}, {value}))"

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from counterweight import Layout
-from counterweight.operators import outliers
+from counterweight.operators import outliers, quantiles
 from counterweight.operators.cleaning import drop_incomplete, merge_duplicates, recode
 from counterweight.operators.outliers import Fence, inside, joint_fences, sequential_fences
 from counterweight.plans import cleaning as jobs
@@ -83,6 +83,27 @@ def test_sequential_fences_stay_exact_when_every_guess_is_wrong(spark):
         left = left[left[name].between(*outliers.tukey_fences(q1, q3))]
 
 
+@pytest.mark.parametrize(("decimals", "n_scans"), [(0, 2), (9, 10)], ids=["discrete", "continuous"])
+def test_exact_fences_take_few_scans_and_discard_none(spark, monkeypatch, decimals, n_scans):
+    results = []
+
+    def recorded(scan):
+        return lambda *arguments: results.append(scan(*arguments)) or results[-1]
+
+    monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", 1000)
+    monkeypatch.setattr(outliers, "sketch_columns", recorded(quantiles.sketch_columns))
+    for scan in ("sketch_columns", "_from_collected_counts", "ranked_values"):
+        monkeypatch.setattr(quantiles, scan, recorded(getattr(quantiles, scan)))
+    values = np.random.default_rng(0).normal(0, 3, (20_000, 5)).round(decimals) + 0.0
+    left = pd.DataFrame(values, columns=list("abcde"))
+    for fence in sequential_fences(spark.createDataFrame(left), list("abcde")):
+        quartiles = np.quantile(left[fence.feature], [0.25, 0.75], method="inverted_cdf")
+        assert [fence.q1, fence.q3] == quartiles.tolist()
+        left = left[left[fence.feature].between(*outliers.tukey_fences(*quartiles))]
+    assert len(results) == n_scans
+    assert None not in results
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_sketched_quartiles_keep_their_rank_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
