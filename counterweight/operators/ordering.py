@@ -31,32 +31,18 @@ def running_totals(
     The counts are whole numbers, neither null nor negative. ``order`` must tell all rows of a group
     apart: aggregate ties first.
     """
-    stored = materialize(df)
+    stored = _counted_in_ranges(df, groups, order, counts)
     if stored.count() <= ROWS_PER_WINDOW:
-        return _totals_by_window(stored, groups, order, counts)
-    return totals_across_ranges(stored, groups, order, counts)
+        return _totals_by_window(stored.select(*df.columns), groups, order, counts)
+    return _totals_by_carrying(stored, df.columns, groups, counts)
 
 
 def totals_across_ranges(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
-    """The same as ``running_totals``, for a table that is expected to be large."""
-
-    def count_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = dict.fromkeys(counts, 0)
-        for batch in filter(len, batches):
-            for name in counts:
-                running = pc.cumulative_sum(batch[name].cast(pa.int64()), start=reached[name])
-                reached[name] = running[-1].as_py()
-                batch = batch.append_column(f"{name}_in_range", running)
-            yield batch
-
-    added = [StructField(f"{name}_in_range", LongType()) for name in counts]
-    ranges = _in_ranges(df, groups, order)
-    counted = ranges.mapInArrow(count_through, StructType([*df.schema, *added]))
-    totals = [f"{name}_{end}" for name in counts for end in ("through", "total")]
-    carried = _carry_over(counted, groups, {name: name for name in counts})
-    return carried.select(*df.columns, *totals)
+    """The same as :func:`running_totals`, for a table that is expected to be large."""
+    stored = _counted_in_ranges(df, groups, order, counts)
+    return _totals_by_carrying(stored, df.columns, groups, counts)
 
 
 def row_numbers(
@@ -65,7 +51,7 @@ def row_numbers(
     """Number the rows of each group from 1. ``order`` must tell all rows of a group apart."""
     ranges = _in_ranges(df, groups, order)
     counted = ranges.withColumn("_rows_in_range", F.monotonically_increasing_id())
-    carried = _carry_over(counted, groups, {"_rows": "1"})
+    carried = _carry_over(_stored(counted), groups, {"_rows": "1"})
     return carried.select(*df.columns, F.col("_rows_through").alias(output))
 
 
@@ -86,9 +72,38 @@ def _in_ranges(df: DataFrame, groups: Sequence[str], order: Sequence[Column | st
     return df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
 
 
-def _carry_over(counted: DataFrame, groups: Sequence[str], steps: Mapping[str, str]) -> DataFrame:
+def _counted_in_ranges(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """The rows, stored once, with their ``_range`` and each count's running sum within it."""
+
+    def count_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = dict.fromkeys(counts, 0)
+        for batch in filter(len, batches):
+            for name in counts:
+                running = pc.cumulative_sum(batch[name].cast(pa.int64()), start=reached[name])
+                reached[name] = running[-1].as_py()
+                batch = batch.append_column(f"{name}_in_range", running)
+            yield batch
+
+    added = [StructField(f"{name}_in_range", LongType()) for name in counts]
+    ranges = _in_ranges(df, groups, order)
+    return _stored(ranges.mapInArrow(count_through, StructType([*df.schema, *added])))
+
+
+def _stored(counted: DataFrame) -> DataFrame:
+    return materialize(counted.withColumn("_range", F.spark_partition_id()))
+
+
+def _totals_by_carrying(
+    stored: DataFrame, columns: Sequence[str], groups: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    totals = [f"{name}_{end}" for name in counts for end in ("through", "total")]
+    return _carry_over(stored, groups, {name: name for name in counts}).select(*columns, *totals)
+
+
+def _carry_over(stored: DataFrame, groups: Sequence[str], steps: Mapping[str, str]) -> DataFrame:
     """Turn ``<name>_in_range``, which rises by the SQL ``step`` per row, into totals per group."""
-    stored = materialize(counted.withColumn("_range", F.spark_partition_id()))
     # As a struct, the slice also joins groups whose value is null.
     rows = stored.withColumn("_slice", F.struct("_range", *groups))
 

@@ -16,6 +16,9 @@ from counterweight.operators.ordering import running_totals
 from counterweight.operators.sampling import TEST, TRAIN
 from counterweight.workspace import join_summary, materialize
 
+# Neighbouring points of a curve are compared in stretches of this many.
+POINTS_PER_STRETCH = 100_000
+
 # The two rates of a ranked score: the shares of each class that score at least as high.
 _FPR = "try_divide(negatives_through, negatives_total)"
 _TPR = "try_divide(positives_through, positives_total)"
@@ -84,10 +87,14 @@ def roc_curves(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def corner_curves(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """:func:`roc_curves` without the points between two equal steps, which draw the same line."""
-    next_steps = ranked.selectExpr(
-        *groups, "points_through - 1 AS points_through", "positives", "negatives"
-    ).where("points_through > 1")
-    return roc_curves(ranked.join(next_steps, next_steps.columns, "left_anti"), groups)
+    # The first point of a stretch also visits the stretch before, whose last point needs to see it.
+    own, before = (f"(points_through - {back}) div {POINTS_PER_STRETCH}" for back in (0, 1))
+    stays = f"posexplode(array_distinct(array({own}, {before}))) AS (_visiting, _stretch)"
+    along = Window.partitionBy(*groups, "_stretch").orderBy("points_through")
+    step = F.struct("positives", "negatives")
+    turns = ~step.eqNullSafe(F.lead(step).over(along)) | (F.col("points_through") == 1)
+    marked = ranked.selectExpr("*", stays).withColumn("_turns", turns)
+    return roc_curves(marked.where("_turns AND _visiting = 0"), groups)
 
 
 def with_auc(curves: DataFrame, ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
