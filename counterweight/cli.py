@@ -6,23 +6,19 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from counterweight.functions.randomness import DEFAULT_SEED
-from counterweight.layout import Layout
 from counterweight.operators.cleaning import RecodeRules, rules_from_table
 from counterweight.operators.experiment import Protocol
 from counterweight.operators.sampling import Split
 from counterweight.operators.tuning import GRID, PCA_WIDTHS, RAW, SCALED, UNPENALISED, Variant
 from counterweight.plans.catalog import jobs
-from counterweight.plans.questionnaire import LAYOUT, SCHEMA
-from counterweight.plans.study import study_table
-from counterweight.sources.csv_files import read_csv, read_csv_text
+from counterweight.plans.questionnaire import LAYOUT
+from counterweight.plans.study import study_any_csv_files, study_csv_files
+from counterweight.sources.csv_files import read_csv_text
 from counterweight.sources.outputs import OutputFolder
 
-DERIVED_KEY = "row_hash"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Session settings come from ``spark-submit``."""
@@ -42,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--components", nargs="*", type=int, default=PCA_WIDTHS, metavar="K")
     study.add_argument("--seed", type=int, default=DEFAULT_SEED)
     study.add_argument("--no-penalty", action="store_true", help="fit plain models, with no search")
+    study.add_argument("--rank-error", type=float, default=0.0, help="sketch the quartiles, as 0.05")
     other = study.add_argument_group("files other than the built-in questionnaire's")
     other.add_argument("--target", help="the outcome column; types and roles are then inferred")
     other.add_argument("--key", help="a column that identifies rows, if there is one")
@@ -61,14 +58,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(arguments: argparse.Namespace) -> None:
     spark = _session()
-    rows, layout = _read_observations(spark, arguments)
     protocol = Protocol(
         variants=[RAW, SCALED, *map(Variant.pca, arguments.components)],
         grid=UNPENALISED if arguments.no_penalty else GRID,
         split=Split(seed=arguments.seed),
     )
     rules = _read_rules(spark, arguments.rules) if arguments.rules else {}
-    study_table(rows, layout, rules, arguments.output_dir, protocol).show(truncate=False)
+    study, settings = study_csv_files, {"protocol": protocol, "rank_error": arguments.rank_error}
+    if arguments.target is not None:
+        study = study_any_csv_files
+        settings |= {name: getattr(arguments, name) for name in ("target", "unused", "key")}
+        settings["classes"] = (arguments.positive, arguments.negative)
+    study(spark, arguments.csv_dir, arguments.output_dir, rules, **settings).show(truncate=False)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -90,25 +91,6 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("counterweight").getOrCreate()
 
 
-def _read_observations(
-    spark: SparkSession, arguments: argparse.Namespace
-) -> tuple[DataFrame, Layout]:
-    if arguments.target is None:
-        return read_csv(spark, arguments.csv_dir, SCHEMA), LAYOUT
-    rows = read_csv(spark, arguments.csv_dir)
-    if arguments.key is None:
-        rows = rows.select(F.xxhash64(*rows.columns).alias(DERIVED_KEY), "*")
-    layout = Layout.infer(
-        rows.schema,
-        arguments.key or DERIVED_KEY,
-        arguments.target,
-        arguments.unused,
-        arguments.positive,
-        arguments.negative,
-    )
-    return rows, layout
-
-
 def _read_rules(spark: SparkSession, path: str) -> RecodeRules:
     is_csv = path.lower().endswith(".csv")
     return rules_from_table(read_csv_text(spark, path) if is_csv else spark.read.parquet(path))

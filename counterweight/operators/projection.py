@@ -30,17 +30,19 @@ class Projection:
     def min_max(cls, layout: Layout, moments: Moments) -> Projection:
         """The numeric features scaled to [0, 1], or 0.5 if constant, then the category indexes."""
         names = layout.numeric + layout.categorical
-        matrix, offset = np.zeros((len(names), len(names))), np.zeros(len(names))
-        for place, name in enumerate(names):
-            source = layout.features.index(name)
-            if name in layout.categorical:
-                matrix[source, place] = 1.0
-            elif moments.varies[source]:
-                span = moments.high[source] - moments.low[source]
-                matrix[source, place], offset[place] = 1 / span, -moments.low[source] / span
-            else:
-                offset[place] = 0.5
-        return cls(names, matrix, offset)
+        return cls.rescaled(layout, names, *scale_ends(layout, names, moments))
+
+    @classmethod
+    def rescaled(
+        cls, layout: Layout, names: Sequence[str], lows: Sequence[float], highs: Sequence[float]
+    ) -> Projection:
+        """The named features with each low mapped to 0 and high to 1, or all to 0.5 if equal."""
+        matrix, offset = np.zeros((len(layout.features), len(names))), np.full(len(names), 0.5)
+        for place, (name, low, high) in enumerate(zip(names, lows, highs, strict=True)):
+            if high > low:
+                matrix[layout.features.index(name), place] = 1 / (high - low)
+                offset[place] = 0.0 - low / (high - low)
+        return cls(tuple(names), matrix, offset)
 
     def covariance(self, moments: Moments) -> np.ndarray:
         """The covariance of the inputs over the rows that the moments describe."""
@@ -91,6 +93,16 @@ class PrincipalComponents:
         return Projection(names, self.source.matrix @ loadings, self.source.offset @ loadings)
 
 
+def scale_ends(
+    layout: Layout, names: Sequence[str], moments: Moments
+) -> tuple[list[float], list[float]]:
+    """The values that min-max scaling maps to 0 and to 1. Category indexes stay as they are."""
+    places = [layout.features.index(name) for name in names]
+    is_number = np.isin(names, layout.numeric)
+    lows, highs = moments.low[places], moments.high[places]
+    return np.where(is_number, lows, 0).tolist(), np.where(is_number, highs, 1).tolist()
+
+
 def component_name(number: int) -> str:
     """The name of a principal component, counted from 1."""
     return f"PC{number}"

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from counterweight.operators.balancing import Imbalance
 from counterweight.operators.cleaning import clean, distinct_rows
 from counterweight.operators.encoding import FeatureEncoder
-from counterweight.operators.experiment import Protocol, balance_then_split, split_then_balance
+from counterweight.operators.experiment import (
+    Experiment,
+    Protocol,
+    balance_then_split,
+    split_then_balance,
+)
 from counterweight.operators.joint_fits import fit_penalties, fit_per_group
 from counterweight.operators.logistic import (
     LogisticModel,
@@ -21,8 +26,10 @@ from counterweight.operators.logistic import (
     term_table,
 )
 from counterweight.operators.matrices import training_rows
+from counterweight.operators.model_store import StoredModels
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.sampling import Split
+from counterweight.operators.trees import compare_with_trees
 from counterweight.operators.tuning import (
     GRID,
     PCA_VARIANTS,
@@ -34,13 +41,21 @@ from counterweight.operators.tuning import (
 )
 from counterweight.plans.features import encoded_deliveries
 from counterweight.plans.questionnaire import KEY, LAYOUT, STATE, TARGET, Tables
-from counterweight.plans.reports import metrics_table, search_table, write_experiment
+from counterweight.plans.reports import (
+    assessment_tables,
+    metrics_table,
+    search_table,
+    write_experiment,
+)
 from counterweight.sources.outputs import OutputFolder
-from counterweight.workspace import cached, run_together, small_table
+from counterweight.workspace import cached, frees_scratch, run_together, small_table
 
 # Small states have few cases of the outcome, so their models are held back by a light ridge.
 STATE_PENALTY = Penalty(reg_param=0.01)
 
+# How far rounding error may move the log odds of a model that is stored and loaded again.
+RELOAD_TOLERANCE = 1e-7
+
 
 def raw_model_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -66,12 +81,14 @@ def pca_model_reports(
     return _report_models(Tables(spark, data_dir), PCA_VARIANTS, output)
 
 
+@frees_scratch
 def unpenalised_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five variants as plain fits on the balanced responses: the baseline for any tuning."""
     tables = Tables(spark, data_dir)
     return metrics_table(spark, _balanced_experiment(tables, Protocol(grid=UNPENALISED)))
 
 
+@frees_scratch
 def leak_free_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +101,45 @@ def leak_free_model_comparison(
     return scored.withColumnRenamed("score", "probability")
 
 
+@frees_scratch
+def tree_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every distinct response as scored by the logistic model, a random forest and boosted trees.
+
+    All three learn from the same balanced training rows, so the written ``metrics``,
+    ``confusion_matrices`` and ``roc_curves`` show what a straight-line model leaves on the table.
+    """
+    output = OutputFolder.of_job(spark, "tree_model_comparison", data_dir, output_dir)
+    tables = Tables(spark, data_dir)
+    distinct = distinct_rows(tables.responses, LAYOUT, tables.rules)
+    assessed, scored = compare_with_trees(distinct, LAYOUT, Split())
+    n_features = dict.fromkeys(assessed.fit_seconds if assessed else [], len(LAYOUT.features))
+    output.write_tables(**assessment_tables(spark, assessed, n_features))
+    return scored.withColumnRenamed("score", "probability")
+
+
+@frees_scratch
+def tuned_model_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tune all five models, store them whole, and export them in the form of the saved models.
+
+    The export is made from the stored copies, once they have given every cleaned response the same
+    score as the trained models. It is written as ``saved_model_terms.parquet``, which the scoring
+    jobs read when it is put in a data folder.
+    """
+    output = OutputFolder.of_job(spark, "tuned_model_export", data_dir, output_dir)
+    tables = Tables(spark, data_dir)
+    cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
+    experiment = balance_then_split(cleaned, Imbalance.of(cleaned, LAYOUT), Protocol())
+    write_experiment(output, experiment)
+    stored = StoredModels.load(spark, output.folder.uri, LAYOUT)
+    if experiment:
+        _check_same_scores(cleaned, experiment, stored)
+    return output.write_table("saved_model_terms.parquet", stored.term_table()).drop("term_id")
+
+
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and odds ratios of the plain model on all complete responses."""
     rows = Tables(spark, data_dir).labelled
@@ -166,11 +222,20 @@ def state_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_per_group(vectors, STATE, LAYOUT.features, STATE_PENALTY)
 
 
+def _check_same_scores(rows: DataFrame, experiment: Experiment, stored: StoredModels) -> None:
+    trained = experiment.encoder.transform(rows).withColumn("before", experiment.tuning.log_odds())
+    both = stored.encoder.transform(trained).withColumn("after", stored.log_odds())
+    (gap,) = both.selectExpr("max(array_max(zip_with(before, after, (a, b) -> abs(a - b))))").first()
+    if not gap <= RELOAD_TOLERANCE:
+        raise RuntimeError(f"the stored models' log odds differ from the trained ones' by {gap}")
+
+
 def _balanced_experiment(tables: Tables, protocol: Protocol) -> Experiment | None:
     cleaned = clean(tables.responses, LAYOUT, tables.rules).rows
     return balance_then_split(cleaned, Imbalance.of(cleaned, LAYOUT), protocol)
 
 
+@frees_scratch
 def _report_models(tables: Tables, variants: Sequence[Variant], output: OutputFolder) -> DataFrame:
     """Clean, balance, tune and write the reports, and return the reports' items line by line."""
     experiment = _balanced_experiment(tables, Protocol(variants))

@@ -18,7 +18,12 @@ from counterweight import Layout
 from counterweight.operators import joint_fits
 from counterweight.operators.evaluation import extract_scores
 from counterweight.operators.joint_fits import Problem, fit_penalties, fit_per_group
-from counterweight.operators.logistic import NO_PENALTY, Penalty, fit_logistic
+from counterweight.operators.logistic import (
+    NO_PENALTY,
+    ConvergenceWarning,
+    Penalty,
+    fit_logistic,
+)
 from counterweight.operators.matrices import Block, training_rows
 from counterweight.operators.moments import Moments
 from counterweight.operators.projection import Projection
@@ -112,6 +117,33 @@ def test_an_iteration_limit_stops_the_search_early(sample):
     assert reached == sorted(set(reached), reverse=True)
 
 
+def test_fits_that_hit_their_limit_say_so(spark, sample, monkeypatch):
+    monkeypatch.setattr(joint_fits, "MAX_STEPS", 2)
+    rows = as_rows(spark, sample)
+    with pytest.warns(ConvergenceWarning, match="logistic fit"):
+        fit_logistic(rows, LAYOUT.features, max_iter=2)
+    with pytest.warns(ConvergenceWarning, match="penalised fit"):
+        fit_penalties(rows, LAYOUT.features, [Penalty(0.01)])
+    regions = rows.withColumn("region", F.expr("string(part = 0)"))
+    with pytest.warns(ConvergenceWarning, match="2 groups"):
+        fit_per_group(regions, "region", LAYOUT.features, Penalty(0.01), rows_per_task=1000)
+
+
+def test_variants_divide_the_time_and_scaling_changes_no_score(spark, sample):
+    tuning = tune(as_rows(spark, sample), LAYOUT, [RAW, SCALED, Variant.pca(1), Variant.pca(3)], 3)
+    seconds = [tuned.seconds for tuned in tuning.models]
+    assert min(seconds) > 0
+    assert sum(seconds) == pytest.approx(tuning.seconds)
+    assert len(set(seconds[1:])) == 3
+
+    features, labels, weights = as_arrays(sample[sample.part < 3])
+    scaled = tuning.models[1]
+    inputs = features @ scaled.projection.matrix + scaled.projection.offset
+    penalty = tuning.grid[scaled.best].penalty
+    expected = solve_locally(Block(inputs, labels, weights), penalty)
+    assert terms_of(scaled.model) == pytest.approx(expected, abs=1e-5)
+
+
 def test_fold_accuracies_are_those_of_models_that_never_saw_the_fold(spark, sample):
     grid = parameter_grid([0.1, 0.01], [0.0, 1.0], [100])
     (tuned,) = tune(as_rows(spark, sample), LAYOUT, [RAW], 3, grid).models

@@ -1,5 +1,6 @@
 """The whole study, from the library and from the command line."""
 
+import random
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 
 from counterweight.cli import main
 from counterweight.plans.catalog import jobs
+from counterweight.plans.questionnaire import TARGET
 from counterweight.plans.study import risk_study_end_to_end
+from tests import brute_force, samples
 from tests.brute_force import stated
 
 TABLES = [
@@ -26,6 +29,7 @@ TABLES = [
     "search",
     "confusion_matrices",
     "roc_curves",
+    "models",
     "vocabularies",
 ]
 
@@ -56,12 +60,36 @@ def test_the_study_agrees_with_its_files_and_a_rerun_replaces_them(
         assert f"Test AUC: {row.test_auc}" in report.read_text().splitlines()
     assert summary.test_auc[0] > 0.75
 
+    bins = written["histograms"].query("feature == 'bmi'")
+    curve = written["densities"].query("feature == 'bmi'").sort_values("x")
+    area = (bins.n_rows * (bins.bin_high - bins.bin_low)).sum()
+    assert np.trapezoid(curve.expected_rows, curve.x) == pytest.approx(area, rel=0.01)
+
     assert risk_study_end_to_end(spark, one_class_dir, str(tmp_path)).isEmpty()
     assert not list((tmp_path / "reports").rglob("*.txt"))
     assert pd.read_parquet(tmp_path / "roc_curves").empty
     assert pd.read_parquet(tmp_path / "stage_counts").n_rows.tolist() == [8] * 4
 
 
+def test_every_figure_of_the_study_lies_near_that_of_a_plain_fit(spark, tmp_path):
+    draw = random.Random(7)
+    forms = [samples.plausible_response(draw, number) for number in range(9000)]
+    lines = samples.csv_lines({1: [samples.csv_line(form) for form in forms]})
+    data_dir = samples.write_tables(tmp_path, survey_responses=forms, survey_csv_lines=lines)
+    summary = risk_study_end_to_end(spark, data_dir).toPandas()
+
+    rows = stated("clean_survey", data_dir)
+    assert summary.n_yes[0] == (rows[TARGET] == "Yes").sum() >= 500
+    rare, common = rows[rows[TARGET] == "Yes"], rows[rows[TARGET] == "No"]
+    rows = pd.concat([common, rare.iloc[np.arange(len(common)) % len(rare)]])
+    raw, labels = brute_force.encode(rows, rows), (rows[TARGET] == "Yes").to_numpy(float)
+    for row in summary.itertuples():
+        inputs = brute_force.variant_inputs(row.model_name, raw, raw)
+        accuracy, auc = brute_force.plain_fit_quality(inputs, labels)
+        reached = [row.train_accuracy, row.test_accuracy, row.train_auc, row.test_auc]
+        assert reached == pytest.approx([accuracy, accuracy, auc, auc], abs=0.04)
+
+
 def test_the_command_line_studies_a_keyless_file_with_other_columns(spark, tmp_path, capsys):
     # Made-up customers, of whom those who call often tend to leave.
     draw = np.random.default_rng(0)
@@ -79,12 +107,14 @@ def test_the_command_line_studies_a_keyless_file_with_other_columns(spark, tmp_p
 
     options = "--target Left --positive gone --negative stayed --unused Region --components 2"
     paths = [str(tmp_path / "customers.csv"), str(tmp_path / "out"), "--rules", str(rules)]
-    main(["study", *paths, *options.split(), "--no-penalty"])
+    main(["study", *paths, *options.split(), "--no-penalty", "--rank-error", "0.05"])
 
     metrics = pd.read_parquet(tmp_path / "out" / "metrics").set_index("model_name")
     assert metrics.n_features.to_dict() == {"raw": 3, "scaled": 3, "pca_2": 2}
     assert metrics.test_auc.raw == pytest.approx(metrics.test_auc.scaled)
     assert metrics.test_auc.raw > 0.7
+    roles = pd.read_parquet(tmp_path / "out" / "schema").role.tolist()
+    assert roles == ["key", "unused", "categorical", "target", "numeric", "numeric"]
     assert "pca_2" in capsys.readouterr().out
 
 

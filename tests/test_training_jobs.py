@@ -6,12 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from counterweight.operators.model_store import StoredModels
+from counterweight.operators.scoring import models_from_table, score
 from counterweight.plans import training as jobs
 from counterweight.plans.balancing import balance_survey
 from counterweight.plans.questionnaire import CATEGORICAL, KEY, LAYOUT, NUMERIC, STATE, TARGET
 from tests import brute_force
 
 METRICS = ["train_accuracy", "test_accuracy", "train_auc", "test_auc", "fit_seconds"]
+VARIANTS = ["raw", "scaled", "pca_5", "pca_10", "pca_15"]
+TREES_AND_LOGISTIC = ["logistic", "random_forest", "boosted_trees"]
 RAW_TERMS = ["intercept", *LAYOUT.features]
 SCALED_TERMS = ["intercept", *NUMERIC, *CATEGORICAL]
 
@@ -159,8 +163,45 @@ def test_unpenalised_variants_come_near_plain_fits_and_ignore_scaling(spark, med
     assert table.loc["raw"].tolist() == pytest.approx(table.loc["scaled"].tolist())
 
 
-def test_leak_free_models_hold_up_on_untouched_test_rows(spark, medium_dir, tmp_path):
-    scores = jobs.leak_free_model_comparison(spark, medium_dir, str(tmp_path)).toPandas()
+def test_exported_and_reloaded_models_score_as_trained(spark, medium_dir, balanced, tmp_path):
+    terms = jobs.tuned_model_export(spark, medium_dir, str(tmp_path)).toPandas()
+    assert len(terms) == 170
+    assert not terms.isna().any(axis=None)
+    is_scaled = terms.term.isin(NUMERIC) & (terms.model_name != "raw")
+    assert ((terms.scale_min != 0) | (terms.scale_max != 1)).equals(is_scaled)
+
+    copies = balance_survey(spark, medium_dir)
+    rows = copies.where("copy_no = 1")
+    exported = spark.read.parquet(str(tmp_path / "saved_model_terms.parquet"))
+    by_terms = score(rows, models_from_table(exported, LAYOUT))
+    by_terms = by_terms.select("model_name", KEY, "probability").toPandas()
+    reloaded = StoredModels.load(spark, str(tmp_path), LAYOUT).score(rows).toPandas()
+    scores = copies.select(KEY, TARGET).toPandas().merge(by_terms).merge(reloaded)
+    assert np.abs(scores.probability - scores.score).max() < 1e-9
+
+    raw, labels = balanced
+    metrics = pd.read_parquet(tmp_path / "metrics").set_index("model_name")
+    for name, own in scores.groupby("model_name"):
+        is_yes = own[TARGET] == "Yes"
+        reached = [np.mean((own.score > 0.5) == is_yes), brute_force.auc(is_yes, own.score)]
+        assert reached == pytest.approx(metrics.loc[name, METRICS[0:3:2]].tolist(), abs=0.005)
+        plain = brute_force.plain_fit_quality(brute_force.variant_inputs(name, raw, raw), labels)
+        assert reached == pytest.approx(plain, abs=0.04)
+
+
+@pytest.mark.parametrize(
+    ("job", "variants", "margin"),
+    [
+        (jobs.leak_free_model_comparison, {name: name for name in VARIANTS}, 0.04),
+        (jobs.tree_model_comparison, dict.fromkeys(TREES_AND_LOGISTIC, "raw"), 0.05),
+    ],
+)
+def test_leak_free_models_hold_up_on_untouched_test_rows(
+    spark, medium_dir, tmp_path, job, variants, margin
+):
+    scores = job(spark, medium_dir, str(tmp_path)).toPandas()
+    assert list(scores) == ["model_name", KEY, "label", "data_split", "probability", "prediction"]
+    assert (scores.prediction == (scores.probability > 0.5)).all()
     sides = scores[[KEY, "label", "data_split"]].drop_duplicates()
     distinct = brute_force.stated("distinct_responses", medium_dir)
     assert sorted(sides[KEY]) == sorted(distinct[distinct[TARGET].isin(["Yes", "No"])][KEY])
@@ -174,14 +215,16 @@ def test_leak_free_models_hold_up_on_untouched_test_rows(spark, medium_dir, tmp_
     fitted, held_out = brute_force.encode(train, train), brute_force.encode(test, train)
 
     metrics = pd.read_parquet(tmp_path / "metrics").set_index("model_name")
-    assert sorted(metrics.index) == ["pca_10", "pca_15", "pca_5", "raw", "scaled"]
+    assert sorted(metrics.index) == sorted(variants)
+    assert metrics.fit_seconds.min() > 0
     for name, rows in scores.query("data_split == 'test'").groupby("model_name"):
-        inputs = brute_force.variant_inputs(name, fitted, fitted)
+        inputs = brute_force.variant_inputs(variants[name], fitted, fitted)
         terms = brute_force.fit(inputs, train.label.to_numpy(), np.ones(len(train)), n_steps=150)
-        plain = brute_force.probabilities(brute_force.variant_inputs(name, held_out, fitted), terms)
+        tested = brute_force.variant_inputs(variants[name], held_out, fitted)
+        plain = brute_force.auc(test.label, brute_force.probabilities(tested, terms))
         reached = brute_force.auc(rows.label, rows.probability)
         assert reached == pytest.approx(metrics.test_auc[name])
-        assert reached >= brute_force.auc(test.label, plain) - 0.04
+        assert reached >= plain - margin
 
 
 @pytest.mark.parametrize(
@@ -196,6 +239,8 @@ def test_leak_free_models_hold_up_on_untouched_test_rows(spark, medium_dir, tmp_
         jobs.raw_model_report,
         jobs.state_models,
         jobs.train_and_score_new_wave,
+        jobs.tree_model_comparison,
+        jobs.tuned_model_export,
     ],
 )
 def test_there_is_no_model_without_a_second_class(spark, one_class_dir, job):
