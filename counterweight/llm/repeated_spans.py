@@ -33,6 +33,7 @@ from counterweight.llm.suffix_buckets import (
     Excerpts,
     Packer,
     frequent_slot,
+    growth,
     substring_hashes,
 )
 from counterweight.llm.suffix_sort import SuffixSorter
@@ -42,7 +43,9 @@ from counterweight.workspace import materialize
 # The mean size of a bucket's excerpts, and the most that a task sorts at once.
 BUCKET_BYTES = 2 << 20
 MAX_BUCKET_BYTES = 6 << 20
+BUCKETS_PER_TASK = 64
 FIRST_ANCHOR_SIZE = 24
+MAX_LENGTH = 1000
 # The sample that tunes compression and balance, and how often it must hold a frequent substring.
 PROFILE_BYTES = 4 << 20
 FREQUENT_COUNT = 8
@@ -82,8 +85,8 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     they are no repeats of each other and get the same spans. A row without an id is not searched
     and comes back whole.
     """
-    if min_length < 8:
-        raise ValueError("min_length must be at least 8")
+    if not 8 <= min_length <= MAX_LENGTH:
+        raise ValueError(f"min_length must be from 8 to {MAX_LENGTH}")
     texts = ids_and_bytes(docs)
     searched = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
     n_bytes = searched.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -120,17 +123,18 @@ def _find_repeats(texts: DataFrame, n_bytes: int, length: int, profile: _Profile
         return map(Excerpts.of_documents, batches)
 
     def parcels(batches: Batches) -> Iterator[Excerpts]:
-        # Long anchors cut text into many more excerpts, so less of it is taken at a time.
         rows = (row for batch in batches for row in batch.to_pylist())
-        return map(Packer(profile.dictionary).unpack, _loads(rows, BUCKET_BYTES // 4))
+        packer = Packer(profile.dictionary)
+        return (packer.unpack(load)[0] for load in _loads(rows, BUCKET_BYTES))
 
+    usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans, pending, read, anchor_size = None, texts, documents, FIRST_ANCHOR_SIZE
     while spans is None or n_bytes:
         anchor_size = min(anchor_size, length)
-        growth = 1 + 2 * (length - 1) / (length - anchor_size + 2)
-        n_buckets = max(math.ceil(n_bytes * growth / BUCKET_BYTES), 1)
+        n_buckets = max(math.ceil(n_bytes * growth(length, anchor_size) / BUCKET_BYTES), 1)
+        n_tasks = max(min(n_buckets, usual_tasks), math.ceil(n_buckets / BUCKETS_PER_TASK))
         dealer = Dealer(length, anchor_size, n_buckets, profile.frequent)
-        outcome = materialize(_deal_and_sort(pending, read, dealer, profile.dictionary))
+        outcome = materialize(_deal_and_sort(pending, read, dealer, profile.dictionary, n_tasks))
         found = outcome.where(F.col("size").isNull()).select("doc_id", "start", "end")
         spans = found if spans is None else spans.unionByName(found)
         pending, read = outcome.where(F.col("size").isNotNull()), parcels
@@ -143,15 +147,16 @@ def _deal_and_sort(
     read: Callable[[Batches], Iterator[Excerpts]],
     dealer: Dealer,
     dictionary: bytes,
+    n_tasks: int,
 ) -> DataFrame:
     """One shuffle of suffixes. Gives repeated spans, and the parcels of oversized buckets."""
 
     def deal(batches: Batches) -> Batches:
         packer = Packer(dictionary)
         for texts in read(batches):
-            for portion in texts.slices(dealer.length):
-                excerpts, buckets, repeats = dealer.deal(portion)
-                yield pa.RecordBatch.from_pylist(list(packer.pack(excerpts, buckets)), _WORK)
+            for portion in texts.slices(dealer.length, dealer.bytes_at_once):
+                *dealt, repeats = dealer.deal(portion)
+                yield pa.RecordBatch.from_pylist(list(packer.pack(*dealt)), _WORK)
                 yield _span_rows(repeats)
 
     def sort(batches: Batches) -> Batches:
@@ -169,13 +174,15 @@ def _deal_and_sort(
             loads = _loads(bucket, MAX_BUCKET_BYTES)
             first, second = next(loads), next(loads, None)
             if second is None:
-                yield _span_rows(_repeats_in_bucket(packer.unpack(first), dealer.length))
+                excerpts, tags = packer.unpack(first)
+                yield _span_rows(_repeats_among(excerpts.with_shared_anchors(tags), dealer.length))
             else:
                 for load in chain([first, second], loads):
                     yield pa.RecordBatch.from_pylist(load, _WORK)
 
     schema = from_arrow_schema(_WORK)
-    dealt = rows.mapInArrow(deal, schema).repartition(F.coalesce("bucket", "doc_id"))
+    task = F.pmod(F.coalesce("bucket", F.xxhash64("doc_id", "start")), F.lit(n_tasks)).cast("int")
+    dealt = rows.mapInArrow(deal, schema).repartitionById(n_tasks, task)
     return dealt.sortWithinPartitions(F.asc_nulls_first("bucket")).mapInArrow(sort, schema)
 
 
@@ -192,7 +199,7 @@ def _loads(parcels: Iterable[dict], max_bytes: int) -> Iterator[list[dict]]:
         yield load
 
 
-def _repeats_in_bucket(excerpts: Excerpts, length: int) -> np.ndarray:
+def _repeats_among(excerpts: Excerpts, length: int) -> np.ndarray:
     """The spans of strings that a neighbour in the suffix array holds at an earlier place."""
     offsets = offsets_of(excerpts.sizes)
     owners, skipped = enumerate_parts(excerpts.sizes - length + 1)
@@ -202,7 +209,8 @@ def _repeats_in_bucket(excerpts: Excerpts, length: int) -> np.ndarray:
     to_place = (doc_ranks << 32) + excerpts.starts - offsets[:-1]
 
     repeated = np.zeros(len(excerpts.data) + 1, bool)
-    for starts, same in SuffixSorter(excerpts.data).sorted_blocks(offsets[owners] + skipped, length):
+    suffixes = offsets[owners] + skipped
+    for starts, same in SuffixSorter(excerpts.data).sorted_blocks(suffixes, length):
         grouped = same | np.append(same[1:], False)
         starts, heads = starts[grouped], ~same[grouped]
         places = to_place[owner_at[starts]] + starts
@@ -247,7 +255,7 @@ def _cut(texts: DataFrame, repeats: DataFrame, dictionary: bytes) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(results, _RESULT)
 
-    # No text reaches 2 GiB, so both ends of a span fit one number. A text has fewer than bytes.
+    # No text reaches 2 GiB, so both ends of a span fit one number.
     as_number = F.shiftleft("start", 32) + F.col("end")
     spans = repeats.groupBy("doc_id").agg(F.collect_set(as_number).alias("spans"))
     packed = texts.mapInArrow(compress, "doc_id long, text binary")

@@ -3,7 +3,8 @@
 A suffix goes to the bucket of its *anchor*: the short substring with the smallest hash within its
 first ``length`` bytes. Suffixes that agree in those bytes have the same anchor, wherever they are.
 Neighbouring suffixes mostly do too, so they travel together as one *excerpt* of the text, and the
-shuffle carries a few times the corpus rather than ``length`` times.
+shuffle carries a few times the corpus rather than ``length`` times. An excerpt also carries a *tag*
+from its anchor's hash. If no other has that tag, none of its suffixes has an equal anywhere.
 """
 
 from __future__ import annotations
@@ -27,11 +28,16 @@ from counterweight.llm.arrays import (
 )
 from counterweight.llm.suffix_sort import eight_byte_words
 
-# Text that a task cuts into excerpts at a time, and the part of it that is hashed at a time.
-SLICE_BYTES = 4 << 20
+# The excerpts that a task cuts at a time, and the text that it hashes at a time.
+EXCERPT_BYTES_AT_ONCE = 14 << 20
 STRIDE_BYTES = 1 << 15
 # Frequent substrings are noted in a table of this many slots.
 FREQUENT_SLOTS = 1 << 19
+# The bit of a tag that says that the anchor occurs again within the excerpt itself.
+_RECURS = 1
+_TAG_BITS = 24
+# The low bits of an anchor hold its position within the stride.
+_POSITION_BITS = np.uint64(16)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,13 +62,23 @@ class Excerpts:
         data = gather(self.data, offsets_of(self.sizes)[owners] + skipped, sizes)
         return Excerpts(self.doc_ids[owners], self.starts[owners] + skipped, sizes, data)
 
-    def slices(self, length: int) -> Iterator[Excerpts]:
-        """Portions of bounded size that hold each string of ``length`` bytes exactly once."""
+    def take(self, chosen: np.ndarray) -> Excerpts:
+        """The excerpts with these numbers."""
+        data, _ = flat_bytes(byte_strings(self.data, self.sizes).take(chosen))
+        return Excerpts(self.doc_ids[chosen], self.starts[chosen], self.sizes[chosen], data)
+
+    def with_shared_anchors(self, tags: np.ndarray) -> Excerpts:
+        """Of all excerpts of a bucket, those whose anchor may occur a second time."""
+        _, anchors, counts = np.unique(tags | _RECURS, return_inverse=True, return_counts=True)
+        return self.take(np.flatnonzero((counts[anchors] > 1) | (tags & _RECURS > 0)))
+
+    def slices(self, length: int, size: int) -> Iterator[Excerpts]:
+        """Portions of about this size that hold each string of ``length`` bytes exactly once."""
         strings = np.maximum(self.sizes - length + 1, 0)
-        owners, numbers = enumerate_parts(-(-strings // SLICE_BYTES))
-        skipped = numbers * SLICE_BYTES
-        sizes = np.minimum(strings[owners] - skipped, SLICE_BYTES) + length - 1
-        for rows in slices_of_size(sizes, SLICE_BYTES):
+        owners, numbers = enumerate_parts(-(-strings // size))
+        skipped = numbers * size
+        sizes = np.minimum(strings[owners] - skipped, size) + length - 1
+        for rows in slices_of_size(sizes, size):
             yield self.parts(owners[rows], skipped[rows], sizes[rows])
 
     def spans(self) -> np.ndarray:
@@ -88,6 +104,11 @@ def frequent_slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(FREQUENT_SLOTS - 1)).view(np.int64)
 
 
+def growth(length: int, anchor_size: int) -> float:
+    """About how many bytes of excerpts a byte of text gives."""
+    return min(1 + 2 * (length - 1) / (length - anchor_size + 2), length)
+
+
 @dataclass(frozen=True)
 class Dealer:
     """One way to assign suffixes to buckets by their first ``length`` bytes.
@@ -101,31 +122,40 @@ class Dealer:
     n_buckets: int
     frequent: np.ndarray
 
-    def deal(self, texts: Excerpts) -> tuple[Excerpts, np.ndarray, np.ndarray]:
-        """Cut texts into excerpts: the distinct ones by bucket, their buckets, and repeated spans.
+    @property
+    def bytes_at_once(self) -> int:
+        """How much text to deal in one go."""
+        return int(EXCERPT_BYTES_AT_ONCE / growth(self.length, self.anchor_size))
+
+    def deal(self, texts: Excerpts) -> tuple[Excerpts, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut texts into excerpts: the distinct ones, their buckets and tags, and repeated spans.
 
         Of identical excerpts only the earliest needs to travel; the others are known to be repeats.
         """
-        owners, skipped, sizes, buckets = self._runs(texts)
+        owners, skipped, sizes, buckets, tags = self._runs(texts)
         excerpts = texts.parts(owners, skipped, sizes)
         contents = pc.dictionary_encode(byte_strings(excerpts.data, sizes)).indices.to_numpy()
-        order = np.lexsort((excerpts.starts, excerpts.doc_ids, contents))
-        earliest = run_heads(contents[order])
-        elsewhere = run_heads(excerpts.doc_ids[order], excerpts.starts[order])
-        sent = np.sort(order[earliest])
+        copied = np.flatnonzero(np.bincount(contents)[contents] > 1)
+        keys = [key[copied] for key in (excerpts.starts, excerpts.doc_ids, contents)]
+        copied = copied[np.lexsort(keys)]
+        is_later = ~run_heads(contents[copied])
+        elsewhere = run_heads(excerpts.doc_ids[copied], excerpts.starts[copied])
+        repeats = excerpts.spans()[:, np.sort(copied[is_later & elsewhere])]
+        sent = np.delete(np.arange(len(sizes)), copied[is_later])
         sent = sent[np.argsort(buckets[sent], kind="stable")]
-        repeats = excerpts.spans()[:, np.sort(order[elsewhere & ~earliest])]
-        return texts.parts(owners[sent], skipped[sent], sizes[sent]), buckets[sent], repeats
+        return excerpts.take(sent), buckets[sent], tags[sent], repeats
 
     def _runs(self, texts: Excerpts) -> tuple[np.ndarray, ...]:
-        """The stretches whose suffixes share an anchor: owner, offset in it, size and bucket."""
-        changes, anchors = [], []
+        """The stretches whose suffixes share an anchor: owner, offset in it, size, bucket, tag."""
+        changes, hashes, recurs = [], [], []
         for first in range(0, len(texts.data) - self.length + 1, STRIDE_BYTES):
-            found = self._anchors(texts.data[first : first + STRIDE_BYTES + self.length - 1])
-            heads = np.flatnonzero(run_heads(found))
-            changes.append(heads + first)
-            anchors.append(found[heads])
-        changes, anchors = np.concatenate(changes), np.concatenate(anchors)
+            anchors = self._anchors(texts.data[first : first + STRIDE_BYTES + self.length - 1])
+            moves = np.flatnonzero(run_heads(anchors))
+            heads = np.flatnonzero(run_heads(anchors[moves] >> _POSITION_BITS))
+            changes.append(moves[heads] + first)
+            hashes.append(anchors[moves[heads]] >> _POSITION_BITS)
+            recurs.append(np.diff(heads, append=len(moves)) > 1)
+        changes, hashes, recurs = map(np.concatenate, (changes, hashes, recurs))
 
         offsets = offsets_of(texts.sizes)
         cuts = np.sort(np.concatenate([changes, offsets[:-1]]))
@@ -133,14 +163,19 @@ class Dealer:
         ends = np.minimum(np.append(cuts[1:], offsets[-1]) + self.length - 1, offsets[owners + 1])
         whole = ends - cuts >= self.length
         cuts, owners, ends = cuts[whole], owners[whole], ends[whole]
-        scattered = anchors[np.searchsorted(changes, cuts, "right") - 1] * _MIXER >> np.uint64(16)
-        return owners, cuts - offsets[owners], ends - cuts, scattered.view(np.int64) % self.n_buckets
+
+        runs = np.searchsorted(changes, cuts, "right") - 1
+        scattered = (hashes[runs] * _MIXER >> np.uint64(1)).view(np.int64)
+        buckets, tags = np.divmod(scattered, 1 << _TAG_BITS)
+        tags = tags & ~_RECURS | recurs[runs]
+        return owners, cuts - offsets[owners], ends - cuts, buckets % self.n_buckets, tags
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The smallest substring hash within each ``length`` bytes, by doubling the reach."""
         hashes = substring_hashes(data, self.anchor_size)
-        demoted = self.frequent.take(frequent_slot(hashes)).astype(np.uint64) << np.uint64(63)
-        smallest = hashes >> np.uint64(1) | demoted
+        smallest = self.frequent.take(frequent_slot(hashes)).astype(np.uint64) << np.uint64(63)
+        smallest |= hashes >> (_POSITION_BITS + np.uint64(1)) << _POSITION_BITS
+        smallest |= np.arange(len(hashes), dtype=np.uint64)
         reach, wanted = 1, self.length - self.anchor_size + 1
         while reach < wanted:
             step = min(reach, wanted - reach)
@@ -158,25 +193,26 @@ class Packer:
         self.decompress = zstandard.ZstdDecompressor(shared).decompress
         self._compress_numbers = zstandard.ZstdCompressor(1).compress
 
-    def pack(self, excerpts: Excerpts, buckets: np.ndarray) -> Iterator[dict]:
+    def pack(self, excerpts: Excerpts, buckets: np.ndarray, tags: np.ndarray) -> Iterator[dict]:
         """One parcel per bucket of excerpts that are sorted by bucket."""
         offsets = offsets_of(excerpts.sizes)
-        places = np.stack([excerpts.doc_ids, excerpts.starts, excerpts.sizes], axis=1)
+        places = np.stack([excerpts.doc_ids, excerpts.starts, excerpts.sizes, tags], axis=1)
         # Byte planes: the high bytes of neighbouring numbers are alike and all but vanish.
-        planes = places.astype("<i8").view(np.uint8).T
+        planes = places.astype("<i8").view(np.uint8).T.copy()
         firsts = np.flatnonzero(run_heads(buckets)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(buckets)], strict=True):
             data = excerpts.data[offsets[first] : offsets[end]]
             yield {
                 "bucket": int(buckets[first]),
                 "size": len(data),
-                "places": self._compress_numbers(planes[:, first:end].tobytes()),
+                "places": self._compress_numbers(planes[:, first:end].copy()),
                 "data": self.compress(data),
             }
 
-    def unpack(self, parcels: Sequence[dict]) -> Excerpts:
-        """The excerpts of some parcels together."""
+    def unpack(self, parcels: Sequence[dict]) -> tuple[Excerpts, np.ndarray]:
+        """The excerpts of some parcels together, and their tags."""
         planes = [np.frombuffer(self.decompress(parcel["places"]), np.uint8) for parcel in parcels]
-        places = np.hstack([plane.reshape(24, -1) for plane in planes]).T.copy().view("<i8")
+        places = np.hstack([plane.reshape(32, -1) for plane in planes]).T.copy().view("<i8")
         data = b"".join(self.decompress(parcel["data"]) for parcel in parcels)
-        return Excerpts(*places.T.copy(), np.frombuffer(data, np.uint8))
+        doc_ids, starts, sizes, tags = places.T.copy()
+        return Excerpts(doc_ids, starts, sizes, np.frombuffer(data, np.uint8)), tags
