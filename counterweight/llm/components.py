@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.llm.hot_keys import look_up, with_group_values
-from counterweight.workspace import materialize
+from counterweight.workspace import frees_scratch, materialize
 
 LINK_COLUMNS = "node long, other long"
 LINKS_AT_ONCE = 500_000
@@ -47,8 +47,9 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "other": nodes[roots[moved]]})
 
 
+@frees_scratch
 def spanning_stars(links: DataFrame) -> DataFrame:
-    """Link every ``node`` of the links, as ``other``, to its component's smallest, but for that."""
+    """Per ``node`` that links connect to a smaller one, the smallest such as ``other``."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contracted(np.stack([column.to_numpy() for column in b.columns]) for b in batches)

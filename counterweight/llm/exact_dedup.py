@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.columns import unused_name
 from counterweight.functions.randomness import DEFAULT_SEED
 from counterweight.llm.arrays import byte_strings, enumerate_parts, flat_bytes, slices_of_size
 from counterweight.llm.hot_keys import broadcast_if_small, with_group_values
-from counterweight.llm.texts import WHITE_SPACE, text_bytes, text_or_empty, unused_name
-from counterweight.workspace import materialize
+from counterweight.llm.texts import WHITE_SPACE, text_bytes, text_or_empty
+from counterweight.workspace import frees_scratch, materialize
 
 MODULUS = 2**61 - 1
 CHUNK_BYTES = 1 << 16
@@ -61,6 +62,7 @@ class PolynomialHash:
         return ((high << 32) + low) * pow(self._base, bytes_after, MODULUS) % MODULUS
 
 
+@frees_scratch
 def find_exact_copies(
     docs: DataFrame, *of_text: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -83,6 +85,7 @@ def find_exact_copies(
     )
 
 
+@frees_scratch
 def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
 

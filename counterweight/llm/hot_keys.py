@@ -7,47 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.texts import unused_name
+from counterweight.functions.columns import unused_name
+from counterweight.operators.lookups import salt_of, salted_join
 from counterweight.workspace import materialize
 
-SALTS = 1024
 # The most that a table may hold, written out as JSON, to be sent to every executor.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def _salt(spread_by: Column | str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("short")
-
-
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: Column | str
 ) -> DataFrame:
     """Give each row aggregates over its group. Unlike a window, this never gathers a group.
 
     Groups are aggregated map-side, and each one's result is sent to just the salts that its rows
-    have, so a hot group is joined in ``SALTS`` parts and a small one is not multiplied. Rows with
+    have, so a hot group is joined in many parts and a small one is not multiplied. Rows with
     a null key belong to no group and are left out.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by))
+    salted = rows.withColumn("_salt", salt_of(spread_by))
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     per_salt = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-) -> DataFrame:
-    """An inner or left join in which the table's lines go to each salt that their rows have."""
-    salt = unused_name(rows, "_salt")
-    salted = rows.withColumn(salt, _salt(spread_by))
-    per_salt = table.join(salted.select(*keys, salt).distinct(), list(keys))
-    return salted.join(per_salt, [*keys, salt], how).drop(salt)
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The table, stored, and marked for broadcast if it is measured to be small.
 

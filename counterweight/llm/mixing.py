@@ -18,12 +18,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterweight.functions.columns import constant
+from counterweight.functions.columns import constant, unused_name
 from counterweight.functions.randomness import DEFAULT_SEED, random_bits
 from counterweight.llm.hot_keys import look_up
-from counterweight.llm.texts import WHITE_SPACE, text_or_empty, unused_name
+from counterweight.llm.texts import WHITE_SPACE, text_or_empty
 from counterweight.operators.ordering import totals_across_ranges
-from counterweight.workspace import materialize
+from counterweight.workspace import frees_scratch, materialize
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -72,6 +72,7 @@ class Mixture:
         """Per leaf that may be drawn from: its ``path``, its ``n_tokens`` and its ``budget``."""
         return self._budgets(self._sizes(docs))
 
+    @frees_scratch
     def draw(self, docs: DataFrame, epoch_column: str | None = None) -> DataFrame:
         """The rows, with all their columns, once for each epoch in which they are drawn.
 

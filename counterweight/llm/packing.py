@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from counterweight.llm.packing_plan import Layout, plan_sequences
 from counterweight.operators.ordering import row_numbers
-from counterweight.workspace import materialize, small_table
+from counterweight.workspace import frees_scratch, materialize, small_table
 
 _RUN_COLUMNS = "length long, first long, last long, each long, sequence_id long, offset long"
 
 
+@frees_scratch
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece a ``sequence_id`` from 0 and an ``offset`` there, gapless from 0.
 

@@ -25,7 +25,7 @@ from counterweight.llm.arrays import enumerate_parts
 from counterweight.llm.components import LINK_COLUMNS, contracted, spanning_stars, with_components
 from counterweight.llm.hot_keys import broadcast_if_small, with_group_values
 from counterweight.llm.texts import text_bytes
-from counterweight.workspace import materialize
+from counterweight.workspace import frees_scratch, materialize
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
@@ -80,6 +80,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ]
 
 
+@frees_scratch
 def group_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Add ``component_id`` to ``doc_id`` and ``fingerprint``: the smallest id that links reach.
 
@@ -109,6 +110,7 @@ def find_near_duplicates(
     return group_fingerprints(docs.select("doc_id", fingerprint), max_distance)
 
 
+@frees_scratch
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterweight.llm.components import spanning_stars, with_components
-from counterweight.llm.hot_keys import salted_join, with_group_values
+from counterweight.llm.hot_keys import with_group_values
 from counterweight.llm.spot_signatures import SpotSigs, length_partition, pruned_jaccard
-from counterweight.workspace import materialize
+from counterweight.operators.lookups import salted_join
+from counterweight.workspace import frees_scratch, materialize
 
 _BUCKET = ["signature", "partition"]
 
 
+@frees_scratch
 def find_similar_documents(
     docs: DataFrame, threshold: float = 0.8, spots: SpotSigs | None = None
 ) -> DataFrame:

@@ -33,11 +33,3 @@ def plain_words(text: bytes) -> list[bytes]:
     """The text's words in lower case, without punctuation."""
     lowered = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower())
     return lowered.encode().translate(_PUNCTUATION_TO_SPACE).split()
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
