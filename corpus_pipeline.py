@@ -13,7 +13,7 @@ from counterweight.llm import jobs
 from counterweight.llm.exact_dedup import drop_exact_copies
 from counterweight.llm.simhash import drop_near_duplicates
 from counterweight.sources.tables import read_table
-from counterweight.workspace import materialize
+from counterweight.workspace import frees_scratch, materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
