@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.hot_keys import look_up, with_group_values
+from counterweight.llm.hot_keys import with_group_values
 from counterweight.workspace import frees_scratch, materialize
 
 LINK_COLUMNS = "node long, other long"
@@ -68,7 +68,7 @@ def spanning_stars(links: DataFrame) -> DataFrame:
         links = handed_on.where("other > node").select("other", "smallest").toDF("node", "other")
 
 
-def with_components(rows: DataFrame, stars: DataFrame, spread_by: str) -> DataFrame:
+def with_components(rows: DataFrame, stars: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id that a row's ``node`` is connected to, or its own."""
-    joined = look_up(rows, F.col("node"), stars, "component_id", spread_by)
+    joined = rows.join(stars.toDF("node", "component_id"), "node", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "node"))

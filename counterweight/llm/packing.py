@@ -41,8 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # The plan's size is bounded by the capacity: a few runs per length.
     runs = small_table(pieces.sparkSession, _runs(plan_sequences(histogram)), _RUN_COLUMNS)
     rows = stored.select("length", F.struct("*").alias("row"))
-    order = [F.xxhash64("row.doc_id", "row.piece"), F.xxhash64("row")]
-    numbered = row_numbers(rows, ["length"], order, "number")
+    numbered = row_numbers(rows, ["length"], [F.xxhash64("row.doc_id", "row.piece")], "number")
     placed = numbered.join(F.broadcast(runs), "length").where("number BETWEEN first AND last")
     return placed.selectExpr(
         "row.*",

@@ -93,8 +93,8 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFr
     distinct = members.where("doc_id = other").select("fingerprint", "doc_id").distinct()
     copies = members.where("doc_id <> other").select(F.col("doc_id").alias("node"), "other")
     stars = spanning_stars(_links(distinct, max_distance).union(copies))
-    nodes = stored.withColumn("node", F.col("doc_id"))
-    return with_components(nodes, stars, spread_by="doc_id").drop("node")
+    grouped = with_components(stored.withColumnRenamed("doc_id", "node"), stars)
+    return grouped.withColumnRenamed("node", "doc_id")
 
 
 def find_near_duplicates(

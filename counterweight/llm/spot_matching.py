@@ -45,7 +45,7 @@ def find_similar_documents(
     stars = spanning_stars(stars.union(_verified(_across_groups(index, stars), sets, threshold)))
 
     sized = signed.select("node", F.array_size("signatures").alias("n_signatures"))
-    return with_components(sized, stars, "node").withColumnRenamed("node", "doc_id")
+    return with_components(sized, stars).withColumnRenamed("node", "doc_id")
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -68,7 +68,7 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _across_groups(index: DataFrame, stars: DataFrame) -> DataFrame:
     """The pairs that share a bucket but no group. One of each lies outside the largest group."""
-    members = materialize(with_components(index, stars, "signature"))
+    members = materialize(with_components(index, stars))
     sizes = members.groupBy(*_BUCKET, "component_id").count()
     largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component_id")).alias("largest"))
     outside = salted_join(members, largest, _BUCKET, "node").where("component_id <> largest.component_id")
