@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 import xxhash
@@ -19,9 +19,12 @@ _CONTAINERS = _names(
     "article aside blockquote center details dialog div dl fieldset figure footer form header"
     " hgroup main menu nav ol section table tbody td tfoot thead tr ul"
 )
-_PARAGRAPHS = _names("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th")
-_WITHOUT_CONTENT = _names("area base body col embed head html img input link meta source track wbr")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PARAGRAPHS = _HEADINGS | _names("address caption dd dt figcaption legend li p pre summary th")
 _NOT_TEXT = _names("iframe noscript script style textarea title")
+_WITHOUT_CONTENT = _NOT_TEXT | _names(
+    "area base body br col embed head hr html img input link meta source track wbr"
+)
 # Starting one of these ends the open elements listed with it. Any block ends an open paragraph.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -48,8 +51,9 @@ _MODIFIER = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _FROM_FIRST_DIGIT = re.compile(r"\d[\da-f]*|>")
 
-# A container inherits this share of a child's score.
+# The shares of its score that a container passes to its parent, and that a link's text earns.
 INHERITED = 0.6
+LINKED = 0.1
 
 
 class Element:
@@ -62,7 +66,10 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.step, self.is_clutter, self.looks_like_article = _describe(tag, attributes)
+        self.is_link = tag == "a" and "href" in attributes.lower()
         self.block = self if parent is None or _is_block(tag) else parent.block
+        # In listings, classes such as "comment" only colour the text.
+        self.is_clutter &= self.block is self or self.block.tag != "pre"
         self.article = self if tag == "article" else parent and parent.article
         self.path_id = 0 if parent is None else parent.path_id
         if tag in _CONTAINERS:
@@ -79,7 +86,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         return tag, tag in _CLUTTER_TAGS, tag in _ARTICLE_WORDS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _MODIFIER.match(name)]
-    named = " ".join([*classes, values.get("id", ""), values.get("role", "")])
+    # A heading's id repeats its words and says nothing of its role.
+    own_id = "" if tag in _HEADINGS else values.get("id", "")
+    named = " ".join([*classes, own_id, values.get("role", "")])
     words = set(map(str.lower, _WORD.findall(named)))
     hidden = "hidden" in values or _HIDDEN.search(values.get("style", "")) is not None
     step = ".".join([tag, *sorted({_FROM_FIRST_DIGIT.sub("", name.lower()) for name in classes})])
@@ -87,13 +96,80 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return step, is_clutter, tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS)
 
 
+def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Each stretch of text with the markup after it: whether that ends an element, tag, attributes.
+
+    Comments and the page's end have an empty tag. What scripts and their like hold is skipped.
+    """
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        slash, tag, attributes = markup.groups("")
+        tag = tag.lower()
+        yield html[position : markup.start()], bool(slash), tag, attributes
+        position = markup.end()
+        if tag in _NOT_TEXT and not slash and not attributes.endswith("/"):
+            end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, position)
+            position = end.start() if end else len(html)
+    yield html[position:], False, "", ""
+
+
+class _TreeBuilder:
+    """Collects elements, parents first, and blocks, each as its element and its runs of text."""
+
+    def __init__(self) -> None:
+        self.elements = [Element("", "", None)]
+        self.blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
+        self._open = self.elements.copy()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._in_block = False
+
+    def add_text(self, text: str) -> None:
+        current = self._open[-1]
+        if not self._in_block:
+            self.blocks.append((current.block, []))
+            self._in_block = True
+        self.blocks[-1][1].append((current, text))
+        current.n_characters += len(text.strip())
+
+    def end_block(self) -> None:
+        self._in_block = False
+
+    def open(self, tag: str, attributes: str) -> None:
+        if _is_block(tag):
+            for ended in ["p", *_ENDS.get(tag, "").split()]:
+                if self._open[-1].block.tag == ended:
+                    self.close(ended)
+        elif attributes.endswith("/") and "href" not in attributes:
+            return
+        self._depths[tag].append(len(self._open))
+        self._open.append(Element(tag, attributes, self._open[-1]))
+        self.elements.append(self._open[-1])
+
+    def close(self, tag: str) -> None:
+        """End the innermost element with this tag. An inline one cannot end a block inside it."""
+        if not self._depths[tag]:
+            return
+        depth = self._depths[tag][-1]
+        if _is_block(tag) or self._open[depth].block is self._open[-1].block:
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+
 class Outline:
     """The elements and text blocks of one page. Unclosed and stray tags are forgiven."""
 
     def __init__(self, html: str) -> None:
-        self._elements = [Element("", "", None)]
-        self._blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
-        self._read(html)
+        tree = _TreeBuilder()
+        for text, is_end, tag, attributes in _tokens(html):
+            if text or tag == "br":
+                tree.add_text(unescape(text) + " " * (tag == "br"))
+            if tag == "hr" or _is_block(tag):
+                tree.end_block()
+            if is_end:
+                tree.close(tag)
+            elif tag and tag not in _WITHOUT_CONTENT:
+                tree.open(tag, attributes)
+        self._elements, self._blocks = tree.elements, tree.blocks
         self._weigh()
 
     def best_path(self) -> str | None:
@@ -131,46 +207,6 @@ class Outline:
         )
         return "\n\n".join(filter(None, texts)) if inside else None
 
-    def _read(self, html: str) -> None:
-        stack, depths = self._elements.copy(), defaultdict(list)
-        runs, position = None, 0
-
-        def close(tag: str) -> None:
-            depth = depths[tag][-1]
-            while len(stack) > depth:
-                depths[stack.pop().tag].pop()
-
-        while position < len(html):
-            markup = _MARKUP.search(html, position)
-            text = html[position : markup and markup.start()]
-            position = markup.end() if markup else len(html)
-            closing, tag, attributes = markup.groups("") if markup else ("", "", "")
-            tag = tag.lower()
-            if text or tag == "br":
-                if runs is None:
-                    self._blocks.append((stack[-1].block, runs := []))
-                runs.append((stack[-1], unescape(text) + " " * (tag == "br")))
-                stack[-1].n_characters += len(text.strip())
-
-            if tag in _NOT_TEXT and not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, position)
-                position = end.start() if end else len(html)
-            elif tag == "hr":
-                runs = None
-            elif tag and tag != "br" and tag not in _WITHOUT_CONTENT and tag not in _NOT_TEXT:
-                if is_block := _is_block(tag):
-                    runs = None
-                if closing:
-                    if depths[tag] and (is_block or stack[depths[tag][-1]].block is stack[-1].block):
-                        close(tag)
-                elif is_block or tag == "a" or not attributes.endswith("/"):
-                    for ended in ["p", *_ENDS.get(tag, "").split()] if is_block else ():
-                        if stack[-1].block.tag == ended:
-                            close(ended)
-                    depths[tag].append(len(stack))
-                    stack.append(Element(tag, attributes, stack[-1]))
-                    self._elements.append(stack[-1])
-
     def _weigh(self) -> None:
         """Sum text and links from the leaves up, then pass the verdict on clutter down."""
         total = sum(element.n_characters for element in self._elements)
@@ -178,8 +214,9 @@ class Outline:
             element.score = element.n_characters
         for element in self._elements[:0:-1]:
             tag, parent = element.tag, element.parent
-            if tag == "a":
-                element.score, element.n_linked, element.n_links = 0, element.n_characters, 1
+            if element.is_link:
+                element.score *= LINKED
+                element.n_linked, element.n_links = element.n_characters, 1
             elif tag == "h1":
                 element.has_title, element.holds_article = True, element.article is not None
             # A wrapper around the article is no clutter, whatever it is called.

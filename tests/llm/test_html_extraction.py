@@ -34,11 +34,12 @@ COLUMNS = "page_id long, url string, html string"
             "Title\n\nOne two\n\nThree",
         ),
         ("<form><div class='sidebar-layout'><main><p>Wrapped</p></main></div></form>", "Wrapped"),
-        ("<div><p>Text of the page</p><ul>" + "<li><a>link</a>" * 3 + "</ul>", "Text of the page"),
+        ("<div><p>Text of the page</p><ul>" + "<li><a href=/>link</a>" * 3, "Text of the page"),
+        ('<h2 id="related">Related</h2><pre>x <i class="comment"># y</i>', "Related\n\nx # y"),
         ("<div><h1>Title</h1><div><p>Some text</p></div></div><p>x", "Title\n\nSome text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_a_page_on_its_own(page, expected):
     assert main_text(page, [])[0] == expected
