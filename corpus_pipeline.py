@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``. Every result is written as Parquet to the shared folder and read
-back, so a lost executor costs part of one stage and never the stages before it.
+return the columns of ``documents``. Every result is written as Parquet to the shared folder and
+read back, so a lost executor costs part of one stage and never the stages before it.
 """
 
 from __future__ import annotations
