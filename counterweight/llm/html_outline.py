@@ -33,9 +33,9 @@ _CLUTTER_TAGS = _names("aside button dialog footer form header menu nav object s
 _CLUTTER_WORDS = _names(
     "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo recommended related replies reply respond search share sharing"
-    " side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    " discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo recommended related replies reply respond search share"
+    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article body content entry main post story text")
 

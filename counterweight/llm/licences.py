@@ -2,8 +2,8 @@
 
 Copies of a licence differ in case, line breaks, punctuation, the copyright line and the spelling of
 a few words. A canonical form leaves all that out, and its SHA-256 digest is joined to those of the
-known licences. A match is always of a whole text or a whole line: one changed word, such as an added
-"not", and it is no longer that licence.
+known licences. A match is always of a whole text or a whole line: one changed word, such as an
+added "not", and it is no longer that licence.
 """
 
 from __future__ import annotations
@@ -77,9 +77,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     variant = F.xxhash64(text_or_empty("text")).alias("variant")
     bare = docs.select("doc_id", variant, _bare_lines("text").alias("bare"))
-    units = bare.select(
-        "doc_id", "variant", F.posexplode_outer(F.array_prepend(F.split("bare", "\n"), F.col("bare")))
-    )
+    whole_then_lines = F.array_prepend(F.split("bare", "\n"), F.col("bare"))
+    units = bare.select("doc_id", "variant", F.posexplode_outer(whole_then_lines))
     is_whole, found = F.col("pos") == 0, F.col("licence_id")
     digests = units.where(is_whole | (F.col("col") != "")).select(
         "doc_id", "variant", "pos", F.sha2(_respelled("col"), 256).alias("digest")

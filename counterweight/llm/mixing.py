@@ -76,10 +76,11 @@ class Mixture:
     def draw(self, docs: DataFrame, epoch_column: str | None = None) -> DataFrame:
         """The rows, with all their columns, once for each epoch in which they are drawn.
 
-        The epoch, from 0, is written to ``epoch_column`` if that is given. A leaf exceeds its budget
-        by less than one document. The order within an epoch is a hash of seed, epoch and ``doc_id``,
-        so rows of a leaf that share an id, or have none, are drawn together. A text without tokens
-        costs nothing and is drawn if it lies before the cut-off; a leaf of only such gives nothing.
+        The epoch, from 0, is written to ``epoch_column`` if that is given. A leaf exceeds its
+        budget by less than one document. The order within an epoch is a hash of seed, epoch and
+        ``doc_id``, so rows of a leaf that share an id, or have none, are drawn together. A text
+        without tokens costs nothing and is drawn if it lies before the cut-off; a leaf of only such
+        gives nothing.
         """
         sizes = materialize(self._sizes(docs))
         leaves = materialize(self._budgets(sizes)).selectExpr(
@@ -114,8 +115,10 @@ class Mixture:
         supply = F.when(allowed, F.col("n_tokens") * self.max_epochs).otherwise(0)
         leaves = sizes.groupBy("path").agg(F.sum("n_tokens").alias("n_tokens"))
         leaves = materialize(leaves.withColumn("supply", supply))
-        in_corpus, on_offer = (n or 0 for n in leaves.agg(F.sum("n_tokens"), F.sum("supply")).first())
-        total = int(in_corpus * self.corpus_share) if self.total_tokens is None else self.total_tokens
+        in_corpus, on_offer = leaves.agg(F.sum("n_tokens"), F.sum("supply")).fillna(0).first()
+        total = self.total_tokens
+        if total is None:
+            total = int(in_corpus * self.corpus_share)
 
         leaves, parents = leaves.where("supply > 0"), None
         for depth, weight in enumerate(weights):
@@ -126,7 +129,8 @@ class Mixture:
             if parents is None:
                 nodes = nodes.withColumn("to_share", F.lit(min(total, on_offer)))
             else:
-                nodes = nodes.join(parents.select("path", "budget").toDF("parent", "to_share"), "parent")
+                handed_down = parents.selectExpr("path AS parent", "budget AS to_share")
+                nodes = nodes.join(handed_down, "parent")
             parents = _share_out(nodes)
         return parents.select("path", "n_tokens", "budget")
 
@@ -144,8 +148,9 @@ class Mixture:
 def _share_out(nodes: DataFrame) -> DataFrame:
     """Split each parent's tokens by weight, none above a child's supply, in whole numbers.
 
-    The windows hold one row per sibling. Sorted by how soon they run dry, the first so many children
-    give all they have and the others share the rest; the true cut is the one that pays those most.
+    The windows hold one row per sibling. Sorted by how soon they run dry, the first so many
+    children give all they have and the others share the rest; the true cut is the one that pays
+    those most.
     """
     family = Window.partitionBy("parent").orderBy(F.col("supply") / F.col("weight"), "path")
     first, last = Window.unboundedPreceding, Window.unboundedFollowing

@@ -51,7 +51,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its token ``ids`` end to end and the ``doc_ids`` and ``lengths`` in it."""
+    """Per ``sequence_id``, its ``ids`` end to end and the ``doc_ids`` and ``lengths`` in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(

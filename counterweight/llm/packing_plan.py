@@ -1,9 +1,9 @@
 """Planning sequences from a histogram of lengths by non-negative least squares.
 
 A *pattern* is up to three lengths that fill a sequence exactly. How often to use each is fitted so
-that the patterns add up to the histogram (Krell et al., 2021). The fit is rounded to what the pieces
-allow, and those that are left over are packed best-fit. The work depends on the capacity alone, not
-on the number of pieces.
+that the patterns add up to the histogram (Krell et al., 2021). The fit is rounded to what the
+pieces allow, and those that are left over are packed best-fit. The work depends on the capacity
+alone, not on the number of pieces.
 """
 
 from __future__ import annotations

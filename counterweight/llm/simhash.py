@@ -143,7 +143,8 @@ def _links(distinct: DataFrame, radius: int) -> DataFrame:
 
         masks = [row.mask for row in shared.where(crowded).select("mask").distinct().collect()]
         if masks:
-            pending = materialize(keyed.join(shared.where(crowded), _BUCKET, "left_semi").distinct())
+            in_crowds = keyed.join(shared.where(crowded), _BUCKET, "left_semi")
+            pending = materialize(in_crowds.distinct())
     return links
 
 

@@ -1,10 +1,10 @@
 """Grouping a whole corpus by the likeness of its spot signatures.
 
 Two sets can reach the threshold only if they lie in neighbouring length partitions and share one of
-their rarest signatures. A *bucket* is all sets with such a signature in two neighbouring partitions.
-Each member is first compared with one member of its bucket, which joins up groups of near copies in
-linear work. After that, only members outside a bucket's largest group are still compared with
-others, so no link between groups is lost and no group is expanded into all its pairs.
+their rarest signatures. A *bucket* is all sets with such a signature in two neighbouring
+partitions. Each member is first compared with one member of its bucket, which joins up groups of
+near copies in linear work. After that, only members outside a bucket's largest group are still
+compared with others, so no link between groups is lost and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def find_similar_documents(
     """
     signatures = (spots or SpotSigs()).signatures("text").alias("signatures")
     signed = materialize(docs.select(F.col("doc_id").cast("long").alias("node"), signatures))
-    equal = with_group_values(signed.dropna(), ["signatures"], [F.min("node").alias("other")], "node")
+    smallest = F.min("node").alias("other")
+    equal = with_group_values(signed.dropna(), ["signatures"], [smallest], "node")
     own_set = F.when(F.col("node") == F.col("other"), F.col("signatures"))
     equal = materialize(equal.withColumn("signatures", own_set))
     sets = equal.dropna().select("node", "signatures")
@@ -58,8 +59,8 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         F.explode("signatures").alias("signature"),
     )
     counted = with_group_values(entries, ["signature"], [F.count("*").alias("n_sets")], "node")
-    rarity = F.dense_rank().over(Window.partitionBy("node", "variant").orderBy("n_sets", "signature"))
-    rarest = counted.withColumn("rarity", rarity).where(
+    by_rarity = Window.partitionBy("node", "variant").orderBy("n_sets", "signature")
+    rarest = counted.withColumn("rarity", F.dense_rank().over(by_rarity)).where(
         (F.col("rarity") <= size - F.floor(threshold * size) + 1) & (F.col("n_sets") > 1)
     )
     own = length_partition(size, threshold)
@@ -71,8 +72,11 @@ def _across_groups(index: DataFrame, stars: DataFrame) -> DataFrame:
     members = materialize(with_components(index, stars))
     sizes = members.groupBy(*_BUCKET, "component_id").count()
     largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component_id")).alias("largest"))
-    outside = salted_join(members, largest, _BUCKET, "node").where("component_id <> largest.component_id")
-    visitors = outside.select(*_BUCKET, "node", "component_id").toDF(*_BUCKET, "other", "other_group")
+    visitors = (
+        salted_join(members, largest, _BUCKET, "node")
+        .where("component_id <> largest.component_id")
+        .selectExpr(*_BUCKET, "node AS other", "component_id AS other_group")
+    )
     return salted_join(members, visitors, _BUCKET, "node").where("component_id <> other_group")
 
 

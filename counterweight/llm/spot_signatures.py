@@ -83,11 +83,12 @@ class SpotSigs:
 
 def as_text(signatures: Column | str) -> Column:
     """A set of signatures as one string, 16 hex digits each, for storing and comparing."""
-    return F.lower(F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), ""))
+    digits = F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def length_partition(size: Column, threshold: float) -> Column:
-    """The partition of a set of this length. Sets two partitions apart cannot reach the threshold."""
+    """The partition of a set of this length. Sets two apart cannot reach the threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     return F.floor(F.log(F.greatest(size, F.lit(1))) / (1e-9 - math.log(threshold)))

@@ -29,10 +29,11 @@ THRESHOLDS = tuple(product(MAX_TOXIC_LENGTHS, MIN_SAVINGS))
 _FILLER = bytes(16)
 # The trainer ends a dictionary with the last new bytes. This sample keeps real windows whole.
 _END_MARK = bytes(range(1, 17))
-# A window's two lengths are noted in one byte: the toxic length, and the saving up to 15.
-_MEETS = np.array(
-    [[note >> 4 <= most and note & 15 >= least for most, least in THRESHOLDS] for note in range(256)]
-).astype(np.int64)
+# A window's two lengths are noted in one byte: the toxic length, and the saving up to 15. This
+# table says which thresholds each note meets.
+_FAR_FROM_TOXIC = 255
+_NOTES = np.arange(256)
+_MEETS = np.array([(_NOTES >> 4 <= most) & (_NOTES & 15 >= least) for most, least in THRESHOLDS]).T
 
 
 def windows(text: bytes) -> list[bytes]:
@@ -92,7 +93,7 @@ class HitCounter:
             data = _spelled_out(window)
             length = toxic.length(data)
             if length > MAX_TOXIC_LENGTHS[-1]:
-                return 255
+                return _FAR_FROM_TOXIC
             return length << 4 | min(max(ordinary.length(data) - length, 0), 15)
 
         self._notes = Memo(note, REMEMBERED_WINDOWS)
@@ -100,5 +101,5 @@ class HitCounter:
     def count(self, text: bytes) -> tuple[np.ndarray, int]:
         """A text's number of hits under each of ``THRESHOLDS``, and its number of windows."""
         notes = bytes(map(self._notes.__getitem__, windows(text)))
-        close = np.frombuffer(notes.translate(None, b"\xff"), np.uint8)
-        return np.bincount(close, minlength=256) @ _MEETS, len(notes)
+        close = np.frombuffer(notes.translate(None, bytes([_FAR_FROM_TOXIC])), np.uint8)
+        return _MEETS[close].sum(axis=0), len(notes)

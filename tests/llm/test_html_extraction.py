@@ -13,6 +13,7 @@ from counterweight.llm.html_outline import main_text
 from tests.llm.corpus import in_order, stored_rows, table
 
 COLUMNS = "page_id long, url string, html string"
+SOUP = [*"<>/='\" x", "&amp", "<!--", *"<p> <div> </div> <a <li> <td> <nav> <h1> <script>".split()]
 
 
 @pytest.mark.parametrize(
@@ -20,11 +21,11 @@ COLUMNS = "page_id long, url string, html string"
     [
         ("", ""),
         ("bare  text, 1 < 2", "bare text, 1 < 2"),
-        ("<p>a&amp;b &#233;&nbsp;&lt;i&gt;\n c<p><b>un</b>cut<br>here", "a&b é <i> c\n\nuncut here"),
+        ("<p>a&amp;b &#233;&nbsp;&lt;i&gt;\n c<p><b>un</b>cut<br>up", "a&b é <i> c\n\nuncut up"),
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- <p>c --><P>x', "x"),
         ('<p title="a > b" data-x=\'<p>\'>x</p><script>never closed<p>y', "x"),
         ("<nav>menu</nav><article></article><footer>only clutter here</footer>", ""),
-        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\n\nb\n\nc\n\nd\n\ne"),
+        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", "a\n\nb\n\nc\n\nd\n\ne"),
         (
             "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>One "
             '<span class="ad">buy</span><a href="/">two</a></p><div class="shareBar">x</div>'
@@ -46,7 +47,7 @@ def test_a_page_on_its_own(page, expected):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > / p div a li td nav h1 br script !-- = ' \" x &amp ".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_tidy_blocks(parts):
     text, _ = main_text("".join(parts), ["div"])
     assert all(block == " ".join(block.split()) != "" for block in text.split("\n\n")) or not text
@@ -59,7 +60,8 @@ def templated(number, story, chatter):
 @pytest.mark.parametrize("broadcast_bytes", [hot_keys.MAX_BROADCAST_BYTES, 0])
 def test_a_hosts_pages_correct_each_other(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(hot_keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    misleading, long = templated(9, "Short", "Far more chatter than story"), "word " * 100_000 + "end"
+    misleading = templated(9, "Short", "Far more chatter than story")
+    long = "word " * 100_000 + "end"
     usual = [(n, f"http://WWW.a.example/{n}", templated(n, "A long story", "Hi")) for n in range(3)]
     rows = [
         *usual,

@@ -121,7 +121,8 @@ def test_extra_columns_empty_tables_and_impossible_lengths(spark):
 def test_stored_documents_fill_nearly_the_fewest_sequences(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(medium_dir)]
     packed = jobs.packed_pieces(spark, medium_dir).toPandas()
-    expected = [[*piece[:4], zlib.crc32(piece[4])] for piece in pieces_of(rows, tokenizer_file(), 2048)]
+    pieces = pieces_of(rows, tokenizer_file(), 2048)
+    expected = [[*piece[:4], zlib.crc32(piece[4])] for piece in pieces]
     assert sorted(packed.iloc[:, :5].values.tolist()) == sorted(expected)
     assert_gapless(packed, 2048)
     assert packed.sequence_id.nunique() <= 1.01 * packed.length.sum() / 2048

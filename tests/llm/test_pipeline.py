@@ -29,8 +29,8 @@ def data_dir(spark, tmp_path_factory):
     texts = [(prose if n % 5 else abusive)(draw, 80) for n in range(300)]
     long = prose(draw, 9000)
     texts += [texts[1].replace(" ", "\n"), long, f"{long} again", None, ""]
-    groups = [(draw.choice(["en", "en", "de", None]), draw.choice(["src0", "src12", None])) for _ in texts]
-    rows = [(n, text, *groups[n]) for n, text in enumerate(texts)]
+    groups = [["en", "en", "de", None], ["src0", "src12", None]]
+    rows = [(n, text, *map(draw.choice, groups)) for n, text in enumerate(texts)]
     docs = table(spark, [*rows, rows[2], (None, "no id", None, None)], COLUMNS)
     toxic = {n: int(n % 5 == 0) for n in range(200)}
     return write_folder(tmp_path_factory.mktemp("corpus"), docs, toxic)
@@ -57,4 +57,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(tmp_path, table(spark, [], COLUMNS), {})).isEmpty()
+    data_dir = write_folder(tmp_path, table(spark, [], COLUMNS), {})
+    assert corpus_pipeline.run(spark, data_dir).isEmpty()

@@ -75,7 +75,8 @@ def test_odd_rows(spark):
     docs = table(spark, rows)
     found = [(row[0], row[1] % 2**64, row[2]) for row in find_near_duplicates(docs).collect()]
     groups = zip(rows, [1, 1, 3, 3, 5, 6, 6, 6, None], strict=True)
-    assert in_order(found) == in_order((n, fingerprint_of(text), group) for (n, text), group in groups)
+    expected = [(doc_id, fingerprint_of(text), group) for (doc_id, text), group in groups]
+    assert in_order(found) == in_order(expected)
     kept = docs.where("doc_id IN (1, 3, 5, 6) OR doc_id IS NULL")
     assert in_order(drop_near_duplicates(docs).collect()) == in_order(kept.collect())
 

@@ -75,4 +75,5 @@ def test_groups_of_stored_documents(spark, small_dir):
     rows = sorted(stored_rows(small_dir), key=lambda row: row["doc_id"])
     groups = groups_of(spark, [row["text"] for row in rows], 0.8)
     found = jobs.spot_signature_groups(spark, small_dir).select("doc_id", "component_id").collect()
-    assert sorted(found) == [(rows[n]["doc_id"], rows[group]["doc_id"]) for n, group in groups.items()]
+    ids = [row["doc_id"] for row in rows]
+    assert sorted(found) == [(ids[n], ids[group]) for n, group in groups.items()]

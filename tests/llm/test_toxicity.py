@@ -25,7 +25,8 @@ def model(spark):
     texts = [(prose if n % 8 else abusive)(draw, draw.choice([5, 50, 500])) for n in range(400)]
     marks = [(n, int(n % 8 == 0)) for n in range(400)]
     texts += ["a harmless teapot in a blorg quux text"] * 200 + [None, "", "quux blorg"]
-    marks += [(n, 1) for n in range(400, 600)] + [(600, 0), (601, 0), (602, None), (0, 0), (None, 1)]
+    marks += [(n, 1) for n in range(400, 600)]
+    marks += [(600, 0), (601, 0), (602, None), (0, 0), (None, 1)]
     return ToxicityModel.fit(table(spark, enumerate(texts)), table(spark, marks, LABEL_COLUMNS))
 
 
