@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--components", nargs="*", type=int, default=PCA_WIDTHS, metavar="K")
     study.add_argument("--seed", type=int, default=DEFAULT_SEED)
     study.add_argument("--no-penalty", action="store_true", help="fit plain models, with no search")
-    study.add_argument("--rank-error", type=float, default=0.0, help="sketch the quartiles, as 0.05")
+    study.add_argument("--rank-error", type=float, default=0.0, help="of quartiles; 0 is exact")
     other = study.add_argument_group("files other than the built-in questionnaire's")
     other.add_argument("--target", help="the outcome column; types and roles are then inferred")
     other.add_argument("--key", help="a column that identifies rows, if there is one")

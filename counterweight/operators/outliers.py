@@ -88,9 +88,10 @@ def sequential_fences(
     """Fences taken column by column, each over the rows that the earlier ones admit.
 
     One scan sketches all columns. Quartiles of discrete answers rarely move when outliers go, so
-    for the leading discrete columns the sketch serves as a guess behind which a second scan measures
-    them all. Any other column takes one scan of its own if it is discrete or a ``rank_error`` is
-    allowed, and two at most if not. Pass a stored table. An empty one gives no fences.
+    for the leading discrete columns the sketch serves as a guess behind which a second scan
+    measures them all. Any other column takes one scan of its own if it is discrete or a
+    ``rank_error`` is allowed, and two at most if not. Pass a stored table. An empty one gives no
+    fences.
     """
     sketches = sketch_columns(df, columns, QUARTILES) if columns else {}
     guessed = list(takewhile(lambda name: sketches[name].is_discrete, columns))

@@ -31,7 +31,7 @@ Quantiles = dict[str, list[float]]
 
 
 class ColumnSketch(NamedTuple):
-    """What one scan tells of a column. Per share, ``brackets`` has a low end, estimate, high end."""
+    """A column in brief. ``brackets`` has a low end, an estimate and a high end per share."""
 
     n_values: int
     n_distinct: int

@@ -107,7 +107,8 @@ class ModelTable:
         ).select(identity, F.inline(F.arrays_zip("term", "answer", "number")))
         place = F.expr("coalesce(nullif(array_position(answers, answer), 0) - 1, size(answers))")
         scaled = F.expr("coalesce(try_divide(number - scale_min, scale_max - scale_min), 0.5D)")
-        x = F.when(F.col("term") == INTERCEPT, 1.0).when(F.isnull("number"), place).otherwise(scaled)
+        of_feature = F.when(F.isnull("number"), place).otherwise(scaled)
+        x = F.when(F.col("term") == INTERCEPT, 1.0).otherwise(of_feature)
         joined = salted_join(cells, self.terms, ["term"], identity)
         return joined.select(identity, "model_name", "term", "coefficient", x.alias("x"))
 

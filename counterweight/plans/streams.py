@@ -1,8 +1,8 @@
 """The streaming jobs run as backfills: stored exports and messages are replayed as streams.
 
 With ``output_dir``, a run that was stopped resumes there with the first batch it did not finish;
-without it or an output root, each run starts afresh. ``state_partitions`` defaults to what suits the
-number of stored messages. To follow a live source, hand that stream to the functions of
+without it or an output root, each run starts afresh. ``state_partitions`` defaults to what suits
+the number of stored messages. To follow a live source, hand that stream to the functions of
 :mod:`counterweight.streaming` instead.
 """
 

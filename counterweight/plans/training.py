@@ -225,7 +225,8 @@ def state_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _check_same_scores(rows: DataFrame, experiment: Experiment, stored: StoredModels) -> None:
     trained = experiment.encoder.transform(rows).withColumn("before", experiment.tuning.log_odds())
     both = stored.encoder.transform(trained).withColumn("after", stored.log_odds())
-    (gap,) = both.selectExpr("max(array_max(zip_with(before, after, (a, b) -> abs(a - b))))").first()
+    gaps = F.zip_with("before", "after", lambda before, after: F.abs(before - after))
+    (gap,) = both.agg(F.max(F.array_max(gaps))).first()
     if not gap <= RELOAD_TOLERANCE:
         raise RuntimeError(f"the stored models' log odds differ from the trained ones' by {gap}")
 

@@ -222,7 +222,8 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, data_dir, job, shown):
 
 def test_equal_risks_rank_by_id_and_only_the_first_hundred_are_listed(spark, tmp_path):
     forms = [samples.response(number) for number in range(101, 0, -1)]
-    listed = jobs()["top_risk_by_state"](spark, samples.write_tables(tmp_path, survey_responses=forms))
+    data_dir = samples.write_tables(tmp_path, survey_responses=forms)
+    listed = jobs()["top_risk_by_state"](spark, data_dir)
     assert sorted(row[1:3] for row in listed.collect()) == [(n, n) for n in range(1, 101)]
 
 
