@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,10 +36,15 @@ _MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plan modules that starts with ``(spark, data_dir)``."""
+    """The jobs of all plan modules."""
+    return jobs_of(*_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that starts with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
