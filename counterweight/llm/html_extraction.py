@@ -28,23 +28,30 @@ def host_of(url: Column | str) -> Column:
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """Per ``host``, the ``paths`` that its pages agree on, the most voted first.
+    """Per ``host``, the ``paths`` that its pages agree on, the most reliable first.
 
     A path is in the running with ``min_votes`` and wins with ``min_share`` of the votes for those
-    that are, so a host has at most ``1 / min_share`` winners. Ties go to the path that sorts first.
+    that are, so a host has at most ``1 / min_share`` winners. They rank by their share of votes
+    among the pages that have them, which tells a host's templates apart; ties go by the path's
+    text.
     """
-
-    @F.arrow_udf("string")
-    def best_path(pages: pa.Array) -> pa.Array:
-        return pa.array([Outline(_decoded(html)).best_path() for html in pages], pa.string())
-
-    ballots = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
-    ballots = ballots.select("host", best_path(text_bytes("html")).alias("path"))
-    votes = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))
+    marks = pa.list_(pa.struct({"path_id": pa.int64(), "path": pa.string()}))
+
+    @F.arrow_udf("array<struct<path_id: long, path: string>>")
+    def ballot(pages: pa.Array) -> pa.Array:
+        return pa.array([Outline(_decoded(html)).ballot() for html in pages], marks)
+
+    hosted = pages.select(host_of("url").alias("host"), "html").dropna(subset="host")
+    ballots = hosted.select("host", F.inline_outer(ballot(text_bytes("html"))))
+    votes = ballots.groupBy("host", "path_id").agg(
+        F.expr("max(path) AS path"),
+        F.expr("count(path) AS votes"),
+        F.expr("count(path) / (count(*) + 1) AS reliability"),
+    )
     running = materialize(votes.where(F.col("votes") >= max(min_votes, 1)))
-    counted = with_group_values(running, ["host"], [F.sum("votes").alias("cast")], "path")
+    counted = with_group_values(running, ["host"], [F.sum("votes").alias("cast")], "path_id")
     winners = counted.where(F.col("votes") >= min_share * F.col("cast")).groupBy("host")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("reliability"), "path")))
     return winners.agg(ranked["path"].alias("paths"))
 
 

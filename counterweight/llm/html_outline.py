@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from html import unescape
 
 import xxhash
@@ -49,7 +50,8 @@ _HIDDEN = re.compile(r"display:\s*none|visibility:\s*hidden")
 # Classes that describe a state or a topic, and so differ between the pages of one template.
 _MODIFIER = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_FROM_FIRST_DIGIT = re.compile(r"\d[\da-f]*|>")
+# What a name loses in a path: a page's own number, as in "post-1234", and the steps' separator.
+_PARTICULAR = re.compile(r"[-_]\d{3,}|>")
 
 # The shares of its score that a container passes to its parent, and that a link's text earns.
 INHERITED = 0.6
@@ -61,7 +63,7 @@ class Element:
 
     score = 0.0
     n_characters = n_linked = n_links = 0
-    has_title = holds_article = False
+    has_title = has_blocks = holds_article = False
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
@@ -73,7 +75,16 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.path_id = 0 if parent is None else parent.path_id
         if tag in _CONTAINERS:
-            self.path_id = xxhash.xxh64_intdigest(self.step, self.path_id)
+            self.path_id = _longer_path(self.path_id, self.step)
+
+
+def _longer_path(path_id: int, step: str) -> int:
+    """Paths go by a hash, since spelling out those of all elements could take quadratic room."""
+    return xxhash.xxh64_intdigest(step, path_id) >> 1
+
+
+def _path_id(path: str) -> int:
+    return reduce(_longer_path, filter(None, path.split(">")), 0)
 
 
 def _is_block(tag: str) -> bool:
@@ -91,7 +102,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     named = " ".join([*classes, own_id, values.get("role", "")])
     words = set(map(str.lower, _WORD.findall(named)))
     hidden = "hidden" in values or _HIDDEN.search(values.get("style", "")) is not None
-    step = ".".join([tag, *sorted({_FROM_FIRST_DIGIT.sub("", name.lower()) for name in classes})])
+    names = {_PARTICULAR.sub("", name.lower()) for name in classes or own_id.split()}
+    step = ".".join([tag, *sorted(names)])
     is_clutter = hidden or tag in _CLUTTER_TAGS or not words.isdisjoint(_CLUTTER_WORDS)
     return step, is_clutter, tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS)
 
@@ -174,31 +186,33 @@ class Outline:
 
     def best_path(self) -> str | None:
         """The tag-class path of the container that scores highest, if there is any text."""
-
-        def merit(element: Element) -> float:
-            titled = element.has_title and element.parent is not None
-            return element.score * (1 + titled) * (1 + element.looks_like_article / 2)
-
-        root = self._elements[0]
-        containers = [e for e in self._elements if e.tag in _CONTAINERS and not e.is_clutter]
-        best = max([*containers, root], key=merit)
+        best = max(self._containers(), key=_merit)
         if best.score <= 0:
             return None
         element, steps = best.article or best, []
-        while element is not root:
+        while element.parent is not None:
             if element.tag in _CONTAINERS:
                 steps.append(element.step)
             element = element.parent
         return ">".join(reversed(steps))
 
+    def ballot(self) -> list[tuple[int, str | None]]:
+        """The id of each path that the page has. The best one is also spelled out."""
+        marks = dict.fromkeys(element.path_id for element in self._containers())
+        if (best := self.best_path()) is not None:
+            marks[_path_id(best)] = best
+        return list(marks.items())
+
     def text_at(self, path: str) -> str | None:
         """The blocks, without clutter, in the containers with this path, if the page has one."""
-        wanted = 0
-        for step in filter(None, path.split(">")):
-            wanted = xxhash.xxh64_intdigest(step, wanted)
-        inside = set()
+        wanted = _path_id(path)
+        inside = {element for element in self._containers() if element.path_id == wanted}
+        best = max((e for e in self._elements if e in inside), key=_merit, default=None)
+        # Boxes of a layout without names all have the same path, so only the best one counts.
+        if best and best.step in ("div", "td") and best.has_blocks:
+            inside = {best}
         for element in self._elements:
-            if not element.is_clutter and (element.path_id == wanted or element.parent in inside):
+            if element.parent in inside and not element.is_clutter:
                 inside.add(element)
         texts = (
             " ".join("".join([text for element, text in runs if element in inside]).split())
@@ -207,6 +221,11 @@ class Outline:
         )
         return "\n\n".join(filter(None, texts)) if inside else None
 
+    def _containers(self) -> list[Element]:
+        """The elements that may hold the article, the whole page last."""
+        root, *others = self._elements
+        return [*(e for e in others if e.tag in _CONTAINERS and not e.is_clutter), root]
+
     def _weigh(self) -> None:
         """Sum text and links from the leaves up, then pass the verdict on clutter down."""
         total = sum(element.n_characters for element in self._elements)
@@ -232,10 +251,17 @@ class Outline:
                 parent.n_linked += element.n_linked
                 parent.n_links += element.n_links
                 parent.has_title |= element.has_title
+                parent.has_blocks |= element.block is element
         for element in self._elements[1:]:
             element.is_clutter |= element.parent.is_clutter
 
 
+def _merit(container: Element) -> float:
+    """A container's score, raised if it holds the title or is named like an article."""
+    titled = container.has_title and container.parent is not None
+    return container.score * (1 + titled) * (1 + container.looks_like_article / 2)
+
+
 def main_text(html: str, paths: Sequence[str]) -> tuple[str, str | None]:
     """The text at the first of the paths that the page has, else at its own best; and that path."""
     outline = Outline(html)

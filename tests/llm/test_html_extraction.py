@@ -38,9 +38,10 @@ SOUP = [*"<>/='\" x", "&amp", "<!--", *"<p> <div> </div> <a <li> <td> <nav> <h1>
         ("<div><p>Text of the page</p><ul>" + "<li><a href=/>link</a>" * 3, "Text of the page"),
         ('<h2 id="related">Related</h2><pre>x <i class="comment"># y</i>', "Related\n\nx # y"),
         ("<div><h1>Title</h1><div><p>Some text</p></div></div><p>x", "Title\n\nSome text"),
+        ("<div><p>The story itself</p></div><div><p>Aside</p></div>", "The story itself"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_a_page_on_its_own(page, expected):
     assert main_text(page, [])[0] == expected
@@ -54,7 +55,7 @@ def test_tag_soup_gives_tidy_blocks(parts):
 
 
 def templated(number, story, chatter):
-    return f'<div class="c{number} x"><p>{story}</p></div><div class="y"><p>{chatter}</p></div>'
+    return f'<div class="item-{number + 100} x"><p>{story}</p></div><div class="y"><p>{chatter}</p></div>'
 
 
 @pytest.mark.parametrize("broadcast_bytes", [hot_keys.MAX_BROADCAST_BYTES, 0])
@@ -77,11 +78,14 @@ def test_a_hosts_pages_correct_each_other(spark, monkeypatch, broadcast_bytes):
     assert in_order(found) == in_order((*row[:2], t) for row, t in zip(rows, texts, strict=True))
 
 
-def test_winners_are_ranked_by_votes_and_then_by_path(spark):
-    classes = ["c"] * 30 + ["b", "a"] * 6 + ["rare"] * 2
-    rows = [(n, "//h.example", f"<div class={name}>x</div>") for n, name in enumerate(classes)]
+def test_winners_rank_by_their_share_of_the_pages_that_have_them(spark):
+    def page(main, other="none"):
+        return f"<div class={main}>the story</div><div class={other}>x</div>"
+
+    pages = [page("c")] * 20 + [page("b", "c"), page("a", "c")] * 6 + [page("rare")] * 2
+    rows = [(number, "//h.example", each) for number, each in enumerate(pages)]
     winners = winning_paths(table(spark, rows, COLUMNS)).collect()
-    assert winners == [("h.example", ["div.c", "div.a", "div.b"])]
+    assert winners == [("h.example", ["div.a", "div.b", "div.c"])]
 
 
 def test_an_empty_table(spark):
