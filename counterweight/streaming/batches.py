@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,7 +49,8 @@ def streaming_session(spark: SparkSession, state_partitions: int) -> SparkSessio
     changed = inherited.items() - session.conf.getAll.items()
     defaults = {name: value for name, value in STATE_SETTINGS.items() if name not in inherited}
     for name, value in [*changed, *defaults.items()]:
-        session.conf.set(name, value)
+        with suppress(AnalysisException):  # Settings of the whole application cannot differ.
+            session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
 
