@@ -160,15 +160,18 @@ class Dealer:
         offsets = offsets_of(texts.sizes)
         cuts = np.sort(np.concatenate([changes, offsets[:-1]]))
         owners = np.searchsorted(offsets, cuts, "right") - 1
-        ends = np.minimum(np.append(cuts[1:], offsets[-1]) + self.length - 1, offsets[owners + 1])
-        whole = ends - cuts >= self.length
-        cuts, owners, ends = cuts[whole], owners[whole], ends[whole]
+        last = offsets[owners + 1] - self.length + 1
+        n_suffixes = np.maximum(np.minimum(np.append(cuts[1:], offsets[-1]), last) - cuts, 0)
+        # In periodic text one anchor holds for long. Cut into equal parts, such runs can be merged.
+        whole, numbers = enumerate_parts(-(-n_suffixes // self.length))
+        cuts, owners = cuts[whole] + numbers * self.length, owners[whole]
+        sizes = np.minimum(n_suffixes[whole] - numbers * self.length, self.length) + self.length - 1
 
         runs = np.searchsorted(changes, cuts, "right") - 1
         scattered = (hashes[runs] * _MIXER >> np.uint64(1)).view(np.int64)
         buckets, tags = np.divmod(scattered, 1 << _TAG_BITS)
         tags = tags & ~_RECURS | recurs[runs]
-        return owners, cuts - offsets[owners], ends - cuts, buckets % self.n_buckets, tags
+        return owners, cuts - offsets[owners], sizes, buckets % self.n_buckets, tags
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The smallest substring hash within each ``length`` bytes, by doubling the reach."""

@@ -82,6 +82,7 @@ def test_oversized_buckets_are_dealt_again(spark, monkeypatch):
     draw = random.Random(0)
     common = prose(draw, 40)[:90]
     rows = [(n, f"{prose(draw, 2)} {common} {prose(draw, 2)}") for n in range(900)]
+    rows += [(1000 + n, "=" * (500 - n)) for n in range(450)]
     assert removed(spark, rows, 100) == in_order(by_brute_force(rows, 100))
     assert len(passes) > 1
 
