@@ -5,10 +5,12 @@ from __future__ import annotations
 import string
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,42 +18,19 @@ from counterweight.llm.arrays import byte_strings, enumerate_parts, flat_bytes,
 from counterweight.llm.memo import Memo
 from counterweight.llm.texts import ids_and_bytes
 
-REMEMBERED_WORDS = 700_000
-SLICE_BYTES = 2 << 20
+REMEMBERED_WORDS = 500_000
+SLICE_BYTES = 8 << 20
 
 # Latin, Greek and Cyrillic letters: none of them merges with a neighbour under normalisation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
-_CLOSING_SIGNS = b".,:;!?)\""
-_PROBE = f" It's  <|endoftext|>A1\tb\nC.\r\v\f {_LETTERS} été, ok?!) " + "x ".join(string.punctuation)
-
-
-class _WordEncoder:
-    """Encodes each distinct word once, for tokenizers that drop the white space between words."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
-        self.ids = Memo(self._encode_word, REMEMBERED_WORDS)
-        # What the model sees of each letter. Words of these alone go straight to the model.
-        self._seen_as = {}
-        for letter in _LETTERS:
-            normal = tokenizer.normalizer.normalize_str(letter)
-            parts = tokenizer.pre_tokenizer.pre_tokenize_str(f"a{normal}a")
-            if len(parts) == 1:
-                self._seen_as[ord(letter)] = parts[0][0][1:-1]
-        self._letters = frozenset(map(chr, self._seen_as))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.ids.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_SIGNS)
-        letters = stem.decode(errors="replace")
-        if not (letters and self._letters.issuperset(letters)):
-            return _encode_whole(self._tokenizer, word)
-        if stem != word:
-            return self.ids[stem] + self.ids[word[len(stem) :]]
-        tokens = self._tokenize(letters.translate(self._seen_as))
-        return array("I", [token.id for token in tokens]).tobytes()
+_PROBES = [
+    " It's  <|endoftext|>A1\tb\nC.\r\v\f Été, ok?!)",
+    string.ascii_letters,
+    *(f"x{sign}" for sign in _LETTERS + string.punctuation),
+]
+
+# Takes byte strings of text to byte strings of ids.
+Encode = Callable[[pa.Array], pa.Array]
 
 
 def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
@@ -59,6 +38,71 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     return array("I", encoding.ids).tobytes()
 
 
+def _encode_each(encode_one: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    return pa.array(list(map(encode_one, texts.to_numpy(zero_copy_only=False))), pa.large_binary())
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Encode:
+    """Encodes each distinct word once, for tokenizers that ignore case and white space.
+
+    A word of plain letters is parted from the signs after it and goes straight to the tokenizer's
+    model. Any other word takes the tokenizer's whole way.
+    """
+    seen_as, tokenize = {}, tokenizer.model.tokenize
+    for letter in _LETTERS:
+        normal = tokenizer.normalizer.normalize_str(letter)
+        (first, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(f"a{normal}a")
+        if not others:
+            seen_as[ord(letter)] = first[1:-1]
+    letters = frozenset(map(chr, seen_as))
+    plain_word = f"^[{''.join(sorted(letters))}]+$"
+
+    def encode_part(part: bytes) -> bytes:
+        text = part.decode("utf-8", "replace")
+        if not part.isalpha():
+            if not letters.issuperset(text):
+                return _encode_whole(tokenizer, part)
+            text = text.translate(seen_as)
+        return array("I", [token.id for token in tokenize(text)]).tobytes()
+
+    encode_parts = partial(_encode_each, Memo(encode_part, REMEMBERED_WORDS).__getitem__)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, plain_word)
+        data, offsets = flat_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+        firsts = pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+        parts = byte_strings(data, np.stack([firsts, np.diff(offsets) - firsts], axis=1).ravel())
+        return _encode_groups(encode_parts, parts, np.arange(0, len(parts) + 1, 2))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        return _encode_groups(encode_words, words.values, words.offsets.to_numpy())
+
+    return encode
+
+
+def _encode_groups(encode: Encode, parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Encode the distinct parts, and join the ids of those from each bound to the next."""
+    coded = pc.dictionary_encode(parts)
+    ids, offsets = flat_bytes(encode(coded.dictionary).take(coded.indices))
+    return byte_strings(ids, np.diff(offsets[bounds]))
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Encode:
+    return partial(_encode_each, partial(_encode_whole, tokenizer))
+
+
+def _suitable_encoder(tokenizer: Tokenizer) -> Callable[[Tokenizer], Encode]:
+    """Encoding by word if probes show that it gives the tokenizer's own ids, else text by text."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return _text_encoder
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = pa.array([*_PROBES, *(f"x{text} {text.upper()}." for text in added)], pa.binary())
+    agree = _word_encoder(tokenizer)(probes) == _text_encoder(tokenizer)(probes)
+    return _word_encoder if agree else _text_encoder
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -66,17 +110,6 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encodes_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether encoding word by word gives this tokenizer's own ids, as far as a probe can tell."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
-        return False
-    if any(text[0].isalpha() or len(text.split()) != 1 for text in added):
-        return False
-    probe = _PROBE.encode()
-    return _WordEncoder(tokenizer).encode(probe) == _encode_whole(tokenizer, probe)
-
-
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -90,36 +123,30 @@ def tokenize_into_pieces(
     The file is a ``tokenizers`` definition. It is read here and travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _encodes_by_word(_load(definition))
+    encoder = _suitable_encoder(_load(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition)
-        if by_word:
-            encoder = _WordEncoder(tokenizer)
-            yield from pieces(batches, encoder.encode)
-            encoder.ids.clear()
-        else:
-            yield from pieces(batches, lambda text: _encode_whole(tokenizer, text))
-
-    def pieces(
-        batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes]
-    ) -> Iterator[pa.RecordBatch]:
-        end = end_id.to_bytes(4, "little")
+        encode = None
         for batch in batches:
+            encode = encode or encoder(_load(definition))
             for part in slices_of_size(np.diff(flat_bytes(batch["text"])[1]), SLICE_BYTES):
-                encoded = [encode(text) + end for text in batch["text"][part].to_pylist()]
-                sizes = np.fromiter(map(len, encoded), np.int64) // 4
-                owners, numbers = enumerate_parts(-(-sizes // max_length))
-                lengths = np.minimum(sizes[owners] - numbers * max_length, max_length)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(owners),
-                        "piece": numbers.astype(np.int32),
-                        "start": numbers * max_length,
-                        "length": lengths,
-                        "ids": byte_strings(b"".join(encoded), 4 * lengths).cast(pa.binary()),
-                    }
-                )
+                data, offsets = flat_bytes(encode(batch["text"][part]))
+                ids = np.insert(data.view(np.uint32), offsets[1:] // 4, end_id)
+                yield _pieces(batch["doc_id"][part], ids, np.diff(offsets) // 4 + 1, max_length)
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
     return ids_and_bytes(docs).mapInArrow(tokenize, columns)
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.RecordBatch:
+    owners, numbers = enumerate_parts(-(-sizes // most))
+    lengths = np.minimum(sizes[owners] - numbers * most, most)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * most,
+            "length": lengths,
+            "ids": byte_strings(ids.astype("<u4", copy=False), 4 * lengths).cast(pa.binary()),
+        }
+    )
