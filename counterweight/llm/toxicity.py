@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from counterweight.functions.randomness import DEFAULT_SEED, random_bits
+from counterweight.functions.randomness import DEFAULT_SEED, random_bits, uniform
+from counterweight.llm.hot_keys import broadcast_if_small
 from counterweight.llm.texts import text_bytes
 from counterweight.llm.window_compression import THRESHOLDS, HitCounter, train_dictionary, windows
 from counterweight.workspace import materialize
@@ -78,11 +79,12 @@ class ToxicityModel:
         sets toxic documents apart, as when a class is missing, the model scores every text 0.
         """
         per_id = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-        marks = materialize(per_id.agg((F.max("toxic").cast("int") > 0).alias("toxic")))
+        marks = broadcast_if_small(per_id.agg((F.max("toxic").cast("int") > 0).alias("toxic")))
         texts = docs.select("doc_id", text_bytes("text").alias("text")).withColumn(
             "fold", F.pmod(random_bits("toxicity fold", seed, "text"), F.lit(FOLDS))
         )
-        sample = marks.orderBy(random_bits("toxicity sample", seed, "doc_id")).limit(max_documents)
+        lot = uniform("toxicity sample", seed, "doc_id") * marks.count()
+        sample = marks.where(lot < 1.25 * max_documents).orderBy(lot).limit(max_documents)
         counts = materialize(_window_counts(texts.join(F.broadcast(sample), "doc_id")))
         toxic = _toxic_windows(counts)
         if not toxic:
