@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from counterweight.functions.columns import constant
@@ -21,7 +21,7 @@ from counterweight.llm import byte_gru
 from counterweight.llm.arrays import enumerate_parts, flat_bytes, offsets_of, run_heads
 from counterweight.llm.byte_gru import PADDING, ByteGru
 from counterweight.llm.texts import text_bytes, text_or_empty
-from counterweight.workspace import join_summary
+from counterweight.workspace import materialize
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
@@ -57,17 +57,7 @@ class LanguageIdentifier:
         ones are not crowded out. Rows without a language or a letter teach nothing. The same rows
         give the same network, however they are partitioned.
         """
-        usable = docs.select("text", "lang").dropna().where(F.col("text").rlike(_LETTER))
-        room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
-        start = (uniform("excerpt", seed, "text") * room).cast("int") + 1
-        excerpts = usable.select(
-            "lang",
-            text_bytes(F.substring("text", start, EXCERPT_CHARACTERS)).alias("excerpt"),
-            uniform("language sample", seed, "text").alias("draw"),
-        )
-        counted = join_summary(excerpts, docs.groupBy("lang").count(), ["lang"])
-        ranked = counted.orderBy(F.col("draw") * F.sqrt("count"), "lang")
-        sample = ranked.limit(max_documents).select("lang", "excerpt").collect()
+        sample = _sample(docs.select("text", "lang").dropna(subset="lang"), max_documents, seed)
         languages = tuple(sorted({row.lang for row in sample}))
         if not languages:
             return cls((), None)
@@ -87,13 +77,15 @@ class LanguageIdentifier:
         sorts first. A text that is null or has no letter is ``und`` with score 0 and null maps, and
         so is every text if there was nothing to learn from.
         """
+        network, n_languages = self.network, len(self.languages)
         languages = constant(self.languages, "array<string>")
-        known = text_or_empty("text").rlike(_LETTER) & F.lit(bool(self.languages))
+        known = text_or_empty("text").rlike(_LETTER) & F.lit(n_languages > 0)
 
         @F.arrow_udf("probabilities array<double>, shares array<double>")
         def read(texts: pa.Array) -> pa.Array:
-            offsets = offsets_of(np.full(len(texts), len(self.languages))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in self._pool(texts)]
+            offsets = offsets_of(np.full(len(texts), n_languages)).astype(np.int32)
+            parts = _pool(network, n_languages, texts)
+            lists = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in parts]
             return pa.StructArray.from_arrays(lists, ["probabilities", "shares"])
 
         pooled = docs.select("doc_id", F.when(known, read(text_bytes("text"))).alias("pooled"))
@@ -107,24 +99,38 @@ class LanguageIdentifier:
             F.map_from_arrays(languages, "pooled.shares").alias("shares"),
         )
 
-    def _pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the mean probability and the share of labels."""
-        totals = np.zeros((2, len(texts), len(self.languages)))
-        if self.network is None:
-            return totals
-        data, offsets = flat_bytes(texts)
-        owners, starts, ends = _segments(offsets)
-        for first in range(0, len(owners), SEGMENTS_AT_ONCE):
-            part = slice(first, first + SEGMENTS_AT_ONCE)
-            symbols = _symbols(data, starts[part], ends[part])
-            probabilities = self.network.probabilities(symbols)
-            labels = probabilities == probabilities.max(axis=1, keepdims=True)
-            counted = _COUNTED.take(symbols)[:, None]
-            heads = np.flatnonzero(run_heads(owners[part]))
-            for total, per_byte in zip(totals, (probabilities, labels), strict=True):
-                per_segment = (per_byte * counted).sum(axis=0).T.astype(float)
-                total[owners[part][heads]] += np.add.reduceat(per_segment, heads)
-        return totals / np.maximum(totals.sum(axis=2, keepdims=True), 1e-30)
+
+def _pool(network: ByteGru | None, n_languages: int, texts: pa.Array) -> np.ndarray:
+    """Per text and language, the mean probability and the share of labels."""
+    totals = np.zeros((2, len(texts), n_languages))
+    if network is None:
+        return totals
+    data, offsets = flat_bytes(texts)
+    owners, starts, ends = _segments(offsets)
+    for first in range(0, len(owners), SEGMENTS_AT_ONCE):
+        part = slice(first, first + SEGMENTS_AT_ONCE)
+        symbols = _symbols(data, starts[part], ends[part])
+        probabilities = network.probabilities(symbols)
+        labels = probabilities == probabilities.max(axis=1, keepdims=True)
+        counted = _COUNTED.take(symbols)[:, None]
+        heads = np.flatnonzero(run_heads(owners[part]))
+        for total, per_byte in zip(totals, (probabilities, labels), strict=True):
+            per_segment = (per_byte * counted).sum(axis=0).T.astype(float)
+            total[owners[part][heads]] += np.add.reduceat(per_segment, heads)
+    return totals / np.maximum(totals.sum(axis=2, keepdims=True), 1e-30)
+
+
+def _sample(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
+    """Distinct rows of ``lang`` and ``excerpt``. Tasks pass on only about as many as are wanted."""
+    sizes = materialize(labelled.groupBy("lang").agg(F.sqrt(F.count("*")).alias("root")))
+    (all_roots,) = sizes.agg(F.sum("root")).first()
+    lot = uniform("language sample", seed, "text") * F.col("root") * (all_roots or 0.0)
+    drawn = labelled.join(sizes, "lang").where(lot < 1.25 * max_documents)
+    room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
+    start = (uniform("excerpt", seed, "text") * room).cast("int") + 1
+    excerpt = text_bytes(F.substring("text", start, EXCERPT_CHARACTERS)).alias("excerpt")
+    excerpts = drawn.where(F.col("text").rlike(_LETTER)).select(lot.alias("lot"), "lang", excerpt)
+    return excerpts.distinct().orderBy("lot", "lang").limit(max_documents).collect()
 
 
 def _segments(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
