@@ -5,7 +5,8 @@ document is compressed with both, and those that the toxic dictionary makes clea
 *hits*. Calibration chooses what "clearly" means and turns the hits into a probability.
 
 Labels are per document, and most of a toxic document is harmless. Spark therefore first counts
-windows in both classes, and the toxic dictionary is trained on those that set toxic documents apart.
+windows in both classes, and the toxic dictionary is trained on those that set toxic documents
+apart.
 """
 
 from __future__ import annotations
@@ -46,8 +47,8 @@ class Curve(NamedTuple):
 
     def features(self, hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
         """A constant and, if there is a hit, how many there are and how many chance would give."""
-        sizes = [np.log2(np.maximum(hits, 1)), (hits > 0) * np.log2(1 + self.chance_rate * n_windows)]
-        return np.stack([np.ones(len(hits)), hits > 0, *sizes], axis=1)
+        found, by_chance = np.log2(np.maximum(hits, 1)), np.log2(1 + self.chance_rate * n_windows)
+        return np.stack([np.ones(len(hits)), hits > 0, found, (hits > 0) * by_chance], axis=1)
 
     def probability(self, hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
         """The probability that texts with so many hits among so many windows are toxic."""
@@ -103,7 +104,8 @@ class ToxicityModel:
         """The probability that a text is toxic. Null and empty texts score as any without a hit."""
         if self.dictionaries is None:
             return F.lit(0.0)
-        dictionaries, chosen, curve = self.dictionaries, THRESHOLDS.index(self.thresholds), self.curve
+        dictionaries, curve = self.dictionaries, self.curve
+        chosen = THRESHOLDS.index(self.thresholds)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

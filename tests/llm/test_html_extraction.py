@@ -55,7 +55,8 @@ def test_tag_soup_gives_tidy_blocks(parts):
 
 
 def templated(number, story, chatter):
-    return f'<div class="item-{number + 100} x"><p>{story}</p></div><div class="y"><p>{chatter}</p></div>'
+    main = f'<div class="item-{number + 100} x"><p>{story}</p></div>'
+    return f'{main}<div class="y"><p>{chatter}</p></div>'
 
 
 @pytest.mark.parametrize("broadcast_bytes", [hot_keys.MAX_BROADCAST_BYTES, 0])
