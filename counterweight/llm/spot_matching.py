@@ -2,9 +2,12 @@
 
 Two sets can reach the threshold only if they lie in neighbouring length partitions and share one of
 their rarest signatures. A *bucket* is all sets with such a signature in two neighbouring
-partitions. Each member is first compared with one member of its bucket, which joins up groups of
-near copies in linear work. After that, only members outside a bucket's largest group are still
-compared with others, so no link between groups is lost and no group is expanded into all its pairs.
+partitions. Members with too many rarer signatures to match anyone there leave it (the positional
+filter of Xiao et al., 2008), so texts that merely share a long passage are never paired.
+
+Each remaining member is first compared with one member of its bucket, which joins up groups of near
+copies in linear work. After that, only members outside a bucket's largest group are still compared
+with others, so no link between groups is lost and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from counterweight.operators.lookups import salted_join
 from counterweight.workspace import frees_scratch, materialize
 
 _BUCKET = ["signature", "partition"]
+# Keeps pairs that lie exactly on the threshold from being lost to floating-point error.
+_ROUNDING = 1e-6
 
 
 @frees_scratch
@@ -39,10 +44,8 @@ def find_similar_documents(
     equal = materialize(equal.withColumn("signatures", own_set))
     sets = equal.dropna().select("node", "signatures")
 
-    index = materialize(_index(sets, threshold))
-    chosen = F.min_by("node", F.xxhash64("node", *_BUCKET)).alias("other")
-    first_links = _verified(with_group_values(index, _BUCKET, [chosen], "node"), sets, threshold)
-    stars = spanning_stars(first_links.union(equal.select("node", "other")))
+    index = materialize(_within_reach(materialize(_index(sets, threshold))))
+    stars = spanning_stars(_verified(index, sets, threshold).union(equal.select("node", "other")))
     stars = spanning_stars(stars.union(_verified(_across_groups(index, stars), sets, threshold)))
 
     sized = signed.select("node", F.array_size("signatures").alias("n_signatures"))
@@ -50,7 +53,11 @@ def find_similar_documents(
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's buckets: as many of its rarest signatures as a similar set cannot all lack."""
+    """Each set's buckets: as many of its rarest signatures as a similar set cannot all lack.
+
+    If a signature is the rarest that two sets share, their overlap is at most the number of
+    signatures from there on. ``reach`` is the largest partner for which that many are enough.
+    """
     size = F.col("size")
     entries = sets.select(
         "node",
@@ -59,25 +66,44 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         F.explode("signatures").alias("signature"),
     )
     counted = with_group_values(entries, ["signature"], [F.count("*").alias("n_sets")], "node")
-    by_rarity = Window.partitionBy("node", "variant").orderBy("n_sets", "signature")
-    rarest = counted.withColumn("rarity", F.dense_rank().over(by_rarity)).where(
-        (F.col("rarity") <= size - F.floor(threshold * size) + 1) & (F.col("n_sets") > 1)
-    )
+    commonest_first = Window.partitionBy("node", "variant").orderBy(F.desc("n_sets"), "signature")
+    overlap = F.dense_rank().over(commonest_first)
+    reach = F.floor(overlap * (1 + 1 / threshold) + _ROUNDING) - size
+    shared = counted.where("n_sets > 1").withColumn("reach", reach)
+    rarest = shared.where(F.col("reach") + _ROUNDING >= threshold * size)
     own = length_partition(size, threshold)
-    return rarest.select("node", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
+    partition = F.explode(F.array(own, own + 1)).alias("partition")
+    return rarest.select("node", "size", "reach", "signature", partition)
+
+
+def _within_reach(index: DataFrame) -> DataFrame:
+    """The members that may have a partner in their bucket, and its most central one as ``other``.
+
+    The smaller set of a similar pair reaches at least its own size, and the larger is reached.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    bounds = [
+        F.min(F.when(reach >= size, size)).alias("smallest"),
+        F.max(reach).alias("largest"),
+        F.min_by("node", F.struct(size - reach, "node")).alias("other"),
+    ]
+    bounded = with_group_values(index, _BUCKET, bounds, "node")
+    return bounded.where("reach >= smallest AND size <= largest").drop("smallest", "largest")
 
 
 def _across_groups(index: DataFrame, stars: DataFrame) -> DataFrame:
     """The pairs that share a bucket but no group. One of each lies outside the largest group."""
-    members = materialize(with_components(index, stars))
+    members = materialize(with_components(index.drop("other"), stars))
     sizes = members.groupBy(*_BUCKET, "component_id").count()
     largest = sizes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "component_id")).alias("largest"))
     visitors = (
         salted_join(members, largest, _BUCKET, "node")
         .where("component_id <> largest.component_id")
-        .selectExpr(*_BUCKET, "node AS other", "component_id AS other_group")
+        .selectExpr(*_BUCKET, "node AS other", "struct(component_id, size, reach) AS visitor")
+    )
+    return salted_join(members, materialize(visitors), _BUCKET, "node").where(
+        "component_id <> visitor.component_id AND reach >= visitor.size AND size <= visitor.reach"
     )
-    return salted_join(members, visitors, _BUCKET, "node").where("component_id <> other_group")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from counterweight.llm import jobs
+from counterweight.llm import jobs, spot_matching
 from counterweight.llm.spot_matching import find_similar_documents
 from counterweight.llm.spot_signatures import SpotSigs, as_text, pruned_jaccard
 from tests.llm.corpus import in_order, prose, smallest_reachable, stored_rows, table
@@ -67,6 +67,25 @@ def test_groups_lose_no_link_around_the_threshold(spark):
     assert in_order(found) == in_order([*expected.items(), (0, 0), (None, None)])
 
 
+def test_texts_that_merely_share_a_passage_are_not_paired(spark, monkeypatch):
+    def sentences(name, count):
+        return " ".join(f"the {name}x{number} xo yi zu wo." for number in range(count))
+
+    # With 40 sentences in common, two texts are alike if they have at most 10 others between them.
+    own_sentences = [5, 5, *[7] * 300]
+    texts = [f"{sentences('all', 40)} {sentences(n, own)}" for n, own in enumerate(own_sentences)]
+    verified, compared = spot_matching._verified, set()
+
+    def noting(candidates, *arguments):
+        compared.update(candidates.where("node <> other").select("node", "other").collect())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(spot_matching, "_verified", noting)
+    found = find_similar_documents(table(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert found.where("doc_id <> component_id").collect() == [(1, 0)]
+    assert compared == {(1, 0)}
+
+
 def test_an_empty_table(spark):
     assert find_similar_documents(table(spark, [])).isEmpty()
 
