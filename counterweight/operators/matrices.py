@@ -7,6 +7,7 @@ fold or a group and ``features`` is an array of doubles of one fixed length.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.columns import array_of
+from counterweight.layout import Layout
+from counterweight.workspace import cached
+
 # However many tasks there are, their summaries are merged into this many before being collected.
 MERGE_LANES = 32
 
@@ -50,6 +55,21 @@ def training_rows(
     )
 
 
+@contextmanager
+def cached_compactly(rows: DataFrame, layout: Layout) -> Iterator[DataFrame]:
+    """Cache training rows whose unscaled features are the layout's, and give them back unchanged.
+
+    Spark's cache compresses integer columns but not arrays. Each feature is therefore kept in a
+    column of its own, where an answer's index takes about a byte, and every pass widens them again.
+    """
+    others = [name for name in rows.columns if name != "features"]
+    kinds = ["int"] * len(layout.categorical) + ["double"] * len(layout.numeric)
+    cells = {f"feature_{place}": f"{kind}(features[{place}])" for place, kind in enumerate(kinds)}
+    columns = [f"{cell} AS {name}" for name, cell in cells.items()]
+    with cached(rows.selectExpr(*others, *columns)) as narrow:
+        yield narrow.select(*others, array_of(cells, "double").alias("features"))
+
+
 def summarise(
     rows: DataFrame, summaries_of: Callable[[int, Block], Summaries], combine: Combine = np.add
 ) -> dict[int, np.ndarray]:

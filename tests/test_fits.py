@@ -24,10 +24,11 @@ from counterweight.operators.logistic import (
     Penalty,
     fit_logistic,
 )
-from counterweight.operators.matrices import Block, training_rows
+from counterweight.operators.matrices import Block, cached_compactly, training_rows
 from counterweight.operators.moments import Moments
 from counterweight.operators.projection import Projection
 from counterweight.operators.tuning import RAW, SCALED, Variant, parameter_grid, tune
+from counterweight.workspace import cached
 from tests import brute_force
 
 LAYOUT = Layout("id", "y", ("a",), ("x", "z"))
@@ -220,3 +221,22 @@ def test_groups_get_the_same_model_inside_one_task_or_across_many(spark, sample,
     )
     assert together.region.nunique() == 5
     pd.testing.assert_frame_equal(together, apart, rtol=1e-6)
+
+
+def test_a_compact_cache_gives_the_same_rows_from_a_third_of_the_memory(spark):
+    def read(df):
+        found, context = df.collect(), spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return found, max(context.getRDDStorageInfo(), key=lambda table: table.id()).memSize()
+
+    layout = Layout("id", "y", tuple(f"answer_{n}" for n in range(28)), tuple("abcde"))
+    answers = ["id * 1000", *(f"pmod(hash(id, {n}), {2 + n % 5})" for n in range(27))]
+    numbers = [f"sqrt(id + {n})" for n in range(5)]
+    features = f"array({', '.join(answers + numbers)}) AS features"
+    rows = training_rows(spark.range(0, 3000, 1, 2).selectExpr("double(id % 2) AS label", features))
+    with cached(rows) as wide:
+        expected, wide_bytes = read(wide)
+    with cached_compactly(rows, layout) as narrow:
+        found, narrow_bytes = read(narrow)
+    assert found == expected
+    assert 0 < 3 * narrow_bytes < wide_bytes
