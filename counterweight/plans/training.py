@@ -223,8 +223,11 @@ def state_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_same_scores(rows: DataFrame, experiment: Experiment, stored: StoredModels) -> None:
-    trained = experiment.encoder.transform(rows).withColumn("before", experiment.tuning.log_odds())
-    both = stored.encoder.transform(trained).withColumn("after", stored.log_odds())
+    # Both encodings come first, so that the rows go to Python once and without their texts.
+    trained = experiment.encoder.transform(rows).withColumnRenamed("features", "trained")
+    both = stored.encoder.transform(trained).select(
+        experiment.tuning.log_odds("trained").alias("before"), stored.log_odds().alias("after")
+    )
     gaps = F.zip_with("before", "after", lambda before, after: F.abs(before - after))
     (gap,) = both.agg(F.max(F.array_max(gaps))).first()
     if not gap <= RELOAD_TOLERANCE:

@@ -3,8 +3,37 @@
 import numpy as np
 import pytest
 
-from counterweight.operators import joint_fits, matrices
+from counterweight import Layout
+from counterweight.operators import experiment, joint_fits, matrices, score_runs
+from counterweight.operators.balancing import Imbalance
 from counterweight.operators.logistic import Penalty
+from counterweight.operators.roc import rank_scores
+from counterweight.operators.tuning import RAW, UNPENALISED
+
+LAYOUT = Layout("id", "y", ("a",), ("x",))
+
+
+@pytest.fixture
+def observations(spark):
+    return spark.range(0, 2000, 1, 2).selectExpr(
+        "id",
+        "if(pmod(hash(id), 9) < id % 3 + 1, 'Yes', 'No') AS y",
+        "string(id % 3) AS a",
+        "sqrt(id) AS x",
+    )
+
+
+@pytest.fixture
+def rows_per_pass(monkeypatch):
+    """How many rows Spark hands to Python in each pass of the searches that a test runs."""
+    counts, summarise = [], joint_fits.summarise
+
+    def counting(rows, summaries_of):
+        counts.append(rows.count())
+        return summarise(rows, summaries_of)
+
+    monkeypatch.setattr(joint_fits, "summarise", counting)
+    return counts
 
 
 def newest_cache_bytes(spark):
@@ -37,3 +66,27 @@ def test_passes_over_large_groups_read_about_a_byte_per_answer(spark, monkeypatc
     models = joint_fits.fit_per_group(vectors, "region", names, Penalty(0.01), rows_per_task=100)
     assert [(row.n_rows, row.n_yes) for row in models.collect()] == [(2000, 1000)] * 3 * 31
     assert 0 < max(sizes) < 2 * 6000 * len(names)
+
+
+def test_a_search_on_balanced_rows_passes_over_whole_blocks(observations, rows_per_pass):
+    protocol = experiment.Protocol([RAW], UNPENALISED)
+    imbalance = Imbalance.of(observations, LAYOUT)
+    found = experiment.balance_then_split(observations, imbalance, protocol)
+    assert sum(row.n_rows for row in found.quality.values()) == found.tuning.moments.weight
+    assert 0 < max(rows_per_pass) <= 2 * 4
+
+
+@pytest.mark.parametrize("n_rows", [0, 900])
+def test_sorted_runs_rank_scores_as_single_rows_do(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(score_runs, "SCORES_PER_RANGE", 150)
+    odd = "array(NULL, double('NaN'), -0D, 0D, 0.5D, 0.5D, 0.5D)"
+    scored = spark.range(0, n_rows, 1, 3).selectExpr(
+        "nullif(string(id % 3), '0') AS model_name",
+        f"if(id % 13 < 7, {odd}[int(id % 13)], pmod(hash(id), 200) / 200) AS score",
+        "double(pmod(hash(id, 1), 2)) AS label",
+        "double(pmod(hash(id, 2), 2)) AS prediction",
+        "id % 4 + 1 AS n",
+    )
+    expected = rank_scores(scored, ["model_name"], "n").collect()
+    found = rank_scores(scored, ["model_name"], "n", few_groups=True).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
