@@ -25,7 +25,7 @@ from counterweight.operators.logistic import (
     prediction,
     term_table,
 )
-from counterweight.operators.matrices import cached_compactly, training_rows
+from counterweight.operators.matrices import cached_blocks, training_rows
 from counterweight.operators.model_store import StoredModels
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.sampling import Split
@@ -275,5 +275,5 @@ def _class_weighted_folds(tables: Tables, split: Split) -> Iterator[DataFrame]:
         tables.spark, lambda: FeatureEncoder.fit(rows, LAYOUT), lambda: Imbalance.of(rows, LAYOUT)
     )
     weighted = training_rows(encoder.transform(rows), split.fold(KEY), imbalance.class_weight())
-    with cached_compactly(weighted, LAYOUT) as folds:
+    with cached_blocks(weighted) as folds:
         yield folds

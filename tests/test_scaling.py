@@ -8,7 +8,7 @@ from counterweight.operators import experiment, joint_fits, matrices, score_runs
 from counterweight.operators.balancing import Imbalance
 from counterweight.operators.logistic import Penalty
 from counterweight.operators.roc import rank_scores
-from counterweight.operators.tuning import RAW, UNPENALISED
+from counterweight.operators.tuning import RAW, SCALED, UNPENALISED
 
 LAYOUT = Layout("id", "y", ("a",), ("x",))
 
@@ -90,3 +90,19 @@ def test_sorted_runs_rank_scores_as_single_rows_do(spark, monkeypatch, n_rows):
     expected = rank_scores(scored, ["model_name"], "n").collect()
     found = rank_scores(scored, ["model_name"], "n", few_groups=True).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def test_a_leak_free_search_passes_over_blocks_and_stores_each_row_once(
+    spark, observations, rows_per_pass
+):
+    protocol = experiment.Protocol([RAW, SCALED], UNPENALISED)
+    found, scored = experiment.split_then_balance(observations, LAYOUT, protocol)
+    assert 0 < max(rows_per_pass) <= 2 * 3
+    assert spark.read.parquet(*scored.inputFiles()).count() == 2000
+
+    raw = found.tuning.models[0].model
+    vectors = found.encoder.transform(observations).orderBy("id").toPandas()
+    expected = 1 / (1 + np.exp(-np.stack(vectors.features) @ raw.coefficients - raw.intercept))
+    scores = scored.orderBy("model_name", "id").toPandas()
+    assert list(scores.model_name) == ["raw"] * 2000 + ["scaled"] * 2000
+    assert scores.score.to_numpy() == pytest.approx(np.tile(expected, 2))
