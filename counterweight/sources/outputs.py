@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,6 +17,10 @@ MARKER = "_COUNTERWEIGHT"
 # application replaces or resumes what an earlier one left, without naming a folder for each job.
 OUTPUT_ROOT = "spark.counterweight.outputRoot"
 
+# A task writes this many partitions of a table side by side. With more, Spark sorts the rest.
+OPEN_FILES = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class OutputFolder:
     """A folder of named results, each of which replaces an earlier run's result of that name.
@@ -54,7 +59,8 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of what was written."""
-        _replacing(df).partitionBy(*partition_by).parquet(self.path(name))
+        with _side_by_side(df.sparkSession) if partition_by else nullcontext():
+            _replacing(df).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
@@ -88,6 +94,22 @@ def resumable_folder(
     return scratch_folder(spark)
 
 
+@contextmanager
+def _side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open per partition, unless the session has its own number for that.
+
+    By default each task sorts all its rows by partition first, which spills them uncompressed.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces the whole result, also partitions that this run does not fill."""
     # Fitted state that was never distributed makes one file instead of one per core.

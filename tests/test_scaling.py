@@ -9,6 +9,7 @@ from counterweight.operators.balancing import Imbalance
 from counterweight.operators.logistic import Penalty
 from counterweight.operators.roc import rank_scores
 from counterweight.operators.tuning import RAW, SCALED, UNPENALISED
+from counterweight.plans import cleaning
 
 LAYOUT = Layout("id", "y", ("a",), ("x",))
 
@@ -106,3 +107,14 @@ def test_a_leak_free_search_passes_over_blocks_and_stores_each_row_once(
     scores = scored.orderBy("model_name", "id").toPandas()
     assert list(scores.model_name) == ["raw"] * 2000 + ["scaled"] * 2000
     assert scores.score.to_numpy() == pytest.approx(np.tile(expected, 2))
+
+
+def test_validation_writes_both_tables_without_sorting_the_responses(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+    cleaning.codebook_validation(spark, awkward_dir, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in write.physicalPlanDescription()
+    assert "Sort" not in write.physicalPlanDescription()
+    assert len(list((tmp_path / "responses").glob("verdict=*"))) == 2
+    assert spark.conf.getAll == settings
