@@ -30,6 +30,9 @@ MERGE_LANES = 32
 ROWS_PER_PACKING = 100_000
 ROWS_PER_BLOCK = 3_000
 
+# MLlib keeps its own copy of each partition that it fits on, at a few hundred bytes per row.
+ROWS_PER_PARTITION = 250_000
+
 _PACKED_COLUMNS = "part int, block binary"
 _SUMMARY_COLUMNS = "lane long, key long, summary array<double>"
 
@@ -83,6 +86,18 @@ def training_rows(
     )
 
 
+def in_small_partitions(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Deal a table of ``n_rows`` out by key, so that no partition outgrows ``ROWS_PER_PARTITION``.
+
+    Partitions that follow the files are too large to fit on: answers compress so well that their
+    vectors are many times the size of the files.
+    """
+    if n_rows <= ROWS_PER_PARTITION:
+        return rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * math.ceil(n_rows / ROWS_PER_PARTITION / n_cores), key)
+
+
 @contextmanager
 def cached_compactly(rows: DataFrame, layout: Layout) -> Iterator[DataFrame]:
     """Cache training rows whose unscaled features are the layout's, and give them back unchanged.

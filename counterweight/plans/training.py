@@ -25,7 +25,7 @@ from counterweight.operators.logistic import (
     prediction,
     term_table,
 )
-from counterweight.operators.matrices import cached_blocks, training_rows
+from counterweight.operators.matrices import cached_blocks, in_small_partitions, training_rows
 from counterweight.operators.model_store import StoredModels
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.sampling import Split
@@ -259,10 +259,12 @@ def _fit_one(
     rows: DataFrame, encoder: FeatureEncoder, *, weigh_classes: bool
 ) -> LogisticModel | None:
     """The unpenalised model of the rows, or None if they lack a class."""
-    with cached(encoder.transform(rows).select(TARGET, "label", "features")) as vectors:
-        imbalance = Imbalance.of(vectors, LAYOUT)
-        if not imbalance.n_minority:
-            return None
+    imbalance = Imbalance.of(rows, LAYOUT)
+    if not imbalance.n_minority:
+        return None
+    n_rows = imbalance.n_minority + imbalance.n_majority
+    dealt = in_small_partitions(encoder.transform(rows), n_rows, KEY)
+    with cached(dealt.select(TARGET, "label", "features")) as vectors:
         weight = imbalance.class_weight() if weigh_classes else None
         return fit_logistic(vectors, encoder.names, weight)
 

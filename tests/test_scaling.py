@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from counterweight import Layout
 from counterweight.operators import experiment, joint_fits, matrices, score_runs
@@ -9,7 +10,7 @@ from counterweight.operators.balancing import Imbalance
 from counterweight.operators.logistic import Penalty
 from counterweight.operators.roc import rank_scores
 from counterweight.operators.tuning import RAW, SCALED, UNPENALISED
-from counterweight.plans import cleaning
+from counterweight.plans import cleaning, training
 
 LAYOUT = Layout("id", "y", ("a",), ("x",))
 
@@ -37,6 +38,25 @@ def rows_per_pass(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def run_dealt_out(spark, awkward_dir, monkeypatch):
+    """Run a job as usual and with a low limit; give both results and the second's partitions."""
+
+    def run(job, key):
+        sizes, fit = [], training.fit_logistic
+
+        def measuring(vectors, *arguments):
+            sizes.extend(n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect())
+            return fit(vectors, *arguments)
+
+        expected = job(spark, awkward_dir).orderBy(key).toPandas()
+        monkeypatch.setattr(matrices, "ROWS_PER_PARTITION", 100)
+        monkeypatch.setattr(training, "fit_logistic", measuring)
+        return expected, job(spark, awkward_dir).orderBy(key).toPandas(), sizes
+
+    return run
+
+
 def newest_cache_bytes(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
@@ -118,3 +138,9 @@ def test_validation_writes_both_tables_without_sorting_the_responses(spark, awkw
     assert "Sort" not in write.physicalPlanDescription()
     assert len(list((tmp_path / "responses").glob("verdict=*"))) == 2
     assert spark.conf.getAll == settings
+
+
+def test_the_class_weighted_model_is_fitted_on_small_partitions(run_dealt_out):
+    expected, found, sizes = run_dealt_out(training.class_weighted_fit, "term_no")
+    assert max(sizes) <= 130 < sum(sizes)
+    assert list(found.coefficient) == pytest.approx(list(expected.coefficient), abs=1e-4)
