@@ -144,3 +144,9 @@ def test_the_class_weighted_model_is_fitted_on_small_partitions(run_dealt_out):
     expected, found, sizes = run_dealt_out(training.class_weighted_fit, "term_no")
     assert max(sizes) <= 130 < sum(sizes)
     assert list(found.coefficient) == pytest.approx(list(expected.coefficient), abs=1e-4)
+
+
+def test_the_plain_model_is_fitted_on_small_partitions(run_dealt_out):
+    expected, found, sizes = run_dealt_out(training.logistic_fit, "term_no")
+    assert max(sizes) <= 130 < sum(sizes)
+    assert list(found.odds_ratio) == pytest.approx(list(expected.odds_ratio), rel=1e-4)
