@@ -150,3 +150,9 @@ def test_the_plain_model_is_fitted_on_small_partitions(run_dealt_out):
     expected, found, sizes = run_dealt_out(training.logistic_fit, "term_no")
     assert max(sizes) <= 130 < sum(sizes)
     assert list(found.odds_ratio) == pytest.approx(list(expected.odds_ratio), rel=1e-4)
+
+
+def test_the_model_for_the_later_wave_is_fitted_on_small_partitions(run_dealt_out):
+    expected, found, sizes = run_dealt_out(training.train_and_score_new_wave, "message_id")
+    assert max(sizes) <= 130 < sum(sizes)
+    assert list(found.probability) == pytest.approx(list(expected.probability), abs=1e-5)
