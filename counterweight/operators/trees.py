@@ -1,8 +1,9 @@
-"""Tree ensembles set against the logistic model, on the same rows and features, all by MLlib."""
+"""Tree ensembles set against the logistic model, on the same rows and features."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,23 +12,34 @@ from pyspark.sql import functions as F
 
 from counterweight.layout import Layout
 from counterweight.operators.balancing import N_COPIES
+from counterweight.operators.binning import cached_bins
 from counterweight.operators.experiment import Assessment, LeakFreeData, no_scores
-from counterweight.operators.logistic import fit_logistic, prediction
+from counterweight.operators.joint_fits import fit_penalties
+from counterweight.operators.logistic import NO_PENALTY, LogisticModel, fit_logistic, prediction
+from counterweight.operators.matrices import cached_blocks, training_rows
 from counterweight.operators.sampling import Split
+from counterweight.operators.tree_passes import Ensemble, fit_boosted, fit_forest
 from counterweight.workspace import cached, materialize
 
-LOGISTIC = "logistic"
+LOGISTIC, FOREST, BOOSTED = "logistic", "random_forest", "boosted_trees"
+
+FOREST_TREES, FOREST_DEPTH = 40, 9
+BOOST_TREES, BOOST_DEPTH, STEP = 20, 3, 0.25
 
 # A rare-class row weighs as much as a dozen others, so a leaf must rest on enough distinct rows.
 MIN_LEAF_ROWS = 40
 
+# MLlib keeps several objects per row and visits them one by one for every tree and level. Beyond
+# this many training rows, passes over packed blocks repay their higher cost of starting.
+MAX_MLLIB_ROWS = 250_000
+
 
 def ensembles(seed: int) -> dict[str, RandomForestClassifier | GBTClassifier]:
     """The forest and the boosted trees, by name. Both take a row's copies as its weight."""
     shared = {"weightCol": "weight", "minInstancesPerNode": MIN_LEAF_ROWS, "seed": seed}
     return {
-        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=9, **shared),
-        "boosted_trees": GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.25, **shared),
+        FOREST: RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, **shared),
+        BOOSTED: GBTClassifier(maxIter=BOOST_TREES, maxDepth=BOOST_DEPTH, stepSize=STEP, **shared),
     }
 
 
@@ -43,6 +55,19 @@ def compare_with_trees(
     if data is None:
         return None, no_scores(distinct, layout)
 
+    fit = _fit_by_mllib if data.n_training <= MAX_MLLIB_ROWS else _fit_on_blocks
+    wide, seconds = fit(data, layout, split.seed)
+    kept = [layout.key, "label", "data_split"]
+    stored = materialize(wide.select(*kept, *seconds))
+    scored = stored.unpivot(kept, list(seconds), "model_name", "score")
+    scored = scored.select("model_name", *kept, "score", prediction("score"))
+    return Assessment.of(scored, seconds), scored
+
+
+def _fit_by_mllib(
+    data: LeakFreeData, layout: Layout, seed: int
+) -> tuple[DataFrame, dict[str, float]]:
+    """The untouched rows with a column of scores per model, and each model's fit seconds."""
     weight, vector = F.col(N_COPIES).cast("double").alias("weight"), array_to_vector("features")
     with cached(data.training.select("label", "features", weight)) as rows:
         rows.count()
@@ -51,15 +76,30 @@ def compare_with_trees(
         seconds = {LOGISTIC: time.perf_counter() - started}
         wide = data.untouched.withColumn(LOGISTIC, logistic.probability())
         wide = wide.withColumn("features", vector)
-        for name, estimator in ensembles(split.seed).items():
+        for name, estimator in ensembles(seed).items():
             started = time.perf_counter()
             model = estimator.fit(rows.withColumn("features", vector))
             seconds[name] = time.perf_counter() - started
             score = vector_to_array(F.col("probability"))[1].alias(name)
             wide = model.transform(wide).select(*wide.columns, score)
+    return wide, seconds
 
-    kept = [layout.key, "label", "data_split"]
-    stored = materialize(wide.select(*kept, *seconds))
-    scored = stored.unpivot(kept, list(seconds), "model_name", "score")
-    scored = scored.select("model_name", *kept, "score", prediction("score"))
-    return Assessment.of(scored, seconds), scored
+
+def _fit_on_blocks(
+    data: LeakFreeData, layout: Layout, seed: int
+) -> tuple[DataFrame, dict[str, float]]:
+    """As :func:`_fit_by_mllib`, with the same settings, in passes over packed blocks."""
+    scores, seconds = {}, {}
+
+    def fit(name: str, model_of: Callable[[], LogisticModel | Ensemble]) -> None:
+        started = time.perf_counter()
+        scores[name] = model_of().probability()
+        seconds[name] = time.perf_counter() - started
+
+    with cached_blocks(training_rows(data.training, weight=F.col(N_COPIES))) as rows:
+        rows.count()
+        fit(LOGISTIC, lambda: fit_penalties(rows, layout.features, [NO_PENALTY])[NO_PENALTY])
+        with cached_bins(rows, data.n_training, seed) as bins:
+            fit(FOREST, lambda: fit_forest(bins, FOREST_TREES, FOREST_DEPTH, MIN_LEAF_ROWS, seed))
+            fit(BOOSTED, lambda: fit_boosted(bins, BOOST_TREES, BOOST_DEPTH, MIN_LEAF_ROWS, STEP))
+    return data.untouched.withColumns(scores), seconds
