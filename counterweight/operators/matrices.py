@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal, NamedTuple
 
@@ -99,14 +99,17 @@ def in_small_partitions(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached_compactly(rows: DataFrame, layout: Layout) -> Iterator[DataFrame]:
-    """Cache training rows whose unscaled features are the layout's, and give them back unchanged.
+def cached_compactly(
+    rows: DataFrame, layout: Layout, names: Sequence[str] | None = None
+) -> Iterator[DataFrame]:
+    """Cache training rows whose features are the layout's, and give them back unchanged.
 
     Spark's cache compresses integer columns but not arrays. Each feature is therefore kept in a
     column of its own, where an answer's index takes about a byte, and every pass widens them again.
+    ``names`` gives the order of the features, if it is not the layout's own.
     """
     others = [name for name in rows.columns if name != "features"]
-    kinds = ["int"] * len(layout.categorical) + ["double"] * len(layout.numeric)
+    kinds = ["int" if name in layout.categorical else "double" for name in names or layout.features]
     cells = {f"feature_{place}": f"{kind}(features[{place}])" for place, kind in enumerate(kinds)}
     columns = [f"{cell} AS {name}" for name, cell in cells.items()]
     with cached(rows.selectExpr(*others, *columns)) as narrow:

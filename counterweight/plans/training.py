@@ -25,7 +25,12 @@ from counterweight.operators.logistic import (
     prediction,
     term_table,
 )
-from counterweight.operators.matrices import cached_blocks, in_small_partitions, training_rows
+from counterweight.operators.matrices import (
+    cached_blocks,
+    cached_compactly,
+    in_small_partitions,
+    training_rows,
+)
 from counterweight.operators.model_store import StoredModels
 from counterweight.operators.revisions import MESSAGE_ID, each_message_once
 from counterweight.operators.sampling import Split
@@ -48,7 +53,7 @@ from counterweight.plans.reports import (
     write_experiment,
 )
 from counterweight.sources.outputs import OutputFolder
-from counterweight.workspace import cached, frees_scratch, run_together, small_table
+from counterweight.workspace import frees_scratch, run_together, small_table
 
 # Small states have few cases of the outcome, so their models are held back by a light ridge.
 STATE_PENALTY = Penalty(reg_param=0.01)
@@ -264,7 +269,8 @@ def _fit_one(
         return None
     n_rows = imbalance.n_minority + imbalance.n_majority
     dealt = in_small_partitions(encoder.transform(rows), n_rows, KEY)
-    with cached(dealt.select(TARGET, "label", "features")) as vectors:
+    needed = dealt.select(TARGET, "label", "features")
+    with cached_compactly(needed, LAYOUT, encoder.names) as vectors:
         weight = imbalance.class_weight() if weigh_classes else None
         return fit_logistic(vectors, encoder.names, weight)
 

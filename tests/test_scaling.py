@@ -11,6 +11,7 @@ from counterweight.operators.logistic import Penalty
 from counterweight.operators.roc import rank_scores
 from counterweight.operators.tuning import RAW, SCALED, UNPENALISED
 from counterweight.plans import cleaning, training
+from counterweight.plans.features import feature_vectors
 
 LAYOUT = Layout("id", "y", ("a",), ("x",))
 
@@ -57,6 +58,25 @@ def run_dealt_out(spark, awkward_dir, monkeypatch):
     return run
 
 
+@pytest.fixture
+def fitted_on(spark, awkward_dir, monkeypatch):
+    """Run a job; give the vectors that it fits on, and the bytes that are cached for each."""
+
+    def run(job):
+        seen, fit = [], training.fit_logistic
+
+        def measuring(vectors, *arguments):
+            features = sorted(row.features for row in vectors.collect())
+            seen.extend([features, newest_cache_bytes(spark) / len(features)])
+            return fit(vectors, *arguments)
+
+        monkeypatch.setattr(training, "fit_logistic", measuring)
+        job(spark, awkward_dir)
+        return seen
+
+    return run
+
+
 def newest_cache_bytes(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
@@ -156,3 +176,10 @@ def test_the_model_for_the_later_wave_is_fitted_on_small_partitions(run_dealt_ou
     expected, found, sizes = run_dealt_out(training.train_and_score_new_wave, "message_id")
     assert max(sizes) <= 130 < sum(sizes)
     assert list(found.probability) == pytest.approx(list(expected.probability), abs=1e-5)
+
+
+def test_the_plain_model_reads_its_vectors_from_a_compact_cache(spark, awkward_dir, fitted_on):
+    found, bytes_each = fitted_on(training.logistic_fit)
+    expected = feature_vectors(spark, awkward_dir).collect()
+    assert found == sorted(row.features for row in expected)
+    assert 0 < bytes_each < 4 * len(found[0])
