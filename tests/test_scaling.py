@@ -11,7 +11,7 @@ from counterweight.operators.logistic import Penalty
 from counterweight.operators.roc import rank_scores
 from counterweight.operators.tuning import RAW, SCALED, UNPENALISED
 from counterweight.plans import cleaning, training
-from counterweight.plans.features import feature_vectors
+from counterweight.plans.features import feature_vectors, scaled_feature_vectors
 
 LAYOUT = Layout("id", "y", ("a",), ("x",))
 
@@ -183,3 +183,10 @@ def test_the_plain_model_reads_its_vectors_from_a_compact_cache(spark, awkward_d
     expected = feature_vectors(spark, awkward_dir).collect()
     assert found == sorted(row.features for row in expected)
     assert 0 < bytes_each < 4 * len(found[0])
+
+
+def test_the_model_for_the_later_wave_reads_a_compact_cache(spark, awkward_dir, fitted_on):
+    found, bytes_each = fitted_on(training.train_and_score_new_wave)
+    expected = scaled_feature_vectors(spark, awkward_dir).collect()
+    assert found == sorted(row.features for row in expected)
+    assert 0 < bytes_each < 4 * len(found[0])
